@@ -333,3 +333,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY client_id
       FROM energy_clients) t
 WHERE rn = 1
 """
+
+
+def approx_distinct_contracts_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct contracts per classified profile (HyperLogLog++ sketches merged
+    across tasks, well within 5%)."""
+    from martspark.operators.sketches import approx_distinct
+    readings = _readings(spark, tables_dir).select("config_id", "contract_id")
+    joined = lookup_join(readings, _classified(spark, tables_dir), "config_id", "config_id", ["profile"])
+    return joined.groupBy("profile").agg(approx_distinct("contract_id").cast("double")
+                                         .alias("approx_contracts"))
+
+
+def approx_median_days_left_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median of days to contract end per client region (rank error far below
+    1%), with the number of joined readings."""
+    from martspark.operators.sketches import approx_median
+    readings = _readings(spark, tables_dir).where(F.col("client_id").isNotNull()) \
+        .select("client_id", "days_to_contract_end")
+    regions = client_regions(read_table(spark, tables_dir, "energy_clients"))
+    joined = lookup_join(readings, regions, "client_id", "client_id", ["region_name"])
+    return joined.groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        approx_median("days_to_contract_end").cast("bigint").alias("median_days"))

@@ -204,3 +204,11 @@ SELECT customer_id, CAST(sum(profit) AS DOUBLE) AS total_profit,
        row_number() OVER (ORDER BY customer_id NULLS FIRST) AS position
 FROM retail_lines GROUP BY customer_id
 """
+
+
+def approx_distinct_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-null customers per state (HyperLogLog++, well within 5%)."""
+    from martspark.operators.sketches import approx_distinct
+    lines = _lines(spark, tables_dir)
+    return (lines.groupBy("state")
+            .agg(approx_distinct("customer_id").cast("double").alias("approx_customers")))

@@ -30,11 +30,18 @@ def read_by_source(spark: SparkSession, folder: str, names: Sequence[str]) -> Da
                  .select(F.col("_metadata.file_name").alias("source_file"), "value"))
 
 
-def _uri_prefix(spark: SparkSession, folder: str) -> str:
+def _folder_path(spark: SparkSession, folder: str) -> str:
+    """The path part (no scheme or authority) of the fully qualified folder, ending in '/'."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(jpath).toUri().getPath().rstrip("/") + "/"
+
+
+def _decoded_path(uri):
+    """Path part of a file URI, percent-decoded ('+' stays '+')."""
+    path = F.regexp_replace(uri, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +56,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     number of lines in the earlier splits of the same file. The split table (one row per
     split) is small and broadcast once its size is checked.
     """
-    prefix = _uri_prefix(spark, folder)
+    prefix = _folder_path(spark, folder)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_path"),
@@ -62,8 +69,9 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     splits = sized_broadcast(splits, _SPLITS_PER_BROADCAST)
     numbered = raw.join(splits, ["_path", "_start"], "inner")
-    rel = F.expr(f"substring(_path, {len(prefix) + 1})")
+    path = _decoded_path(F.col("_path"))
+    rel = F.substring(path, len(prefix) + 1, 1 << 30)
     return numbered.select(
-        F.when(F.col("_path").startswith(prefix), rel).otherwise(F.col("_path")).alias("file_name"),
+        F.when(path.startswith(prefix), rel).otherwise(path).alias("file_name"),
         (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_no"),
         "line")

@@ -251,3 +251,12 @@ def stream_upsert_meter_readings(spark: SparkSession, tables_dir: str) -> DataFr
     store = SnapshotStore(spark, folders.output)
     run_snapshot_upserts(spark, table_path(tables_dir, "meter_readings"), store, folders.checkpoint)
     return store.current()
+
+
+DAILY_CONSUMPTION_CUTOFF_SQL = """
+SELECT date_id, make_date(year, month, day) AS snapshot_date, count(*) AS n_readings,
+       CAST(sum(consumption) AS BIGINT) AS total_consumption
+FROM meter_readings JOIN snapshot_days USING (date_id)
+WHERE received_at < CAST(make_date(year, month, day) + INTERVAL 8 DAY AS TIMESTAMP)
+GROUP BY date_id, snapshot_date
+"""
