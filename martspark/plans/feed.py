@@ -172,3 +172,9 @@ SELECT file_name, line_no, line FROM feed_lines
 WHERE regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') NOT IN
       ('', 'ID_CONTRACT,ID_CONF,ID_CLIENT,ID_DATE,MONTANT_FACTURÉ,CONSOMMATION,CONSOMMATION_CUMULÉE,JOURS_AVANT_FIN_CONTRAT')
 """
+
+FEED_LINES_BY_SOURCE_SQL = """
+SELECT file_name, line_no, line FROM feed_lines
+WHERE file_name IN ('conso_reel/2023-01-01/p00.csv', 'conso_reel/2023-01-02/p00.csv',
+                    'conso_reel/2023-01-03/p00.csv', 'conso_reel/missing.csv')
+"""

@@ -133,3 +133,33 @@ SELECT file_name, count(*) AS n_lines, CAST(sum(CASE WHEN n_tok = 0 THEN 1 ELSE
        CAST(sum(n_tok) AS BIGINT) AS n_tokens, CAST(sum(n_ch) AS BIGINT) AS n_chars
 FROM t GROUP BY file_name
 """
+
+# DuckDB lower-cases U+0130 to a plain 'i'; the Unicode default mapping (used by Spark) is
+# 'i' followed by U+0307, so that letter is mapped explicitly first.
+_LABEL_SQL = ("replace(replace(replace(replace(lower(replace(word, chr(304), 'i' || chr(775))), "
+              "'.', ''), ',', ''), '!', ''), '?', '')")
+
+FREQUENT_WORDS_SQL = f"""
+WITH {_TOKENS_SQL}, c AS (SELECT word, count(*) AS n FROM toks GROUP BY word)
+SELECT {_LABEL_SQL} AS word, n FROM c WHERE n >= 10 AND length({_LABEL_SQL}) > 4
+"""
+
+FREQUENT_WORDS_NORMALIZED_SQL = f"""
+WITH {_TOKENS_SQL}, l AS (SELECT {_LABEL_SQL} AS word FROM toks)
+SELECT word, count(*) AS n FROM l WHERE word <> '' GROUP BY word HAVING count(*) >= 10 AND length(word) > 4
+"""
+
+TOP_WORDS_NORMALIZED_SQL = f"""
+WITH {_TOKENS_SQL}, l AS (SELECT {_LABEL_SQL} AS word FROM toks),
+c AS (SELECT word, count(*) AS n FROM l WHERE word <> '' GROUP BY word)
+SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INT) AS rank FROM c
+ORDER BY n DESC, word LIMIT 10
+"""
+
+TOP_WORDS_KEEP_EMPTY_SQL = """
+WITH t AS (SELECT regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', '') AS line FROM corpus_lines),
+w AS (SELECT unnest(regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r]+')) AS word FROM t WHERE line <> ''),
+c AS (SELECT word, count(*) AS n FROM w GROUP BY word)
+SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INT) AS rank FROM c
+ORDER BY n DESC, word LIMIT 10
+"""
