@@ -69,8 +69,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     reader = (spark.read.options(**_CSV_READ).schema(text_schema)
               .option("header", has_header).option("enforceSchema", not has_header)
               .option("mode", "FAILFAST"))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
+    # Without a null marker only an unquoted empty field is null and a quoted empty field is
+    # the empty string; the reader's marker is then a NUL character, which never occurs alone.
+    reader = reader.option("nullValue", null_value if null_value is not None else "\u0000")
     raw = reader.csv(path)
     if has_header:
         is_header = None
