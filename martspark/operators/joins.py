@@ -61,15 +61,23 @@ def inner_join(child: DataFrame, parent: DataFrame, on) -> DataFrame:
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 attrs: Sequence[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                prefix: str = "") -> DataFrame:
+                prefix: str = "", size_source: DataFrame | None = None) -> DataFrame:
     """Append dimension attributes to each fact row whose key matches.
 
     ``dim`` must already hold one row per ``dim_key`` (see :func:`one_per_key`), so the
     join never adds rows. Unmatched facts vanish. Attributes may be renamed with ``prefix``.
+
+    ``size_source`` may name the stored rows ``dim`` was reduced from: reducing never adds
+    rows, so bounding the stored rows (a scan that stops after the bound) proves the bound
+    for ``dim`` without computing the reduction twice.
     """
     side = dim.select(F.col(dim_key).alias("_lk"),
                       *[F.col(a).alias(prefix + a) for a in attrs])
-    side = sized_broadcast(side, max_broadcast_rows)
+    if size_source is not None and max_broadcast_rows > 0:
+        small = size_source.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        side = F.broadcast(side) if small else side
+    else:
+        side = sized_broadcast(side, max_broadcast_rows)
     return fact.join(side, fact[fact_key] == side["_lk"], "inner").drop("_lk")
 
 

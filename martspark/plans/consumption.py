@@ -65,17 +65,35 @@ def config_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles_of(read_table(spark, tables_dir, "meter_configs"))
 
 
+def _configs(spark, tables_dir):
+    return read_table(spark, tables_dir, "meter_configs")
+
+
 def _classified(spark, tables_dir):
     profiles = config_profiles(spark, tables_dir)
     return profiles.where(F.col("profile") != UNCLASSIFIED).select("config_id", "profile")
 
 
-def _consumption_per_profile(readings: DataFrame, classified: DataFrame, count_name=None) -> DataFrame:
+def _join_profile(fact: DataFrame, spark, tables_dir, classified_only: bool = True) -> DataFrame:
+    """Look up each row's profile by config_id (one configuration per key)."""
+    dim = _classified(spark, tables_dir) if classified_only else config_profiles(spark, tables_dir)
+    return lookup_join(fact, dim, "config_id", "config_id", ["profile"],
+                       size_source=_configs(spark, tables_dir))
+
+
+def _join_region(fact: DataFrame, spark, tables_dir) -> DataFrame:
+    """Look up each row's client region by client_id (one region per client)."""
+    clients = read_table(spark, tables_dir, "energy_clients")
+    return lookup_join(fact, client_regions(clients), "client_id", "client_id", ["region_name"],
+                       size_source=clients)
+
+
+def _consumption_per_profile(readings: DataFrame, spark, tables_dir, count_name=None) -> DataFrame:
     aggs = [F.sum("consumption").alias("_s")]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias("_n"))
     per_config = readings.groupBy("config_id").agg(*aggs)
-    joined = lookup_join(per_config, classified, "config_id", "config_id", ["profile"])
+    joined = _join_profile(per_config, spark, tables_dir)
     outs = [F.sum("_s").cast("bigint").alias("total_consumption")]
     if count_name:
         outs.insert(0, F.sum("_n").alias(count_name))
@@ -84,13 +102,13 @@ def _consumption_per_profile(readings: DataFrame, classified: DataFrame, count_n
 
 def consumption_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total consumption per tariff profile over every reading row, unclassified left out."""
-    return _consumption_per_profile(_readings(spark, tables_dir), _classified(spark, tables_dir))
+    return _consumption_per_profile(_readings(spark, tables_dir), spark, tables_dir)
 
 
 def consumption_by_profile_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`consumption_by_profile` over the corrected snapshot (latest delivery per key)."""
     current = latest_snapshot(_readings(spark, tables_dir))
-    return _consumption_per_profile(current, _classified(spark, tables_dir), "n_snapshots") \
+    return _consumption_per_profile(current, spark, tables_dir, "n_snapshots") \
         .select("profile", "n_snapshots", "total_consumption")
 
 
@@ -100,8 +118,7 @@ def avg_days_left_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_client = (readings.where(F.col("client_id").isNotNull()).groupBy("client_id")
                   .agg(F.sum("days_to_contract_end").alias("_s"),
                        F.count("days_to_contract_end").alias("_c")))
-    regions = client_regions(read_table(spark, tables_dir, "energy_clients"))
-    joined = lookup_join(per_client, regions, "client_id", "client_id", ["region_name"])
+    joined = _join_region(per_client, spark, tables_dir)
     return (joined.groupBy("region_name").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
             .select("region_name", truncated_quotient("_s", "_c").alias("avg_days_left")))
 
@@ -112,8 +129,7 @@ def contract_share_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     readings = _readings(spark, tables_dir)
     pairs_per_config = (readings.select("config_id", "contract_id").distinct()
                         .groupBy("config_id").agg(F.count(F.lit(1)).alias("_pairs")))
-    profiles = config_profiles(spark, tables_dir)
-    joined = lookup_join(pairs_per_config, profiles, "config_id", "config_id", ["profile"])
+    joined = _join_profile(pairs_per_config, spark, tables_dir, classified_only=False)
     counts = joined.groupBy("profile").agg(F.sum("_pairs").alias("n_contracts"))
     shares = share_of_total(counts, "n_contracts", "share_pct")
     return shares.where(F.col("profile") != UNCLASSIFIED)
@@ -125,7 +141,7 @@ def consumption_by_profile_month(spark: SparkSession, tables_dir: str) -> DataFr
     per_key = (readings.groupBy("config_id", "date_id")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("consumption").alias("_s")))
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = lookup_join(per_key, _classified(spark, tables_dir), "config_id", "config_id", ["profile"])
+    joined = _join_profile(per_key, spark, tables_dir)
     joined = lookup_join(joined, days, "date_id", "date_id", ["year", "month"])
     return (joined.groupBy("profile", "year", "month")
             .agg(F.sum("_n").alias("n_readings"), F.sum("_s").cast("bigint").alias("total_consumption")))
@@ -137,9 +153,7 @@ def consumption_by_region_profile(spark: SparkSession, tables_dir: str) -> DataF
     per_key = (readings.where(F.col("client_id").isNotNull())
                .groupBy("client_id", "config_id", "contract_id")
                .agg(F.sum("consumption").alias("_s")))
-    joined = lookup_join(per_key, _classified(spark, tables_dir), "config_id", "config_id", ["profile"])
-    regions = client_regions(read_table(spark, tables_dir, "energy_clients"))
-    joined = lookup_join(joined, regions, "client_id", "client_id", ["region_name"])
+    joined = _join_region(_join_profile(per_key, spark, tables_dir), spark, tables_dir)
     per_contract = (joined.groupBy("region_name", "profile", "contract_id")
                     .agg(F.sum("_s").alias("_s")))
     return (per_contract.groupBy("region_name", "profile")
@@ -153,7 +167,7 @@ def avg_consumption_by_day_type(spark: SparkSession, tables_dir: str) -> DataFra
     per_key = (readings.groupBy("config_id", "date_id")
                .agg(F.count("consumption").alias("_n"), F.sum("consumption").alias("_s")))
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = lookup_join(per_key, _classified(spark, tables_dir), "config_id", "config_id", ["profile"])
+    joined = _join_profile(per_key, spark, tables_dir)
     joined = lookup_join(joined, days, "date_id", "date_id", ["day_type"])
     return (joined.groupBy("profile", "day_type")
             .agg(F.sum("_n").alias("n_readings"), F.sum("_s").alias("_s"))
@@ -176,10 +190,9 @@ def billed_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _readings(spark, tables_dir)
     per_key = (readings.where(F.col("client_id").isNotNull()).groupBy("client_id", "date_id")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("billed_amount").alias("_s")))
-    regions = client_regions(read_table(spark, tables_dir, "energy_clients"))
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = lookup_join(per_key, regions, "client_id", "client_id", ["region_name"])
-    joined = lookup_join(joined, days, "date_id", "date_id", ["year", "month"])
+    joined = lookup_join(_join_region(per_key, spark, tables_dir), days, "date_id", "date_id",
+                         ["year", "month"])
     return (joined.groupBy("region_name", "year", "month")
             .agg(F.sum("_n").alias("n_readings"),
                  F.sum("_s").cast("decimal(28,2)").alias("total_billed")))
@@ -340,7 +353,7 @@ def approx_distinct_contracts_by_profile(spark: SparkSession, tables_dir: str) -
     across tasks, well within 5%)."""
     from martspark.operators.sketches import approx_distinct
     readings = _readings(spark, tables_dir).select("config_id", "contract_id")
-    joined = lookup_join(readings, _classified(spark, tables_dir), "config_id", "config_id", ["profile"])
+    joined = _join_profile(readings, spark, tables_dir)
     return joined.groupBy("profile").agg(approx_distinct("contract_id").cast("double")
                                          .alias("approx_contracts"))
 
@@ -351,8 +364,7 @@ def approx_median_days_left_by_region(spark: SparkSession, tables_dir: str) -> D
     from martspark.operators.sketches import approx_median
     readings = _readings(spark, tables_dir).where(F.col("client_id").isNotNull()) \
         .select("client_id", "days_to_contract_end")
-    regions = client_regions(read_table(spark, tables_dir, "energy_clients"))
-    joined = lookup_join(readings, regions, "client_id", "client_id", ["region_name"])
+    joined = _join_region(readings, spark, tables_dir)
     return joined.groupBy("region_name").agg(
         F.count(F.lit(1)).alias("n"),
         approx_median("days_to_contract_end").cast("bigint").alias("median_days"))

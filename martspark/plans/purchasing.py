@@ -28,6 +28,13 @@ def producer_types(producers: DataFrame) -> DataFrame:
     return producers.groupBy("producer_id").agg(F.max("producer_type").alias("producer_type"))
 
 
+def _join_type(fact: DataFrame, spark, tables_dir) -> DataFrame:
+    """Look up each row's producer type by producer_id (one type per producer)."""
+    producers = read_table(spark, tables_dir, "producers")
+    return lookup_join(fact, producer_types(producers), "producer_id", "producer_id",
+                       ["producer_type"], size_source=producers)
+
+
 def dated(days: DataFrame) -> DataFrame:
     return days.select("date_id", date_from_parts("year", "month", "day").alias("calendar_date"))
 
@@ -50,13 +57,12 @@ def avg_duration_by_producer_type(spark: SparkSession, tables_dir: str) -> DataF
     """Truncated mean absolute contract length in days per producer type (one plan: producer,
     start-day and end-day lookups, then one aggregate)."""
     contracts = _contracts(spark, tables_dir).select("producer_id", "start_date_id", "end_date_id")
-    types = producer_types(read_table(spark, tables_dir, "producers"))
     days = read_table(spark, tables_dir, "purchase_days")
     spans = with_contract_dates(contracts, days)
     spans = spans.select("producer_id", days_between("start_date", "end_date").alias("_days"))
     per_producer = spans.groupBy("producer_id").agg(F.sum("_days").alias("_s"),
                                                     F.count(F.lit(1)).alias("_c"))
-    joined = lookup_join(per_producer, types, "producer_id", "producer_id", ["producer_type"])
+    joined = _join_type(per_producer, spark, tables_dir)
     return (joined.groupBy("producer_type").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
             .select("producer_type", truncated_quotient("_s", "_c").alias("avg_days")))
 
@@ -77,8 +83,7 @@ def purchase_volume_by_type_year(spark: SparkSession, tables_dir: str) -> DataFr
     per_key = (contracts.groupBy("producer_id", F.year("signed_on").alias("signed_year"))
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("planned_volume").alias("_v"),
                     F.sum("contract_amount").alias("_a")))
-    types = producer_types(read_table(spark, tables_dir, "producers"))
-    joined = lookup_join(per_key, types, "producer_id", "producer_id", ["producer_type"])
+    joined = _join_type(per_key, spark, tables_dir)
     return (joined.groupBy("producer_type", "signed_year")
             .agg(F.sum("_n").alias("n_contracts"), F.sum("_v").cast("bigint").alias("total_volume"),
                  F.sum("_a").cast("decimal(28,2)").alias("total_amount")))
@@ -103,8 +108,7 @@ def contract_share_by_producer_type(spark: SparkSession, tables_dir: str) -> Dat
     """Contracts per producer type and their truncated share of all contracts with a producer."""
     per_producer = (_contracts(spark, tables_dir).groupBy("producer_id")
                     .agg(F.count(F.lit(1)).alias("_n")))
-    types = producer_types(read_table(spark, tables_dir, "producers"))
-    joined = lookup_join(per_producer, types, "producer_id", "producer_id", ["producer_type"])
+    joined = _join_type(per_producer, spark, tables_dir)
     counts = joined.groupBy("producer_type").agg(F.sum("_n").alias("n_contracts"))
     return share_of_total(counts, "n_contracts", "share_pct")
 

@@ -89,8 +89,10 @@ def profit_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per category and their truncated percentage of all lines."""
-    counts = count_by(_lines(spark, tables_dir), "category", "n_lines")
-    return share_of_total(counts, "n_lines", "share_pct")
+    lines = _lines(spark, tables_dir)
+    counts = count_by(lines, "category", "n_lines")
+    # The total is the table's row count, which Parquet answers from file metadata.
+    return share_of_total(counts, "n_lines", "share_pct", total=lines.agg(F.count(F.lit(1))).scalar())
 
 
 def shipping_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:

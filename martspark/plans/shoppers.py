@@ -33,7 +33,7 @@ def shopper_names(shoppers: DataFrame) -> DataFrame:
 
 def comments_with_names(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     joined = lookup_join(orders.select("o_custkey", "o_comment"), shopper_names(shoppers),
-                         "o_custkey", "c_custkey", ["c_name"])
+                         "o_custkey", "c_custkey", ["c_name"], size_source=shoppers)
     return joined.select(F.col("c_name").alias("customer_name"),
                          F.col("o_comment").alias("order_comment"))
 
