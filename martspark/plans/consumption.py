@@ -217,11 +217,11 @@ def upsert_meter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 class SnapshotStore:
     """A stored current-snapshot table keyed by (contract_id, config_id, date_id).
 
-    Deliveries are merged as immutable segments, one folder per delivery id; the current table
+    Deliveries are merged as write-once segments, one per delivery id; the current table
     resolves each key to its winning row (:func:`latest_snapshot`). Because the resolution is
-    a maximum, merging is idempotent (re-applying a delivery rewrites the same segment and
-    changes nothing), order-independent, and an older row never replaces a newer one. Only
-    the delivery itself is written, never the whole table.
+    a maximum, merging is idempotent (re-applying a delivery adds nothing new), independent of
+    delivery order, and an older row never replaces a newer one. Only the delivery itself is
+    written, never the whole table, and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -229,13 +229,17 @@ class SnapshotStore:
         self.path = path.rstrip("/")
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> None:
+        from martspark.sources.segments import write_segment
         best = latest_snapshot(delivery.select(*READING_COLUMNS))
-        best.write.mode("overwrite").parquet(f"{self.path}/delivery={delivery_id}")
+        write_segment(best, f"{self.path}/delivery={delivery_id}")
 
     def current(self) -> DataFrame:
         from martspark.schemas import METER_READINGS
-        stored = self.spark.read.schema(METER_READINGS).parquet(f"{self.path}/delivery=*")
-        return latest_snapshot(stored)
+        from martspark.sources.segments import read_segments
+        from pyspark.sql import types as T
+        stored = read_segments(self.spark, f"{self.path}/delivery=*", METER_READINGS,
+                               [T.StructField("delivery", T.StringType())])
+        return latest_snapshot(stored.drop("delivery"))
 
 
 def _profiles_sql(body: str) -> str:

@@ -135,36 +135,66 @@ def feed_lines_by_source(spark: SparkSession, tables_dir: str,
 
 
 class FeedLoader:
-    """Loads delivered feed files into a typed snapshot table and a quarantine table.
+    """Loads delivered feed lines into a typed snapshot table and a quarantine table.
 
-    Both tables are partitioned by source file and written with dynamic partition overwrite,
-    so loading the same files again replaces their partitions with identical rows and adds
-    nothing.
+    Each load is a write-once segment partitioned by source file. Readers take every source
+    file from the first load that committed it, so loading the same files again adds no rows,
+    and nothing is ever deleted or overwritten.
     """
 
-    def __init__(self, spark: SparkSession, snapshot_path: str, quarantine_path: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.snapshot_path = snapshot_path
-        self.quarantine_path = quarantine_path
-
-    def load(self, lines: DataFrame) -> None:
-        parsed = parse_feed(lines).cache()
+        self.root = root.rstrip("/")
+
+    def load(self, lines: DataFrame, load_id: str | None = None) -> str:
+        import time
+        import uuid
+        from martspark.sources.segments import write_segment
+        load_id = load_id or f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        parsed = parse_feed(lines).withColumn("source_file", F.col("file_name")).cache()
         try:
             ok = parsed.where(F.col("reason").isNull()).select(
-                "file_name", "line_no", *[n for n, _, _ in _FIELDS])
-            bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-            for df, path in ((ok, self.snapshot_path), (bad, self.quarantine_path)):
-                (df.withColumn("source_file", F.col("file_name")).write.mode("overwrite")
-                   .option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-                   .parquet(path))
+                "file_name", "line_no", *[n for n, _, _ in _FIELDS], "source_file")
+            bad = parsed.where(F.col("reason").isNotNull()).select(
+                "file_name", "line_no", "line", "reason", "source_file")
+            write_segment(ok, f"{self.root}/snapshot/load={load_id}", ["source_file"])
+            write_segment(bad, f"{self.root}/quarantine/load={load_id}", ["source_file"])
         finally:
             parsed.unpersist()
+        return load_id
+
+    def _read(self, table: str, schema) -> DataFrame:
+        from pyspark.sql import types as T
+        from martspark.sources.segments import committed_attempts
+        jvm = self.spark.sparkContext._jvm
+        base = f"{self.root}/{table}"
+        chosen = {}
+        for attempt in committed_attempts(self.spark, f"{base}/load=*"):
+            path = jvm.org.apache.hadoop.fs.Path(attempt)
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            for status in fs.listStatus(path):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("source_file="):
+                    chosen.setdefault(name, str(status.getPath().toString()))
+        parts = [T.StructField(n, T.StringType()) for n in ("load", "attempt", "source_file")]
+        full = T.StructType(list(schema.fields) + parts)
+        if not chosen:
+            return self.spark.createDataFrame([], full).drop("load", "attempt", "source_file")
+        df = self.spark.read.schema(full).option("basePath", base).parquet(*sorted(chosen.values()))
+        return df.drop("load", "attempt", "source_file")
 
     def snapshot(self) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path).drop("source_file")
+        from pyspark.sql import types as T
+        from martspark.schemas import CONSUMPTION_FEED_SCHEMA
+        return self._read("snapshot", T.StructType(
+            [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+            + list(CONSUMPTION_FEED_SCHEMA.fields)))
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).drop("source_file")
+        from pyspark.sql import types as T
+        return self._read("quarantine", T.StructType(
+            [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+             T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]))
 
 
 FEED_DATA_LINES_SQL = """

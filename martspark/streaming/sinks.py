@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martspark.operators.joins import one_per_key
+from martspark.sources.segments import read_segments, write_segment
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -36,20 +37,19 @@ def epoch_path(root: str, epoch_id: int) -> str:
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Write one micro-batch's output into its own epoch folder (replays overwrite it)."""
-    df.write.mode("overwrite").parquet(epoch_path(root, epoch_id))
+    """Write one micro-batch's output as its own write-once segment; a replayed batch whose
+    segment is already committed writes nothing."""
+    write_segment(df, epoch_path(root, epoch_id))
 
 
-def read_epochs(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """All epoch folders of a sink, with the epoch number as column ``epoch``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
-    return reader.option("basePath", root).parquet(f"{root.rstrip('/')}/epoch=*")
+def read_epochs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed epochs of a sink, with the epoch number as column ``epoch``."""
+    return read_segments(spark, f"{root.rstrip('/')}/epoch=*", schema,
+                         [T.StructField("epoch", T.LongType())])
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str],
-                   schema: T.StructType | None = None) -> DataFrame:
+                   schema: T.StructType) -> DataFrame:
     """The newest published row of every key across the epochs of an update-mode sink."""
     rows = read_epochs(spark, root, schema)
     values = [c for c in rows.columns if c not in keys and c != "epoch"]

@@ -213,3 +213,33 @@ def test_words_edge_cases(spark, workdir):
     assert stats["g"].n_lines == 4 and stats["g"].n_blank == 2 and stats["g"].n_tokens == 2
     keep = {r.word: r.n for r in words.top_words_keep_empty(spark, workdir, 99).collect()}
     assert keep[""] == 2
+
+
+def test_feed_loader_adds_nothing_when_files_are_loaded_again(spark, workdir):
+    folder = tables("odd")
+    lines = read_table(spark, folder, "feed_lines")
+    names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    first = lines.where(F.col("file_name").isin(names[: len(names) // 2]))
+    loader = feed.FeedLoader(spark, f"{workdir}/feed")
+    loader.load(first)
+    loader.load(lines)
+    loader.load(first)
+    got = sorted(map(tuple, loader.snapshot().collect()), key=repr)
+    want = sorted(map(tuple, feed.ingest_consumption_feed(spark, folder).collect()), key=repr)
+    assert got == want
+    got = sorted(map(tuple, loader.quarantine().collect()), key=repr)
+    want = sorted(map(tuple, feed.consumption_feed_rejects(spark, folder).collect()), key=repr)
+    assert got == want
+
+
+def test_replayed_segment_adds_nothing(spark, workdir):
+    from martspark.sources.segments import read_segments, write_segment
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert write_segment(df, f"{workdir}/s/epoch=0")
+    assert not write_segment(df, f"{workdir}/s/epoch=0")
+    # A made-up abandoned attempt without a commit marker is ignored.
+    import os
+    os.makedirs(f"{workdir}/s/epoch=1/attempt=0-dead", exist_ok=True)
+    from pyspark.sql import types as T
+    out = read_segments(spark, f"{workdir}/s/epoch=*", df.schema, [T.StructField("epoch", T.LongType())])
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 0)]
