@@ -50,9 +50,14 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_name: str =
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                  spread_ties: bool = True) -> DataFrame:
     """Sort globally by ``order`` and number the rows 1..N without gaps, in that order.
 
+    Rows equal under ``order`` may come in any order. With ``spread_ties`` a hash of the whole
+    row is appended as a last sort key, so the range partitioner can split a very frequent
+    key over several tasks instead of sending all its rows to one.
+
     A window ``row_number()`` without a partition would move every row into one task. Instead
     the data is range-partitioned and sorted, each row is tagged with its partition and its
     index within it, and the sorted result is checkpointed to the shared checkpoint folder so
@@ -63,7 +68,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     spark = df.sparkSession
     shared_root(spark)
-    tagged = (df.orderBy(*order)
+    keys = list(order) + ([F.xxhash64(*[F.col(c) for c in df.columns]).asc()] if spread_ties else [])
+    tagged = (df.orderBy(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_idx", F.monotonically_increasing_id()))
     tagged = tagged.checkpoint(eager=True)

@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for the reports at scale: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions from measured sizes; skew-join handling splits a
-# hot key's partition; UTC keeps date arithmetic independent of the machine.
+# hot key's partition; UTC keeps date arithmetic independent of the machine. On a cluster,
+# also size spark.sql.shuffle.partitions to the data (adaptive execution coalesces them).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (running counts per word or key) kept in RocksDB on local disk instead of
+    # executor heap, so large state spills rather than failing.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
