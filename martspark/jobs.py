@@ -51,6 +51,9 @@ CATALOG = {
     "consumption_by_region_profile": (consumption.consumption_by_region_profile, "text", None),
     "avg_consumption_by_day_type": (consumption.avg_consumption_by_day_type, "text", None),
     "latest_reading_per_contract": (consumption.latest_reading_per_contract, "table", None),
+    "consumption_by_profile_season": (consumption.consumption_by_profile_season, "text", None),
+    "late_readings_by_day": (consumption.late_readings_by_day, "text", None),
+    "feed_file_audit": (feed.feed_file_audit, "text", None),
     "billed_by_region_month": (consumption.billed_by_region_month, "text", None),
     "clean_client_directory": (consumption.clean_client_directory, "table", None),
     "upsert_meter_readings": (consumption.upsert_meter_readings, "table", None),

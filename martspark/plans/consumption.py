@@ -175,6 +175,32 @@ def avg_consumption_by_day_type(spark: SparkSession, tables_dir: str) -> DataFra
                     truncated_quotient("_s", "n_readings").alias("avg_consumption")))
 
 
+def consumption_by_profile_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading count and consumption per (profile, season of the snapshot day)."""
+    readings = _readings(spark, tables_dir)
+    per_key = (readings.groupBy("config_id", "date_id")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("consumption").alias("_s")))
+    days = read_table(spark, tables_dir, "snapshot_days")
+    joined = lookup_join(_join_profile(per_key, spark, tables_dir), days, "date_id", "date_id", ["season"])
+    return (joined.groupBy("profile", "season")
+            .agg(F.sum("_n").alias("n_readings"), F.sum("_s").cast("bigint").alias("total_consumption")))
+
+
+def late_readings_by_day(spark: SparkSession, tables_dir: str, lateness_days: int = 8) -> DataFrame:
+    """Per snapshot day, the readings that arrived at or after midnight ``lateness_days`` after
+    the day (those a daily cut-off ignores): their count, consumption and longest delay."""
+    readings = _readings(spark, tables_dir).select("date_id", "consumption", "received_at")
+    days = calendar_dates(read_table(spark, tables_dir, "snapshot_days"))
+    joined = lookup_join(readings, days, "date_id", "date_id", ["calendar_date"])
+    cutoff = F.date_add("calendar_date", lateness_days).cast("timestamp_ntz")
+    late = joined.where(F.col("received_at") >= cutoff)
+    delay = F.datediff(F.to_date("received_at"), F.col("calendar_date"))
+    return (late.groupBy("date_id", F.col("calendar_date").alias("snapshot_date"))
+            .agg(F.count(F.lit(1)).alias("n_late"),
+                 F.sum("consumption").cast("bigint").alias("late_consumption"),
+                 F.max(delay).cast("int").alias("max_delay_days")))
+
+
 def latest_reading_per_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract's most recent reading among those whose day exists."""
     readings = _readings(spark, tables_dir)
@@ -321,6 +347,21 @@ FROM meter_readings JOIN config_profiles USING (config_id) JOIN snapshot_days US
 WHERE profile <> 'ERR' GROUP BY profile, day_type
 """)
 
+CONSUMPTION_BY_PROFILE_SEASON_SQL = _profiles_sql("""
+SELECT profile, season, count(*) AS n_readings, CAST(sum(consumption) AS BIGINT) AS total_consumption
+FROM meter_readings JOIN config_profiles USING (config_id) JOIN snapshot_days USING (date_id)
+WHERE profile <> 'ERR' GROUP BY profile, season
+""")
+
+LATE_READINGS_BY_DAY_SQL = """
+SELECT date_id, make_date(year, month, day) AS snapshot_date, count(*) AS n_late,
+       CAST(sum(consumption) AS BIGINT) AS late_consumption,
+       CAST(max(date_diff('day', make_date(year, month, day), CAST(received_at AS DATE))) AS INT) AS max_delay_days
+FROM meter_readings JOIN snapshot_days USING (date_id)
+WHERE received_at >= CAST(make_date(year, month, day) + INTERVAL 8 DAY AS TIMESTAMP)
+GROUP BY date_id, snapshot_date
+"""
+
 LATEST_READING_PER_CONTRACT_SQL = """
 SELECT contract_id, config_id, client_id, date_id, billed_amount, consumption,
        cumulative_consumption, days_to_contract_end, received_at

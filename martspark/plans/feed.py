@@ -49,14 +49,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((clean != "") & (clean != HEADER_LINE))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     clean = cleaned_line("line")
     staged = lines.select("file_name", "line_no", "line", clean.alias("_clean"))
-    staged = staged.where((F.col("_clean") != "") & (F.col("_clean") != HEADER_LINE))
+    skipped = F.when(F.col("_clean") == "", F.lit("blank")).when(F.col("_clean") == HEADER_LINE, F.lit("header"))
+    staged = staged.withColumn("_skip", skipped)
+    if not keep_skipped:
+        staged = staged.where(F.col("_skip").isNull())
     # Split outside quotes, drop the quotes around a wholly quoted field, read NULL as null.
     fields = F.transform(F.split("_clean", _SPLIT_OUTSIDE_QUOTES, -1),
                          lambda f: F.nullif(F.regexp_replace(f, '^"(.*)"$', "$1"), F.lit("NULL")))
-    return staged.select("file_name", "line_no", "line", fields.alias("_fields"))
+    return staged.select("file_name", "line_no", "line", "_skip", fields.alias("_fields"))
 
 
 def _typed_value(text: Column, kind: str) -> Column:
@@ -66,10 +69,10 @@ def _typed_value(text: Column, kind: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(target)
 
 
-def _validated(lines: DataFrame) -> DataFrame:
-    parsed = _parsed(lines)
+def _validated(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
+    parsed = _parsed(lines, keep_skipped)
     texts = {name: F.get(F.col("_fields"), i) for i, (name, _, _) in enumerate(_FIELDS)}
-    typed = parsed.select("file_name", "line_no", "line", F.size("_fields").alias("_n"), "_fields",
+    typed = parsed.select("file_name", "line_no", "line", "_skip", F.size("_fields").alias("_n"), "_fields",
                           *[_typed_value(texts[name], kind).alias(name) for name, kind, _ in _FIELDS])
     reason = F.when(F.col("_n") != N_FIELDS,
                     F.concat(F.lit("wrong field count: "), F.col("_n").cast("string"),
@@ -83,6 +86,29 @@ def _validated(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_fields", "_n")
 
 
+def line_status(lines: DataFrame) -> DataFrame:
+    """Every delivered line with its status: blank, header, valid or rejected."""
+    checked = _validated(lines, keep_skipped=True)
+    status = F.coalesce(F.col("_skip"), F.when(F.col("reason").isNull(), F.lit("valid"))
+                        .otherwise(F.lit("rejected")))
+    return checked.select("file_name", "line_no", "line", status.alias("status"), "reason")
+
+
+def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: its rows, blank, header, valid and rejected lines, and how many
+    rows repeat an earlier (file, line number), which reveals files delivered twice."""
+    status = line_status(read_table(spark, tables_dir, "feed_lines"))
+
+    def n(value):
+        return F.sum(F.when(F.col("status") == value, 1).otherwise(0)).cast("bigint")
+
+    return (status.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("n_lines"), n("blank").alias("n_blank"),
+                 n("header").alias("n_headers"), n("valid").alias("n_valid"),
+                 n("rejected").alias("n_rejected"),
+                 (F.count(F.lit(1)) - F.count_distinct("line_no")).alias("n_repeated")))
+
+
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Typed snapshot rows of the valid lines plus a ``reason`` column (null when valid)."""
     return _validated(lines).select("file_name", "line_no", "line",

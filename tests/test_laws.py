@@ -243,3 +243,17 @@ def test_replayed_segment_adds_nothing(spark, workdir):
     from pyspark.sql import types as T
     out = read_segments(spark, f"{workdir}/s/epoch=*", df.schema, [T.StructField("epoch", T.LongType())])
     assert sorted(map(tuple, out.collect())) == [(1, "a", 0)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_file_audit_accounts_for_every_row(spark, scale):
+    folder = tables(scale)
+    valid, rejected = _brute_force_feed(f"{folder}/feed_lines.parquet")
+    audit = {r.file_name: r for r in feed.feed_file_audit(spark, folder).collect()}
+    for r in audit.values():
+        assert r.n_lines == r.n_blank + r.n_headers + r.n_valid + r.n_rejected
+    assert sum(r.n_valid for r in audit.values()) == len(valid)
+    assert sum(r.n_rejected for r in audit.values()) == len(rejected)
+    expected = duck(folder).sql(
+        "SELECT file_name, count(*) - count(DISTINCT line_no) FROM feed_lines GROUP BY 1").fetchall()
+    assert {k: v for k, v in expected} == {k: r.n_repeated for k, r in audit.items()}
