@@ -145,6 +145,11 @@ def profit_report_files(spark: SparkSession, tables_dir: str, out_root: str | No
     return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 
+PROFIT_REPORT_FILES_SQL = """
+SELECT coalesce(customer_id, '') || chr(9) || coalesce(CAST(sum(profit) AS VARCHAR), '') AS line
+FROM retail_lines GROUP BY customer_id
+"""
+
 PROFIT_BY_CUSTOMER_SQL = """
 SELECT customer_id, CAST(sum(profit) AS DOUBLE) AS total_profit
 FROM retail_lines GROUP BY customer_id

@@ -22,6 +22,7 @@ REPORTS = [
     (retail.dedup_retail_lines, retail.DEDUP_RETAIL_LINES_SQL),
     (retail.profit_by_customer_deduped, retail.PROFIT_BY_CUSTOMER_DEDUPED_SQL),
     (retail.profit_by_customer_ordered, retail.PROFIT_BY_CUSTOMER_ORDERED_SQL),
+    (retail.profit_report_files, retail.PROFIT_REPORT_FILES_SQL),
     (shoppers.customer_order_comments, shoppers.CUSTOMER_ORDER_COMMENTS_SQL),
     (shoppers.customer_order_report, shoppers.CUSTOMER_ORDER_REPORT_SQL),
     (shoppers.orders_per_shopper, shoppers.ORDERS_PER_SHOPPER_SQL),
