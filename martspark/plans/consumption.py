@@ -293,6 +293,13 @@ regions AS (SELECT client_id, max(region_name) AS region_name FROM energy_client
 
 CONFIG_PROFILES_SQL = _profiles_sql("SELECT * FROM config_profiles")
 
+CLASSIFIED_PROFILES_SQL = _profiles_sql("SELECT * FROM config_profiles WHERE profile <> 'ERR'")
+
+READINGS_WITH_PROFILE_SQL = _profiles_sql("""
+SELECT contract_id, config_id, date_id, consumption, profile
+FROM meter_readings JOIN config_profiles USING (config_id)
+""")
+
 CONSUMPTION_BY_PROFILE_SQL = _profiles_sql("""
 SELECT profile, CAST(sum(consumption) AS BIGINT) AS total_consumption
 FROM meter_readings JOIN config_profiles USING (config_id)

@@ -116,6 +116,13 @@ def contract_share_by_producer_type(spark: SparkSession, tables_dir: str) -> Dat
 _TYPES_SQL = "types AS (SELECT producer_id, max(producer_type) AS producer_type FROM producers GROUP BY producer_id)"
 _DAYS_SQL = "days AS (SELECT date_id, make_date(year, month, day) AS dt FROM purchase_days)"
 
+CONTRACTS_WITH_TYPE_AND_DATES_SQL = f"""
+WITH {_TYPES_SQL}, {_DAYS_SQL}
+SELECT contract_id, producer_type, s.dt AS start_date, e.dt AS end_date
+FROM purchase_contracts c JOIN types USING (producer_id)
+JOIN days s ON c.start_date_id = s.date_id JOIN days e ON c.end_date_id = e.date_id
+"""
+
 CONTRACTS_BY_YEAR_SQL = """
 SELECT CAST(year(signed_on) AS INT) AS signed_year, count(*) AS n_contracts FROM purchase_contracts GROUP BY 1
 """

@@ -15,19 +15,10 @@ _SPLITS_PER_BROADCAST = 2_000_000
 
 
 def read_lines(spark: SparkSession, paths) -> DataFrame:
-    """Every line of every file under ``paths`` as column ``line``; lines end at LF only, so a
-    CR inside a line is kept."""
-    return spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
-
-
-def read_by_source(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """Lines of the files of ``folder`` whose file name (last path part) is in ``names``,
-    labelled with it. Spark applies the file-name filter to the file listing, so other files
-    are never opened."""
-    names = list(names)
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-    return (lines.where(F.col("_metadata.file_name").isin(names))
-                 .select(F.col("_metadata.file_name").alias("source_file"), "value"))
+    """Every line of every file under ``paths`` (sub-folders included) as column ``value``;
+    lines end at LF only, so a CR inside a line is kept."""
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .text(paths if isinstance(paths, str) else list(paths)))
 
 
 def _folder_path(spark: SparkSession, folder: str) -> str:
@@ -44,6 +35,21 @@ def _decoded_path(uri):
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def read_by_source(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Lines of the files under ``folder`` whose path relative to it is exactly one of
+    ``names``, as ``(file_name, line)``. The filter on the files' base names is applied to the
+    file listing, so other files are never opened."""
+    names = list(names)
+    prefix = _folder_path(spark, folder)
+    base_names = sorted({n.rsplit("/", 1)[-1] for n in names})
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+             .where(F.col("_metadata.file_name").isin(base_names)))
+    path = _decoded_path(F.col("_metadata.file_path"))
+    rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    labelled = lines.select(rel.alias("file_name"), F.col("value").alias("line"))
+    return labelled.where(F.col("file_name").isin(names))
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder tree of text files into ``(file_name, line_no, line)``.
 

@@ -95,8 +95,10 @@ def test_text_files_keep_lines_and_number_them_across_splits(spark, workdir):
 def test_read_by_source_reads_only_named_files(spark, workdir):
     _write_text(f"{workdir}/src/a.csv", ["1", "2"])
     _write_text(f"{workdir}/src/b.csv", ["3"])
-    got = rows(read_by_source(spark, f"{workdir}/src", ["b.csv", "B.csv"]))
-    assert got == [("b.csv", "3")]
+    _write_text(f"{workdir}/src/sub/b.csv", ["4"])
+    got = rows(read_by_source(spark, f"{workdir}/src", ["b.csv", "B.csv", "sub/b.csv"]))
+    assert got == [("b.csv", "3"), ("sub/b.csv", "4")]
+    assert rows(read_by_source(spark, f"{workdir}/src", ["sub/a.csv"])) == []
 
 
 def test_report_folder_is_never_overwritten(spark, workdir):

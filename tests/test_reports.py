@@ -5,7 +5,7 @@ import decimal
 
 import pytest
 
-from martspark.plans import consumption, feed, files, purchasing, retail, shoppers, words
+from martspark.plans import basics, consumption, feed, files, purchasing, retail, shoppers, words
 from martspark.streaming import reports as streams
 
 from tests.conftest import duck, tables
@@ -63,6 +63,25 @@ REPORTS = [
     (words.top_words_normalized, words.TOP_WORDS_NORMALIZED_SQL),
     (words.top_words_keep_empty, words.TOP_WORDS_KEEP_EMPTY_SQL),
     (files.export_and_reload_configs, files.EXPORT_AND_RELOAD_CONFIGS_SQL),
+    (basics.project_fields, basics.PROJECT_FIELDS_SQL),
+    (basics.drop_blank_lines, basics.DROP_BLANK_LINES_SQL),
+    (basics.drop_header_rows, basics.DROP_HEADER_ROWS_SQL),
+    (basics.exclude_value, consumption.CLASSIFIED_PROFILES_SQL),
+    (basics.having, basics.HAVING_SQL),
+    (basics.inner_join, basics.INNER_JOIN_SQL),
+    (basics.lookup_join, consumption.READINGS_WITH_PROFILE_SQL),
+    (basics.star_join, purchasing.CONTRACTS_WITH_TYPE_AND_DATES_SQL),
+    (basics.distinct_within, basics.DISTINCT_WITHIN_SQL),
+    (basics.total_count, basics.TOTAL_COUNT_SQL),
+    (basics.tokenize, basics.TOKENIZE_SQL),
+    (basics.split_field, basics.SPLIT_FIELD_SQL),
+    (basics.lowercase, basics.LOWERCASE_SQL),
+    (basics.strip_punctuation, basics.STRIP_PUNCTUATION_SQL),
+    (basics.text_length, basics.TEXT_LENGTH_SQL),
+    (basics.trim_text, basics.TRIM_TEXT_SQL),
+    (basics.parse_number, basics.PARSE_NUMBER_SQL),
+    (basics.parse_date, basics.PARSE_DATE_SQL),
+    (basics.date_from_parts, basics.DATE_FROM_PARTS_SQL),
     (streams.stream_word_counts, words.WORD_COUNTS_SQL),
     (streams.stream_top_words, words.TOP_WORDS_SQL),
     (streams.stream_profit_by_customer, retail.PROFIT_BY_CUSTOMER_SQL),
