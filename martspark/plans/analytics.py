@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martspark.functions.tariff import UNCLASSIFIED
 from martspark.operators.joins import lookup_join
 from martspark.plans.consumption import calendar_dates, latest_snapshot, profiles_of
+from martspark.session import shared_root
 from martspark.sources.tables import read_table
 
 # Values of the calendar dimension used as shape dimensions: seasons and kinds of day.
@@ -99,7 +100,7 @@ def consumption_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7,
 
 # Clusters of load shapes ----------------------------------------------------------------------
 
-def cluster_shapes(shapes: DataFrame, key: str, k: int = 4, max_iter: int = 100, tol: float = 1e-6,
+def cluster_shapes(shapes: DataFrame, key: str, k: int = 4, max_iter: int = 100, tol: float = 1e-4,
                    seed: int = 7) -> DataFrame:
     """k-means over the weekday and season consumption shares, iterated until the centres
     move less than ``tol`` (or ``max_iter`` passes). Returns each key's cluster and its
@@ -121,11 +122,18 @@ def cluster_shapes(shapes: DataFrame, key: str, k: int = 4, max_iter: int = 100,
                          distance.alias("distance"), "n_days", "mean_daily")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write a (small, per-key) feature table to the shared checkpoint folder, so iterative
+    training passes read it instead of recomputing the aggregation from the fact table."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def load_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Contracts grouped by the shape of their consumption over weekdays and seasons."""
     daily = daily_consumption(read_table(spark, tables_dir, "meter_readings"),
                               read_table(spark, tables_dir, "snapshot_days"))
-    return cluster_shapes(load_shape(daily, "contract_id"), "contract_id", k)
+    return cluster_shapes(materialized(load_shape(daily, "contract_id")), "contract_id", k)
 
 
 # Profile classifier -----------------------------------------------------------------------
@@ -171,7 +179,7 @@ def profile_from_load_shape(spark: SparkSession, tables_dir: str, flag_below: fl
     readings = read_table(spark, tables_dir, "meter_readings")
     days = read_table(spark, tables_dir, "snapshot_days")
     profiles = profiles_of(read_table(spark, tables_dir, "meter_configs")).select("config_id", "profile")
-    shapes = config_shapes(readings, days).join(profiles, "config_id")
+    shapes = materialized(config_shapes(readings, days).join(profiles, "config_id"))
     features = shape_columns(shapes) + ["log_mean"]
     labelled = shapes.where(F.col("profile") != UNCLASSIFIED)
     model = fit_profile_model(labelled, features)
