@@ -191,17 +191,13 @@ class FeedLoader:
 
     def _read(self, table: str, schema) -> DataFrame:
         from pyspark.sql import types as T
+        from martspark.sources.filesystem import subfolders
         from martspark.sources.segments import committed_attempts
-        jvm = self.spark.sparkContext._jvm
         base = f"{self.root}/{table}"
         chosen = {}
         for attempt in committed_attempts(self.spark, f"{base}/load=*"):
-            path = jvm.org.apache.hadoop.fs.Path(attempt)
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            for status in fs.listStatus(path):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("source_file="):
-                    chosen.setdefault(name, str(status.getPath().toString()))
+            for folder in subfolders(self.spark, attempt, "source_file="):
+                chosen.setdefault(folder.rsplit("/", 1)[-1], folder)
         parts = [T.StructField(n, T.StringType()) for n in ("load", "attempt", "source_file")]
         full = T.StructType(list(schema.fields) + parts)
         if not chosen:

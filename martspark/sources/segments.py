@@ -16,20 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from martspark.sources.filesystem import glob
 
 
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders matching ``<pattern>/attempt=*`` (sorted)."""
-    jvm, fs = _fs(spark, pattern)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/attempt=*/_SUCCESS"))
-    if found is None:
-        return []
-    return sorted(str(status.getPath().getParent().toString()) for status in found)
+    markers = glob(spark, f"{pattern.rstrip('/')}/attempt=*/_SUCCESS")
+    return sorted(m.rsplit("/", 1)[0] for m in markers)
 
 
 def _segment_of(attempt: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martspark.operators.joins import sized_broadcast
+from martspark.sources.filesystem import folder_path
 
 # A split of a text file holds at most this many bytes (the default file split size), so the
 # per-split offset table has about one row per 128 MB of input.
@@ -21,14 +22,6 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
             .text(paths if isinstance(paths, str) else list(paths)))
 
 
-def _folder_path(spark: SparkSession, folder: str) -> str:
-    """The path part (no scheme or authority) of the fully qualified folder, ending in '/'."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toUri().getPath().rstrip("/") + "/"
-
-
 def _decoded_path(uri):
     """Path part of a file URI, percent-decoded ('+' stays '+')."""
     path = F.regexp_replace(uri, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
@@ -40,7 +33,7 @@ def read_by_source(spark: SparkSession, folder: str, names: Sequence[str]) -> Da
     ``names``, as ``(file_name, line)``. The filter on the files' base names is applied to the
     file listing, so other files are never opened."""
     names = list(names)
-    prefix = _folder_path(spark, folder)
+    prefix = folder_path(spark, folder)
     base_names = sorted({n.rsplit("/", 1)[-1] for n in names})
     lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
              .where(F.col("_metadata.file_name").isin(base_names)))
@@ -62,7 +55,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     number of lines in the earlier splits of the same file. The split table (one row per
     split) is small and broadcast once its size is checked.
     """
-    prefix = _folder_path(spark, folder)
+    prefix = folder_path(spark, folder)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_path"),

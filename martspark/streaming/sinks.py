@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martspark.operators.joins import one_per_key
+from martspark.sources.filesystem import is_directory
 from martspark.sources.segments import read_segments, write_segment
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jpath).isDirectory()
-
-
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files delivered into a folder (or a single delivered file, by
@@ -26,7 +20,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)

@@ -1,6 +1,9 @@
 """Physical plans: no Python evaluation in relational reports, no cartesian products, top-k
 as a bounded per-partition merge, and filters and column pruning reaching the Parquet scan."""
 
+import contextlib
+import io
+
 import pytest
 
 from martspark.plans import consumption, feed, purchasing, retail, shoppers, words
@@ -9,7 +12,11 @@ from tests.conftest import tables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as printed by ``explain``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 RELATIONAL = [retail.profit_by_customer, retail.line_share_by_category, retail.profit_by_customer_deduped,
@@ -49,9 +56,9 @@ def test_large_dimension_falls_back_to_a_shuffle_join(spark):
         dim = spark.range(100).select(F.col("id").alias("k"), F.col("id").cast("string").alias("v"))
         out = lookup_join(facts, dim, "k", "k", ["v"], max_broadcast_rows=10)
         assert out.count() == 100
-        assert "BroadcastHashJoin" not in out._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" not in _plan(out)
         small = lookup_join(facts, dim, "k", "k", ["v"], max_broadcast_rows=1000)
-        assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in _plan(small)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
