@@ -2,6 +2,10 @@
 
     python -m martspark.jobs REPORT --tables DIR --out ROOT [--param NAME=VALUE ...]
 
+``load_consumption_feed`` validates the delivered feed into a snapshot and a quarantine table
+and ``merge_meter_snapshot`` merges readings into the stored current snapshot; both can be
+re-run on the same input without adding rows.
+
 Text reports are written as TAB-separated lines (keys first, then values; nulls as empty
 text) into a new folder ``ROOT/<REPORT>-<epoch second>``; the job fails rather than overwrite
 an existing folder. Ranked and sorted reports are written in their order. Table reports
@@ -113,14 +117,40 @@ def write_result(df: DataFrame, kind: str, order: str | None, out_root: str, nam
     return write_lines(lines, out_root, f"{name}-")
 
 
+def load_feed(spark: SparkSession, tables_dir: str, out_root: str, params: dict) -> str:
+    """Validate delivered feed lines into ``<out>/consumption_feed/{snapshot,quarantine}``;
+    loading the same files again adds no rows."""
+    from martspark.sources.tables import read_table
+    root = f"{out_root.rstrip('/')}/consumption_feed"
+    feed.FeedLoader(spark, root).load(read_table(spark, tables_dir, "feed_lines"), params.get("load_id"))
+    return root
+
+
+def merge_snapshot(spark: SparkSession, tables_dir: str, out_root: str, params: dict) -> str:
+    """Merge the readings of a table folder, as one delivery, into the stored current snapshot
+    ``<out>/meter_snapshot``; merging the same delivery again changes nothing."""
+    import hashlib
+    from martspark.sources.tables import read_table
+    root = f"{out_root.rstrip('/')}/meter_snapshot"
+    delivery = params.get("delivery_id") or hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    consumption.SnapshotStore(spark, root).merge(read_table(spark, tables_dir, "meter_readings"), delivery)
+    return root
+
+
+# Jobs that maintain stored tables rather than writing one result.
+MAINTENANCE = {"load_consumption_feed": load_feed, "merge_meter_snapshot": merge_snapshot}
+
+
 def run(spark: SparkSession, report: str, tables_dir: str, out_root: str, params: dict) -> str:
+    if report in MAINTENANCE:
+        return MAINTENANCE[report](spark, tables_dir, out_root, params)
     func, kind, order = CATALOG[report]
     return write_result(func(spark, tables_dir, **params), kind, order, out_root, report)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martspark.jobs", description=__doc__.split("\n\n")[0])
-    parser.add_argument("report", choices=sorted(CATALOG))
+    parser.add_argument("report", choices=sorted(CATALOG) + sorted(MAINTENANCE))
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="folder receiving the new result folder")
     parser.add_argument("--param", action="append", default=[], help="NAME=VALUE report parameter")

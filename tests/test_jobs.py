@@ -35,3 +35,16 @@ def test_table_report_and_no_overwrite(spark, workdir):
     with pytest.raises(Exception):
         jobs.write_result(spark.read.parquet(path), "table", None, workdir, "x")
         jobs.write_result(spark.read.parquet(path), "table", None, workdir, "x")
+
+
+def test_feed_and_snapshot_jobs_can_be_rerun(spark, workdir):
+    from martspark.plans import consumption, feed
+    folder = tables("sf0.001")
+    for _ in range(2):
+        root = jobs.run(spark, "load_consumption_feed", folder, workdir, {})
+        store = jobs.run(spark, "merge_meter_snapshot", folder, workdir, {})
+    loader = feed.FeedLoader(spark, root)
+    assert loader.snapshot().count() == feed.ingest_consumption_feed(spark, folder).count()
+    assert loader.quarantine().count() == feed.consumption_feed_rejects(spark, folder).count()
+    current = consumption.SnapshotStore(spark, store).current()
+    assert current.count() == consumption.upsert_meter_readings(spark, folder).count()
