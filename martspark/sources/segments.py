@@ -43,14 +43,23 @@ def write_segment(df: DataFrame, segment: str, partition_by: list[str] | None =
     return True
 
 
-def read_segments(spark: SparkSession, pattern: str, schema: T.StructType,
-                  extra: list[T.StructField] = ()) -> DataFrame:
-    """Rows of one committed attempt per segment matching ``pattern`` (a glob such as
-    ``<root>/epoch=*``). Partition columns found in the paths (for example ``epoch``) are
-    added; ``extra`` declares their types."""
+def committed_segments(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Segment folder -> the committed attempt read for it, for segments matching ``pattern``."""
     chosen = {}
     for attempt in committed_attempts(spark, pattern):
         chosen.setdefault(_segment_of(attempt), attempt)
+    return chosen
+
+
+def read_segments(spark: SparkSession, pattern: str, schema: T.StructType,
+                  extra: list[T.StructField] = (), keep=None) -> DataFrame:
+    """Rows of one committed attempt per segment matching ``pattern`` (a glob such as
+    ``<root>/epoch=*``). Partition columns found in the paths (for example ``epoch``) are
+    added; ``extra`` declares their types. ``keep(segment_path)`` may skip segments before
+    anything is read."""
+    chosen = committed_segments(spark, pattern)
+    if keep is not None:
+        chosen = {seg: att for seg, att in chosen.items() if keep(seg)}
     full = T.StructType(list(schema.fields) + list(extra))
     if not chosen:
         return spark.createDataFrame([], full)

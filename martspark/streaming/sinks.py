@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from martspark.operators.joins import one_per_key
 from martspark.sources.filesystem import is_directory
-from martspark.sources.segments import read_segments, write_segment
+from martspark.sources.segments import committed_segments, read_segments, write_segment
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -36,20 +36,51 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
     write_segment(df, epoch_path(root, epoch_id))
 
 
-def read_epochs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed epochs of a sink, with the epoch number as column ``epoch``."""
+def _number(segment: str, name: str) -> int:
+    return int(segment.rsplit(f"/{name}=", 1)[1])
+
+
+def read_epochs(spark: SparkSession, root: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """Committed epochs of a sink numbered above ``after``, with the epoch number as column
+    ``epoch``."""
     return read_segments(spark, f"{root.rstrip('/')}/epoch=*", schema,
-                         [T.StructField("epoch", T.LongType())])
+                         [T.StructField("epoch", T.LongType())],
+                         keep=lambda seg: _number(seg, "epoch") > after)
+
+
+def _latest_base(spark: SparkSession, root: str) -> int:
+    bases = committed_segments(spark, f"{root.rstrip('/')}/base=*")
+    return max((_number(seg, "base") for seg in bases), default=-1)
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str],
                    schema: T.StructType) -> DataFrame:
-    """The newest published row of every key across the epochs of an update-mode sink."""
-    rows = read_epochs(spark, root, schema)
+    """The newest published row of every key of an update-mode sink: the newest compacted
+    base (if any) plus the epochs published after it."""
+    base = _latest_base(spark, root)
+    rows = read_epochs(spark, root, schema, after=base)
+    if base >= 0:
+        folded = read_segments(spark, f"{root.rstrip('/')}/base={base}",
+                               T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())]),
+                               [T.StructField("base", T.LongType())]).drop("base")
+        rows = folded.unionByName(rows)
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
     return one_per_key(rows, list(keys), ["epoch"], carry=values).drop("epoch")
 
 
+def compact_updates(spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> int:
+    """Fold every published epoch into a base segment with one row per key, so readers stop
+    re-reading old epochs. Returns the last epoch folded in (-1 when there is none). Nothing
+    is deleted; the base is write-once like the epochs."""
+    epochs = committed_segments(spark, f"{root.rstrip('/')}/epoch=*")
+    last = max((_number(seg, "epoch") for seg in epochs), default=-1)
+    if last > _latest_base(spark, root):
+        current = latest_per_key(spark, root, keys, schema)
+        write_segment(current.withColumn("epoch", F.lit(last).cast("bigint")),
+                      f"{root.rstrip('/')}/base={last}")
+    return last
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         handle_batch: Callable[[DataFrame, int], None],
                         output_mode: str = "append", timeout_s: float | None = None) -> None:

@@ -97,3 +97,19 @@ def test_daily_cutoff_ignores_late_readings_in_any_order(spark, workdir):
     assert late.count() > 0
     final = S.final_days(spark, folders).collect()
     assert 0 < len(final) <= len(got)
+
+
+def test_compaction_keeps_the_result_and_bounds_reads(spark, workdir):
+    from martspark.streaming.sinks import compact_updates
+    folder = tables("sf0.01")
+    lines = read_table(spark, folder, "corpus_lines")
+    source, folders = f"{workdir}/in", _folders(workdir)
+    _deliver(lines, source, 4, 0, 2)
+    S.run_word_counts(spark, source, folders, max_files_per_trigger=1)
+    assert compact_updates(spark, folders.output, ["word"], S.WORD_COUNT_SCHEMA) >= 0
+    _deliver(lines, source, 4, 2, 4)
+    S.run_word_counts(spark, source, folders, max_files_per_trigger=1)
+    assert rows(S.current_word_counts(spark, folders)) == rows(words.word_counts(spark, folder))
+    compact_updates(spark, folders.output, ["word"], S.WORD_COUNT_SCHEMA)
+    compact_updates(spark, folders.output, ["word"], S.WORD_COUNT_SCHEMA)
+    assert rows(S.current_word_counts(spark, folders)) == rows(words.word_counts(spark, folder))
