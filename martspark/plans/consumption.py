@@ -248,6 +248,9 @@ class SnapshotStore:
     a maximum, merging is idempotent (re-applying a delivery adds nothing new), independent of
     delivery order, and an older row never replaces a newer one. Only the delivery itself is
     written, never the whole table, and nothing is deleted.
+
+    :meth:`compact` folds the deliveries merged so far into a base segment (one row per key)
+    and records which deliveries it folded, so later reads skip them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -259,13 +262,52 @@ class SnapshotStore:
         best = latest_snapshot(delivery.select(*READING_COLUMNS))
         write_segment(best, f"{self.path}/delivery={delivery_id}")
 
+    def _deliveries(self) -> dict[str, str]:
+        from martspark.sources.segments import committed_segments
+        return {seg.rsplit("/delivery=", 1)[1]: seg
+                for seg in committed_segments(self.spark, f"{self.path}/delivery=*")}
+
+    def _latest_base(self):
+        from pyspark.sql import types as T
+        from martspark.sources.segments import committed_segments, read_segments
+        bases = committed_segments(self.spark, f"{self.path}/folded=*")
+        if not bases:
+            return None, set()
+        seq = max(int(seg.rsplit("/folded=", 1)[1]) for seg in bases)
+        folded = read_segments(self.spark, f"{self.path}/folded={seq}",
+                               T.StructType([T.StructField("delivery", T.StringType())]),
+                               [T.StructField("folded", T.LongType())])
+        return seq, {r.delivery for r in folded.select("delivery").collect()}
+
     def current(self) -> DataFrame:
         from martspark.schemas import METER_READINGS
         from martspark.sources.segments import read_segments
         from pyspark.sql import types as T
-        stored = read_segments(self.spark, f"{self.path}/delivery=*", METER_READINGS,
-                               [T.StructField("delivery", T.StringType())])
-        return latest_snapshot(stored.drop("delivery"))
+        seq, folded = self._latest_base()
+        parts = [T.StructField("delivery", T.StringType())]
+        stored = read_segments(self.spark, f"{self.path}/delivery=*", METER_READINGS, parts,
+                               keep=lambda seg: seg.rsplit("/delivery=", 1)[1] not in folded)
+        stored = stored.drop("delivery")
+        if seq is not None:
+            base = read_segments(self.spark, f"{self.path}/base={seq}", METER_READINGS,
+                                 [T.StructField("base", T.LongType())]).drop("base")
+            stored = base.unionByName(stored)
+        return latest_snapshot(stored)
+
+    def compact(self) -> int | None:
+        """Fold every merged delivery into a new base; returns its sequence number."""
+        from martspark.sources.segments import write_segment
+        seq, folded = self._latest_base()
+        pending = set(self._deliveries()) - folded
+        if not pending:
+            return seq
+        current = self.current()
+        nxt = 0 if seq is None else seq + 1
+        names = sorted(folded | set(self._deliveries()))
+        write_segment(current, f"{self.path}/base={nxt}")
+        write_segment(self.spark.createDataFrame([(n,) for n in names], "delivery string"),
+                      f"{self.path}/folded={nxt}")
+        return nxt
 
 
 def _profiles_sql(body: str) -> str:

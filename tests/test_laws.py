@@ -195,6 +195,16 @@ def test_snapshot_store_merges_idempotently_in_any_order(spark, workdir):
     got = sorted(map(tuple, store.current().collect()), key=repr)
     want = sorted(map(tuple, consumption.upsert_meter_readings(spark, folder).collect()), key=repr)
     assert got == want
+    # Folding into a base keeps the table; later deliveries still merge on top of it.
+    third, fourth = first.randomSplit([0.5, 0.5], seed=5)
+    other = consumption.SnapshotStore(spark, f"{workdir}/store2")
+    other.merge(third, "c")
+    assert other.compact() == 0
+    other.merge(fourth, "d")
+    other.merge(second, "b")
+    assert other.compact() == 1
+    other.merge(third, "c")
+    assert sorted(map(tuple, other.current().collect()), key=repr) == want
 
 
 def test_words_edge_cases(spark, workdir):
