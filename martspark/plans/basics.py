@@ -10,15 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.functions.expressions import (date_from_parts, parse_date as parse_iso_date,
-                                             parse_number as to_number, prefix_before, split_field as piece)
+from martspark.functions import expressions as ex
+from martspark.functions import text as tx
 from martspark.functions.tariff import UNCLASSIFIED
-from martspark.functions.text import strip_punctuation as strip_marks, tokens, trim_controls
-from martspark.operators.aggregates import distinct_within as distinct_of, total_count as count_all
-from martspark.operators.joins import inner_join as plain_join, lookup_join as lookup
-from martspark.operators.relational import (drop_blank_lines as without_blank,
-                                            drop_header_rows as without_headers, exclude_value as excluding,
-                                            having as having_filter, project_fields as project)
+from martspark.operators import aggregates, joins, relational
 from martspark.plans.consumption import profiles_of
 from martspark.plans.feed import HEADER_LINE
 from martspark.plans.purchasing import dated, producer_types
@@ -28,33 +23,33 @@ from martspark.sources.tables import read_table
 def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines reduced to order, customer and profit, renamed."""
     lines = read_table(spark, tables_dir, "retail_lines")
-    return project(lines, {"order_id": "order", "customer_id": "customer", "profit": "profit"})
+    return relational.project_fields(lines, {"order_id": "order", "customer_id": "customer", "profit": "profit"})
 
 
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text lines without the empty ones."""
-    return without_blank(read_table(spark, tables_dir, "corpus_lines"))
+    return relational.drop_blank_lines(read_table(spark, tables_dir, "corpus_lines"))
 
 
 def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered feed lines without the header lines, wherever they occur (blank lines kept)."""
     from martspark.plans.feed import cleaned_line
     lines = read_table(spark, tables_dir, "feed_lines")
-    return without_headers(lines, [HEADER_LINE], cleaned=cleaned_line("line"))
+    return relational.drop_header_rows(lines, [HEADER_LINE], cleaned=cleaned_line("line"))
 
 
 def exclude_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified configurations only (the unclassified code left out)."""
     profiles = profiles_of(read_table(spark, tables_dir, "meter_configs"))
-    return excluding(profiles, "profile", UNCLASSIFIED)
+    return relational.exclude_value(profiles, "profile", UNCLASSIFIED)
 
 
 def having(spark: SparkSession, tables_dir: str, min_count: int = 10) -> DataFrame:
     """Raw words occurring at least ``min_count`` times."""
     lines = read_table(spark, tables_dir, "corpus_lines")
-    counts = lines.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(
+    counts = lines.select(F.explode(tx.tokens("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
-    return having_filter(counts, F.col("n") >= min_count)
+    return relational.having(counts, F.col("n") >= min_count)
 
 
 def inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +57,7 @@ def inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     each of its orders twice; orders without a customer vanish."""
     orders = read_table(spark, tables_dir, "shopper_orders").select("o_orderkey", "o_custkey")
     customers = read_table(spark, tables_dir, "shoppers").select("c_custkey", "c_name")
-    joined = plain_join(orders, customers, orders["o_custkey"] == customers["c_custkey"])
+    joined = joins.inner_join(orders, customers, orders["o_custkey"] == customers["c_custkey"])
     return joined.select("o_orderkey", "c_custkey", "c_name")
 
 
@@ -71,19 +66,18 @@ def lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = read_table(spark, tables_dir, "meter_readings").select(
         "contract_id", "config_id", "date_id", "consumption")
     configs = read_table(spark, tables_dir, "meter_configs")
-    return lookup(readings, profiles_of(configs), "config_id", "config_id", ["profile"],
+    return joins.lookup_join(readings, profiles_of(configs), "config_id", "config_id", ["profile"],
                   size_source=configs)
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each purchase contract with its producer type and its start and end dates; a contract
     must match all three."""
-    from martspark.operators.joins import star_join as chain
     contracts = read_table(spark, tables_dir, "purchase_contracts").select(
         "contract_id", "producer_id", "start_date_id", "end_date_id")
     producers = read_table(spark, tables_dir, "producers")
     days = dated(read_table(spark, tables_dir, "purchase_days"))
-    out = chain(contracts, [(producer_types(producers), "producer_id", "producer_id", ["producer_type"], ""),
+    out = joins.star_join(contracts, [(producer_types(producers), "producer_id", "producer_id", ["producer_type"], ""),
                             (days, "start_date_id", "date_id", ["calendar_date"], "start_"),
                             (days, "end_date_id", "date_id", ["calendar_date"], "end_")])
     return out.select("contract_id", "producer_type", F.col("start_calendar_date").alias("start_date"),
@@ -92,23 +86,23 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_within(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (configuration, contract) pairs of the readings."""
-    return distinct_of(read_table(spark, tables_dir, "meter_readings"), ["config_id", "contract_id"])
+    return aggregates.distinct_within(read_table(spark, tables_dir, "meter_readings"), ["config_id", "contract_id"])
 
 
 def total_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of reading rows, as a one-row table."""
-    return count_all(read_table(spark, tables_dir, "meter_readings"), "n")
+    return aggregates.total_count(read_table(spark, tables_dir, "meter_readings"), "n")
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token of every text line."""
     lines = read_table(spark, tables_dir, "corpus_lines")
-    return lines.select("file_name", "line_no", F.explode(tokens("line")).alias("word"))
+    return lines.select("file_name", "line_no", F.explode(tx.tokens("line")).alias("word"))
 
 
 def _distinct_words(spark, tables_dir):
     lines = read_table(spark, tables_dir, "corpus_lines")
-    return lines.select(F.explode(tokens("line")).alias("word")).distinct()
+    return lines.select(F.explode(tx.tokens("line")).alias("word")).distinct()
 
 
 def lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +112,7 @@ def lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw word without '.', ',', '!' and '?'."""
-    return _distinct_words(spark, tables_dir).select("word", strip_marks("word").alias("stripped"))
+    return _distinct_words(spark, tables_dir).select("word", tx.strip_punctuation("word").alias("stripped"))
 
 
 def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,23 +123,23 @@ def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trim_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client names with characters U+0000..U+0020 removed at both ends."""
     clients = read_table(spark, tables_dir, "energy_clients")
-    return clients.select("client_id", "name", trim_controls("name").alias("trimmed"))
+    return clients.select("client_id", "name", tx.trim_controls("name").alias("trimmed"))
 
 
 def split_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order priorities split at the hyphen into level and label."""
     orders = read_table(spark, tables_dir, "shopper_orders")
-    return orders.select("o_orderkey", prefix_before("o_orderpriority", "-").alias("level"),
-                         piece("o_orderpriority", "-", 1).alias("label"))
+    return orders.select("o_orderkey", ex.prefix_before("o_orderpriority", "-").alias("level"),
+                         ex.split_field("o_orderpriority", "-", 1).alias("label"))
 
 
 def parse_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer phone country codes (the text before the first hyphen) as integers; text that
     is not a number gives null."""
     shoppers = read_table(spark, tables_dir, "shoppers")
-    code = prefix_before("c_phone", "-")
+    code = ex.prefix_before("c_phone", "-")
     return shoppers.select("c_custkey", "c_phone",
-                           F.when(code.rlike("^[0-9]{1,9}$"), to_number(code, "int", strict=False))
+                           F.when(code.rlike("^[0-9]{1,9}$"), ex.parse_number(code, "int", strict=False))
                            .alias("country_code"))
 
 
@@ -153,14 +147,13 @@ def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dates written as ISO text and parsed back."""
     orders = read_table(spark, tables_dir, "shopper_orders")
     text = F.date_format("o_orderdate", "yyyy-MM-dd")
-    return orders.select("o_orderkey", text.alias("text"), parse_iso_date(text).alias("parsed"))
+    return orders.select("o_orderkey", text.alias("text"), ex.parse_date(text).alias("parsed"))
 
 
 def date_from_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase calendar rows with the date built from year, month and day."""
     days = read_table(spark, tables_dir, "purchase_days")
-    from martspark.functions.expressions import date_from_parts as build
-    return days.select("date_id", build("year", "month", "day").alias("calendar_date"))
+    return days.select("date_id", ex.date_from_parts("year", "month", "day").alias("calendar_date"))
 
 
 PROJECT_FIELDS_SQL = "SELECT order_id AS \"order\", customer_id AS customer, profit FROM retail_lines"
