@@ -19,7 +19,7 @@ from martspark.functions.expressions import date_from_parts, truncated_quotient
 from martspark.functions.tariff import UNCLASSIFIED, tariff_profile
 from martspark.functions.text import trim_controls
 from martspark.operators.aggregates import share_of_total
-from martspark.operators.joins import lookup_join, one_per_key, semi_join, sized_broadcast
+from martspark.operators.joins import lookup_join, one_per_key, semi_join
 from martspark.sources.tables import read_table
 
 # Tie-break order among rows of the same snapshot key: the latest arrival wins, then the

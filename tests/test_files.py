@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martspark.plans import files
 from martspark.schemas import METER_CONFIG_HEADER, METER_CONFIGS, SHOPPERS
 from martspark.sources.delimited import read_csv_table, read_pipe_table, write_pipe_records, write_records
-from martspark.sources.reports import report_lines, write_report
+from martspark.sources.reports import write_report
 from martspark.sources.text import read_by_source, read_text_files
 
 from tests.conftest import rows

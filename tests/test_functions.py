@@ -1,6 +1,5 @@
 """Column expressions on small hand-made rows."""
 
-from pyspark.sql import functions as F
 
 from martspark.functions.expressions import (date_from_parts, days_between, integer_ratio,
                                              prefix_before, split_field, truncated_quotient)

@@ -1,7 +1,6 @@
 """Streams fed file by file, stopped and restarted on the same checkpoint, must end with
 exactly the batch result: nothing lost, nothing counted twice."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from martspark.plans import consumption, feed, retail, words
