@@ -78,12 +78,15 @@ CATALOG = {
     "word_counts_by_file": (words.word_counts_by_file, "text", None),
     "token_length_histogram": (words.token_length_histogram, "text", None),
     "corpus_file_stats": (words.corpus_file_stats, "text", None),
+    "contract_end_alerts": (consumption.contract_end_alerts, "text", None),
     "consumption_forecast": (analytics.consumption_forecast, "table", None),
+    "consumption_forecast_accuracy": (analytics.consumption_forecast_accuracy, "table", None),
     "load_profile_clusters": (analytics.load_profile_clusters, "table", None),
     "profile_from_load_shape": (analytics.profile_from_load_shape, "table", None),
 }
 
-_INT_PARAMS = {"k", "min_count", "min_length", "horizon", "history_days"}
+_INT_PARAMS = {"k", "min_count", "min_length", "horizon", "history_days", "within_days",
+               "lateness_days"}
 
 
 def parse_params(pairs: list[str]) -> dict:

@@ -65,13 +65,9 @@ def shape_columns(df: DataFrame) -> list[str]:
 
 # Forecast -----------------------------------------------------------------------------------
 
-def forecast_daily(daily: DataFrame, horizon: int = 7, history_days: int = 56) -> DataFrame:
-    """Forecast each contract's consumption for the ``horizon`` days after its last known day.
-
-    The forecast for a day is the contract's mean consumption on the same weekday over its
-    last ``history_days`` days, or its overall mean over that period when that weekday has no
-    history. Everything is partitioned by contract.
-    """
+def weekday_means(daily: DataFrame, history_days: int = 56) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The forecasting model of each contract, fitted on its last ``history_days`` days:
+    its mean per weekday, its overall mean, and its last known day."""
     daily = daily.select("contract_id", "calendar_date", "consumption").repartition("contract_id")
     last = daily.groupBy("contract_id").agg(F.max("calendar_date").alias("last_date"))
     recent = (daily.join(last, "contract_id")
@@ -80,14 +76,55 @@ def forecast_daily(daily: DataFrame, horizon: int = 7, history_days: int = 56) -
                   .agg(F.avg("consumption").alias("weekday_mean")))
     overall = recent.groupBy("contract_id").agg(F.avg("consumption").alias("overall_mean"),
                                                 F.count(F.lit(1)).alias("n_history"))
+    return by_weekday, overall, last
+
+
+def predict(dates: DataFrame, by_weekday: DataFrame, overall: DataFrame) -> DataFrame:
+    """Forecast for (contract_id, forecast_date) rows: the contract's mean on that weekday, or
+    its overall mean when that weekday has no history."""
+    keyed = dates.withColumn("dow", F.dayofweek("forecast_date"))
+    out = keyed.join(by_weekday, ["contract_id", "dow"], "left").join(overall, "contract_id")
+    return out.withColumn("forecast_consumption", F.coalesce("weekday_mean", "overall_mean")) \
+              .drop("dow", "weekday_mean", "overall_mean")
+
+
+def forecast_daily(daily: DataFrame, horizon: int = 7, history_days: int = 56) -> DataFrame:
+    """Forecast each contract's consumption for the ``horizon`` days after its last known day.
+
+    The forecast for a day is the contract's mean consumption on the same weekday over its
+    last ``history_days`` days, or its overall mean over that period when that weekday has no
+    history. Everything is partitioned by contract.
+    """
+    by_weekday, overall, last = weekday_means(daily, history_days)
     future = last.select("contract_id", "last_date",
                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead"))
-    future = future.withColumn("forecast_date", F.date_add("last_date", F.col("days_ahead")))
-    future = future.withColumn("dow", F.dayofweek("forecast_date"))
-    out = (future.join(by_weekday, ["contract_id", "dow"], "left").join(overall, "contract_id"))
-    return out.select("contract_id", "forecast_date", F.col("days_ahead").cast("int").alias("days_ahead"),
-                      F.coalesce("weekday_mean", "overall_mean").alias("forecast_consumption"),
-                      "n_history")
+    future = future.select("contract_id", F.date_add("last_date", F.col("days_ahead")).alias("forecast_date"),
+                           F.col("days_ahead").cast("int").alias("days_ahead"))
+    return predict(future, by_weekday, overall).select(
+        "contract_id", "forecast_date", "days_ahead", "forecast_consumption", "n_history")
+
+
+def forecast_backtest(daily: DataFrame, horizon: int = 7, history_days: int = 56) -> DataFrame:
+    """Score the forecast on held-out data: per contract, the days in the last ``horizon``
+    days are hidden, the model is fitted on the days before, and its forecasts for the hidden
+    days are compared with what was metered. Returns the mean absolute error and that of the
+    naive forecast (the last metered day repeated). Contracts without history before the
+    hidden days are left out."""
+    daily = daily.select("contract_id", "calendar_date", "consumption")
+    last = daily.groupBy("contract_id").agg(F.max("calendar_date").alias("_last"))
+    tagged = daily.join(last, "contract_id").withColumn(
+        "_held_out", F.col("calendar_date") > F.date_sub("_last", horizon))
+    history = tagged.where(~F.col("_held_out")).select("contract_id", "calendar_date", "consumption")
+    actual = tagged.where(F.col("_held_out")).select(
+        "contract_id", F.col("calendar_date").alias("forecast_date"), F.col("consumption").alias("actual"))
+    by_weekday, overall, _ = weekday_means(history, history_days)
+    scored = predict(actual, by_weekday, overall)
+    naive = history.groupBy("contract_id").agg(F.max_by("consumption", "calendar_date").alias("naive"))
+    scored = scored.join(naive, "contract_id")
+    return (scored.groupBy("contract_id")
+            .agg(F.count(F.lit(1)).alias("n_scored"),
+                 F.avg(F.abs(F.col("forecast_consumption") - F.col("actual"))).alias("mae"),
+                 F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae")))
 
 
 def consumption_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7,
@@ -98,6 +135,14 @@ def consumption_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7,
     return forecast_daily(daily, horizon, history_days)
 
 
+def consumption_forecast_accuracy(spark: SparkSession, tables_dir: str, horizon: int = 7,
+                                  history_days: int = 56) -> DataFrame:
+    """Held-out accuracy of :func:`consumption_forecast` per contract."""
+    daily = daily_consumption(read_table(spark, tables_dir, "meter_readings"),
+                              read_table(spark, tables_dir, "snapshot_days"))
+    return forecast_backtest(daily, horizon, history_days)
+
+
 # Clusters of load shapes ----------------------------------------------------------------------
 
 def cluster_shapes(shapes: DataFrame, key: str, k: int = 4, max_iter: int = 100, tol: float = 1e-4,

@@ -19,7 +19,7 @@ from martspark.functions.expressions import date_from_parts, truncated_quotient
 from martspark.functions.tariff import UNCLASSIFIED, tariff_profile
 from martspark.functions.text import trim_controls
 from martspark.operators.aggregates import share_of_total
-from martspark.operators.joins import lookup_join, one_per_key, semi_join
+from martspark.operators.joins import lookup_join, one_per_key, semi_join, sized_broadcast
 from martspark.sources.tables import read_table
 
 # Tie-break order among rows of the same snapshot key: the latest arrival wins, then the
@@ -201,6 +201,20 @@ def late_readings_by_day(spark: SparkSession, tables_dir: str, lateness_days: in
                  F.max(delay).cast("int").alias("max_delay_days")))
 
 
+def contract_end_alerts(spark: SparkSession, tables_dir: str, within_days: int = 30) -> DataFrame:
+    """Contracts whose latest reading (see :func:`latest_reading_per_contract`) shows the
+    contract ending within ``within_days`` days (0 included), with the client's region."""
+    latest = latest_reading_per_contract(spark, tables_dir)
+    ending = latest.where(F.col("days_to_contract_end").between(0, within_days)).select(
+        "contract_id", "client_id", "date_id", "days_to_contract_end")
+    regions = client_regions(read_table(spark, tables_dir, "energy_clients")).withColumnRenamed(
+        "client_id", "_cid")
+    regions = sized_broadcast(regions)
+    # A left join: a contract whose client is unknown is still reported, without a region.
+    joined = ending.join(regions, ending["client_id"] == regions["_cid"], "left")
+    return joined.select("contract_id", "client_id", "region_name", "date_id", "days_to_contract_end")
+
+
 def latest_reading_per_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract's most recent reading among those whose day exists."""
     readings = _readings(spark, tables_dir)
@@ -423,6 +437,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY contract_id
 WHERE rn = 1
 """
 
+CONTRACT_END_ALERTS_SQL = _profiles_sql(""",
+latest AS (""" + LATEST_READING_PER_CONTRACT_SQL + """)
+SELECT contract_id, client_id, region_name, date_id, days_to_contract_end
+FROM latest LEFT JOIN regions USING (client_id)
+WHERE days_to_contract_end BETWEEN 0 AND 30
+""")
+
 BILLED_BY_REGION_MONTH_SQL = _profiles_sql("""
 SELECT region_name, year, month, count(*) AS n_readings, CAST(sum(billed_amount) AS DECIMAL(28,2)) AS total_billed
 FROM meter_readings JOIN regions USING (client_id) JOIN snapshot_days USING (date_id)

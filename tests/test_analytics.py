@@ -93,3 +93,27 @@ def test_reports_run_on_tables(spark):
     assert A.load_profile_clusters(spark, folder).where(F.col("cluster").isNull()).count() == 0
     out = A.profile_from_load_shape(spark, folder)
     assert set(out.columns) >= {"config_id", "recorded_profile", "predicted_profile", "flagged"}
+
+
+def test_backtest_scores_hidden_days_like_brute_force(spark):
+    start = datetime.date(2024, 3, 1)
+    rnd = random.Random(9)
+    data = [(c, start + datetime.timedelta(days=i), rnd.randint(0, 50) + 10 * ((start + datetime.timedelta(days=i)).weekday()))
+            for c in (1, 2, 3) for i in range(90) if not (c == 3 and 80 <= i < 83)]
+    got = {r.contract_id: r for r in A.forecast_backtest(_daily(spark, data), horizon=7, history_days=28).collect()}
+    for contract in (1, 2, 3):
+        rows = sorted((d, v) for k, d, v in data if k == contract)
+        last = rows[-1][0]
+        hidden = [(d, v) for d, v in rows if d > last - datetime.timedelta(days=7)]
+        history = [(d, v) for d, v in rows if d <= last - datetime.timedelta(days=7)]
+        h_last = history[-1][0]
+        recent = [(d, v) for d, v in history if d > h_last - datetime.timedelta(days=28)]
+        errors, naive_errors = [], []
+        for d, v in hidden:
+            same = [x for e, x in recent if e.weekday() == d.weekday()]
+            guess = sum(same) / len(same) if same else sum(x for _, x in recent) / len(recent)
+            errors.append(abs(guess - v))
+            naive_errors.append(abs(history[-1][1] - v))
+        assert got[contract].n_scored == len(hidden)
+        assert got[contract].mae == pytest.approx(sum(errors) / len(errors))
+        assert got[contract].naive_mae == pytest.approx(sum(naive_errors) / len(naive_errors))

@@ -41,6 +41,7 @@ REPORTS = [
     (consumption.latest_reading_per_contract, consumption.LATEST_READING_PER_CONTRACT_SQL),
     (consumption.consumption_by_profile_season, consumption.CONSUMPTION_BY_PROFILE_SEASON_SQL),
     (consumption.late_readings_by_day, consumption.LATE_READINGS_BY_DAY_SQL),
+    (consumption.contract_end_alerts, consumption.CONTRACT_END_ALERTS_SQL),
     (consumption.billed_by_region_month, consumption.BILLED_BY_REGION_MONTH_SQL),
     (consumption.clean_client_directory, consumption.CLEAN_CLIENT_DIRECTORY_SQL),
     (consumption.upsert_meter_readings, consumption.UPSERT_METER_READINGS_SQL),
