@@ -32,9 +32,9 @@ def test_params_are_checked():
 def test_table_report_and_no_overwrite(spark, workdir):
     path = jobs.run(spark, "clean_client_directory", tables("sf0.001"), workdir, {})
     assert spark.read.parquet(path).count() > 0
+    from martspark.sources.reports import write_table
     with pytest.raises(Exception):
-        jobs.write_result(spark.read.parquet(path), "table", None, workdir, "x")
-        jobs.write_result(spark.read.parquet(path), "table", None, workdir, "x")
+        write_table(spark.read.parquet(path), path)
 
 
 def test_feed_and_snapshot_jobs_can_be_rerun(spark, workdir):
