@@ -151,6 +151,9 @@ def cluster_shapes(shapes: DataFrame, key: str, k: int = 4, max_iter: int = 100,
     move less than ``tol`` (or ``max_iter`` passes). Returns each key's cluster and its
     distance to the cluster centre."""
     cols = [c for c in shape_columns(shapes) if c.startswith(("weekday_", "season_"))]
+    if shapes.isEmpty():
+        return shapes.select(key, F.lit(None).cast("int").alias("cluster"),
+                             F.lit(None).cast("double").alias("distance"), "n_days", "mean_daily")
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(shapes)
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(assembled)
@@ -227,5 +230,12 @@ def profile_from_load_shape(spark: SparkSession, tables_dir: str, flag_below: fl
     shapes = materialized(config_shapes(readings, days).join(profiles, "config_id"))
     features = shape_columns(shapes) + ["log_mean"]
     labelled = shapes.where(F.col("profile") != UNCLASSIFIED)
+    if labelled.isEmpty():
+        # Nothing to learn from: no configuration with readings has a valid profile.
+        return shapes.select("config_id", F.col("profile").alias("recorded_profile"),
+                             F.lit(None).cast("string").alias("predicted_profile"),
+                             F.lit(None).cast("double").alias("confidence"),
+                             F.lit(None).cast("double").alias("recorded_probability"),
+                             F.lit(None).cast("boolean").alias("flagged"))
     model = fit_profile_model(labelled, features)
     return flag_profiles(model, shapes, features, flag_below)
