@@ -112,3 +112,16 @@ def test_compaction_keeps_the_result_and_bounds_reads(spark, workdir):
     compact_updates(spark, folders.output, ["word"], S.WORD_COUNT_SCHEMA)
     compact_updates(spark, folders.output, ["word"], S.WORD_COUNT_SCHEMA)
     assert rows(S.current_word_counts(spark, folders)) == rows(words.word_counts(spark, folder))
+
+
+def test_stream_command_line_resumes(spark, workdir):
+    from martspark.streaming.__main__ import main
+    folder = tables("sf0.001")
+    lines = read_table(spark, folder, "retail_lines")
+    source, state = f"{workdir}/in", f"{workdir}/state"
+    _deliver(lines, source, 2, 0, 1)
+    assert main(["profit_by_customer", "--source", source, "--state", state]) == 0
+    _deliver(lines, source, 2, 1, 2)
+    assert main(["profit_by_customer", "--source", source, "--state", state]) == 0
+    folders = S.StreamFolders(f"{state}/checkpoint", f"{state}/output")
+    assert rows(S.current_profit_by_customer(spark, folders)) == rows(retail.profit_by_customer(spark, folder))
