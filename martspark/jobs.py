@@ -144,17 +144,30 @@ def merge_snapshot(spark: SparkSession, tables_dir: str, out_root: str, params:
 MAINTENANCE = {"load_consumption_feed": load_feed, "merge_meter_snapshot": merge_snapshot}
 
 
-def run(spark: SparkSession, report: str, tables_dir: str, out_root: str, params: dict) -> str:
+def run(spark: SparkSession, report: str, tables_dir: str | None, out_root: str, params: dict,
+        text_folder: str | None = None) -> str:
+    """Run one report and write its result. Word reports can read a folder of text files
+    (``text_folder``) instead of the ``corpus_lines`` table."""
     if report in MAINTENANCE:
         return MAINTENANCE[report](spark, tables_dir, out_root, params)
     func, kind, order = CATALOG[report]
-    return write_result(func(spark, tables_dir, **params), kind, order, out_root, report)
+    if text_folder is not None:
+        from martspark.sources.text import read_text_files
+        over_lines = getattr(words, f"{report}_of", None)
+        if over_lines is None or func.__module__ != words.__name__:
+            raise SystemExit(f"{report} does not read text files")
+        result = over_lines(read_text_files(spark, text_folder), **params)
+    else:
+        result = func(spark, tables_dir, **params)
+    return write_result(result, kind, order, out_root, report)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martspark.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("report", choices=sorted(CATALOG) + sorted(MAINTENANCE))
-    parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of <table>.parquet inputs")
+    source.add_argument("--text-folder", help="folder of text files (word reports)")
     parser.add_argument("--out", required=True, help="folder receiving the new result folder")
     parser.add_argument("--param", action="append", default=[], help="NAME=VALUE report parameter")
     args = parser.parse_args(argv)
@@ -163,7 +176,7 @@ def main(argv: list[str] | None = None) -> int:
         params = parse_params(args.param)
     from martspark.session import build_session
     spark = build_session(app_name=f"martspark-{args.report}")
-    print(run(spark, args.report, args.tables, args.out, params))
+    print(run(spark, args.report, args.tables, args.out, params, args.text_folder))
     return 0
 
 

@@ -30,15 +30,75 @@ def count_words(words: DataFrame, *keys: str) -> DataFrame:
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Each report exists twice: ``<report>_of(lines, ...)`` works on any DataFrame with a ``line``
+# column (and ``file_name`` where needed), for example the output of
+# ``sources.text.read_text_files``; ``<report>(spark, tables_dir, ...)`` reads the
+# ``corpus_lines`` table.
+
+def word_counts_of(lines: DataFrame) -> DataFrame:
+    return count_words(raw_tokens(lines))
+
+
+def top_words_of(lines: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(word_counts_of(lines), [F.col("n").desc(), F.col("word").asc()], k)
+
+
+def frequent_words_of(lines: DataFrame, min_count: int = 10, min_length: int = 4) -> DataFrame:
+    counts = word_counts_of(lines).where(F.col("n") >= min_count)
+    labelled = counts.select(word_label("word").alias("word"), "n")
+    return labelled.where(F.length("word") > min_length)
+
+
+def normalized_counts(lines: DataFrame) -> DataFrame:
+    labels = raw_tokens(lines).select(word_label("word").alias("word")).where(F.col("word") != "")
+    return count_words(labels)
+
+
+def frequent_words_normalized_of(lines: DataFrame, min_count: int = 10, min_length: int = 4) -> DataFrame:
+    counts = normalized_counts(lines)
+    return counts.where((F.col("n") >= min_count) & (F.length("word") > min_length))
+
+
+def top_words_normalized_of(lines: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(normalized_counts(lines), [F.col("n").desc(), F.col("word").asc()], k)
+
+
+def top_words_keep_empty_of(lines: DataFrame, k: int = 10) -> DataFrame:
+    trimmed = lines.select(rtrim_ascii_space("line").alias("line"))
+    words = trimmed.where(F.col("line") != "").select(F.explode(tokens_keep_empty("line")).alias("word"))
+    return top_k(count_words(words), [F.col("n").desc(), F.col("word").asc()], k)
+
+
+def word_counts_by_file_of(lines: DataFrame) -> DataFrame:
+    return count_words(raw_tokens(lines, "file_name"), "file_name")
+
+
+def token_length_histogram_of(lines: DataFrame) -> DataFrame:
+    return (word_counts_of(lines).groupBy(F.length("word").alias("length"))
+            .agg(F.sum("n").alias("n_tokens"), F.count(F.lit(1)).alias("n_distinct")))
+
+
+def corpus_file_stats_of(lines: DataFrame) -> DataFrame:
+    measured = lines.select("file_name", token_count("line").alias("_t"), F.length("line").alias("_c"))
+    return (measured.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.sum(F.when(F.col("_t") == 0, 1).otherwise(0)).cast("bigint").alias("n_blank"),
+                 F.sum("_t").cast("bigint").alias("n_tokens"),
+                 F.sum("_c").cast("bigint").alias("n_chars")))
+
+
+def approx_top_words_of(lines: DataFrame, k: int = 10) -> DataFrame:
+    return heavy_hitters(raw_tokens(lines), "word", normalize_k(k), 0.0005)
+
+
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every distinct raw token."""
-    return count_words(raw_tokens(_lines(spark, tables_dir)))
+    return word_counts_of(_lines(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent raw tokens; ties to the smaller token in binary order."""
-    counts = word_counts(spark, tables_dir)
-    return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k)
+    return top_words_of(_lines(spark, tables_dir), k)
 
 
 def frequent_words(spark: SparkSession, tables_dir: str, min_count: int = 10,
@@ -46,66 +106,46 @@ def frequent_words(spark: SparkSession, tables_dir: str, min_count: int = 10,
     """Raw tokens seen at least ``min_count`` times whose cleaned label (lower-cased, without
     . , ! ?) has more than ``min_length`` code points. Tokens are counted before cleaning,
     so two raw tokens can give two rows with the same label."""
-    counts = word_counts(spark, tables_dir).where(F.col("n") >= min_count)
-    labelled = counts.select(word_label("word").alias("word"), "n")
-    return labelled.where(F.length("word") > min_length)
-
-
-def normalized_counts(lines: DataFrame) -> DataFrame:
-    labels = raw_tokens(lines).select(word_label("word").alias("word")).where(F.col("word") != "")
-    return count_words(labels)
+    return frequent_words_of(_lines(spark, tables_dir), min_count, min_length)
 
 
 def frequent_words_normalized(spark: SparkSession, tables_dir: str, min_count: int = 10,
                               min_length: int = 4) -> DataFrame:
     """Cleaned words (lower-cased, without . , ! ?) counted after cleaning, thresholded."""
-    counts = normalized_counts(_lines(spark, tables_dir))
-    return counts.where((F.col("n") >= min_count) & (F.length("word") > min_length))
+    return frequent_words_normalized_of(_lines(spark, tables_dir), min_count, min_length)
 
 
 def top_words_normalized(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent cleaned words."""
-    counts = normalized_counts(_lines(spark, tables_dir))
-    return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k)
+    return top_words_normalized_of(_lines(spark, tables_dir), k)
 
 
 def top_words_keep_empty(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top-k with the original splitting: lines are right-trimmed, empty ones skipped, and an
     indented line yields one empty token before its words."""
-    lines = _lines(spark, tables_dir).select(rtrim_ascii_space("line").alias("line"))
-    words = lines.where(F.col("line") != "").select(F.explode(tokens_keep_empty("line")).alias("word"))
-    return top_k(count_words(words), [F.col("n").desc(), F.col("word").asc()], k)
+    return top_words_keep_empty_of(_lines(spark, tables_dir), k)
 
 
 def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each raw token within each file."""
-    return count_words(raw_tokens(_lines(spark, tables_dir), "file_name"), "file_name")
+    return word_counts_by_file_of(_lines(spark, tables_dir))
 
 
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences and distinct tokens per token length in code points."""
-    counts = word_counts(spark, tables_dir)
-    return (counts.groupBy(F.length("word").alias("length"))
-            .agg(F.sum("n").alias("n_tokens"), F.count(F.lit(1)).alias("n_distinct")))
+    return token_length_histogram_of(_lines(spark, tables_dir))
 
 
 def corpus_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, blank lines (no token), tokens and characters (code points)."""
-    lines = _lines(spark, tables_dir).select(
-        "file_name", token_count("line").alias("_t"), F.length("line").alias("_c"))
-    return (lines.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.sum(F.when(F.col("_t") == 0, 1).otherwise(0)).cast("bigint").alias("n_blank"),
-                 F.sum("_t").cast("bigint").alias("n_tokens"),
-                 F.sum("_c").cast("bigint").alias("n_chars")))
+    return corpus_file_stats_of(_lines(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Approximate top-k raw tokens from mergeable frequency summaries; each count is within
     0.0005 N of the truth, so words far enough above (below) the k-th count are always
     (never) returned."""
-    k = normalize_k(k)
-    return heavy_hitters(raw_tokens(_lines(spark, tables_dir)), "word", k, 0.0005)
+    return approx_top_words_of(_lines(spark, tables_dir), k)
 
 
 _TOKENS_SQL = "toks AS (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+')) AS word, file_name FROM corpus_lines)"

@@ -48,3 +48,16 @@ def test_feed_and_snapshot_jobs_can_be_rerun(spark, workdir):
     assert loader.quarantine().count() == feed.consumption_feed_rejects(spark, folder).count()
     current = consumption.SnapshotStore(spark, store).current()
     assert current.count() == consumption.upsert_meter_readings(spark, folder).count()
+
+
+def test_word_report_reads_a_text_folder(spark, workdir):
+    import os
+    from martspark.plans import words
+    os.makedirs(f"{workdir}/txt/a")
+    with open(f"{workdir}/txt/a/x.txt", "w", encoding="utf-8") as fh:
+        fh.write("b a\n  a c\n\n")
+    path = jobs.run(spark, "word_counts", None, f"{workdir}/out", {}, text_folder=f"{workdir}/txt")
+    lines = sorted(r.value for r in spark.read.text(path).collect())
+    assert lines == ["a\t2", "b\t1", "c\t1"]
+    with pytest.raises(SystemExit):
+        jobs.run(spark, "profit_by_customer", None, f"{workdir}/out", {}, text_folder=f"{workdir}/txt")
