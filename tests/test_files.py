@@ -108,3 +108,12 @@ def test_report_folder_is_never_overwritten(spark, workdir):
     assert lines == ["\t", "a\t1.5"]
     with pytest.raises(Exception):
         df.select(F.lit("x").alias("line")).write.mode("errorifexists").text(path)
+
+
+def test_table_with_drifted_types_is_rejected_before_reading(spark, workdir):
+    from martspark.sources.tables import SchemaMismatch, read_table
+    # Made-up order lines whose quantity arrives as text.
+    spark.createDataFrame([(1, "2")], "row_id bigint, quantity string") \
+        .write.parquet(f"{workdir}/retail_lines.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, workdir, "retail_lines")
