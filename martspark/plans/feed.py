@@ -144,7 +144,7 @@ def lines_of_files(lines: DataFrame, names) -> DataFrame:
     """Rows of the files whose name is exactly one of ``names``."""
     names = list(names)
     if not names:
-        return lines.limit(0)
+        return lines.where(F.lit(False))
     return lines.where(F.col("file_name").isin(names))
 
 
