@@ -136,15 +136,19 @@ def contract_share_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def consumption_by_profile_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reading count and consumption per (profile, year, month) of the snapshot day."""
-    readings = _readings(spark, tables_dir)
-    per_key = (readings.groupBy("config_id", "date_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("consumption").alias("_s")))
+    """Reading count and consumption per (profile, year, month) of the snapshot day.
+
+    The fact is not pre-aggregated here: (configuration, day) pairs are nearly as many as the
+    readings, so a pre-aggregation would only add a shuffle. Readings are joined to the
+    dimensions as they are (broadcast when small) and aggregated once, partially per task.
+    """
+    readings = _readings(spark, tables_dir).select("config_id", "date_id", "consumption")
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = _join_profile(per_key, spark, tables_dir)
+    joined = _join_profile(readings, spark, tables_dir)
     joined = lookup_join(joined, days, "date_id", "date_id", ["year", "month"])
     return (joined.groupBy("profile", "year", "month")
-            .agg(F.sum("_n").alias("n_readings"), F.sum("_s").cast("bigint").alias("total_consumption")))
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.sum("consumption").cast("bigint").alias("total_consumption")))
 
 
 def consumption_by_region_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,27 +167,24 @@ def consumption_by_region_profile(spark: SparkSession, tables_dir: str) -> DataF
 
 def avg_consumption_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truncated mean daily consumption per (profile, kind of day); null when no reading has one."""
-    readings = _readings(spark, tables_dir)
-    per_key = (readings.groupBy("config_id", "date_id")
-               .agg(F.count("consumption").alias("_n"), F.sum("consumption").alias("_s")))
+    readings = _readings(spark, tables_dir).select("config_id", "date_id", "consumption")
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = _join_profile(per_key, spark, tables_dir)
+    joined = _join_profile(readings, spark, tables_dir)
     joined = lookup_join(joined, days, "date_id", "date_id", ["day_type"])
     return (joined.groupBy("profile", "day_type")
-            .agg(F.sum("_n").alias("n_readings"), F.sum("_s").alias("_s"))
+            .agg(F.count("consumption").alias("n_readings"), F.sum("consumption").alias("_s"))
             .select("profile", "day_type", "n_readings",
                     truncated_quotient("_s", "n_readings").alias("avg_consumption")))
 
 
 def consumption_by_profile_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading count and consumption per (profile, season of the snapshot day)."""
-    readings = _readings(spark, tables_dir)
-    per_key = (readings.groupBy("config_id", "date_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("consumption").alias("_s")))
+    readings = _readings(spark, tables_dir).select("config_id", "date_id", "consumption")
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = lookup_join(_join_profile(per_key, spark, tables_dir), days, "date_id", "date_id", ["season"])
+    joined = lookup_join(_join_profile(readings, spark, tables_dir), days, "date_id", "date_id", ["season"])
     return (joined.groupBy("profile", "season")
-            .agg(F.sum("_n").alias("n_readings"), F.sum("_s").cast("bigint").alias("total_consumption")))
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.sum("consumption").cast("bigint").alias("total_consumption")))
 
 
 def late_readings_by_day(spark: SparkSession, tables_dir: str, lateness_days: int = 8) -> DataFrame:
@@ -227,15 +228,14 @@ def latest_reading_per_contract(spark: SparkSession, tables_dir: str) -> DataFra
 
 def billed_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount billed and reading count per (client region, year, month)."""
-    readings = _readings(spark, tables_dir)
-    per_key = (readings.where(F.col("client_id").isNotNull()).groupBy("client_id", "date_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("billed_amount").alias("_s")))
+    readings = (_readings(spark, tables_dir).where(F.col("client_id").isNotNull())
+                .select("client_id", "date_id", "billed_amount"))
     days = read_table(spark, tables_dir, "snapshot_days")
-    joined = lookup_join(_join_region(per_key, spark, tables_dir), days, "date_id", "date_id",
+    joined = lookup_join(_join_region(readings, spark, tables_dir), days, "date_id", "date_id",
                          ["year", "month"])
     return (joined.groupBy("region_name", "year", "month")
-            .agg(F.sum("_n").alias("n_readings"),
-                 F.sum("_s").cast("decimal(28,2)").alias("total_billed")))
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.sum("billed_amount").cast("decimal(28,2)").alias("total_billed")))
 
 
 def clean_client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
