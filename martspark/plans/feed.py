@@ -77,7 +77,9 @@ def _validated(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     reason = F.when(F.col("_n") != N_FIELDS,
                     F.concat(F.lit("wrong field count: "), F.col("_n").cast("string"),
                              F.lit(f" instead of {N_FIELDS}")))
-    reason = reason.when(texts["contract_id"].isNull(), F.lit("missing contract id"))
+    for name, _, required in _FIELDS:
+        if required:
+            reason = reason.when(texts[name].isNull(), F.lit(f"missing {name}"))
     for name, kind, _ in _FIELDS:
         what = {"bigint": "64-bit integer", "int": "32-bit integer",
                 "amount": "decimal with at most two fraction digits"}[kind]

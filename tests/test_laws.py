@@ -124,7 +124,7 @@ def test_feed_edge_lines(spark, workdir):
     assert ok[2].billed_amount == Decimal("5.50") and ok[2].days_to_contract_end == -8
     assert ok[4].config_id is None and ok[4].consumption is None
     assert sorted(bad) == [5, 6, 8, 9, 10, 11, 12]
-    assert "field count" in bad[11] and "contract" in bad[5]
+    assert "field count" in bad[11] and bad[5] == "missing contract_id"
     kept = [r.line_no for r in feed.feed_data_lines(spark, workdir).collect()]
     assert sorted(kept) == [2] + list(range(4, 13))
 
