@@ -66,6 +66,7 @@ CATALOG = {
     "contract_durations": (purchasing.contract_durations, "table", None),
     "purchase_volume_by_type_year": (purchasing.purchase_volume_by_type_year, "text", None),
     "top_producers_by_volume": (purchasing.top_producers_by_volume, "text", "rank"),
+    "active_contract_volume_by_month": (purchasing.active_contract_volume_by_month, "text", None),
     "contract_share_by_producer_type": (purchasing.contract_share_by_producer_type, "text", None),
     "ingest_consumption_feed": (feed.ingest_consumption_feed, "table", None),
     "consumption_feed_rejects": (feed.consumption_feed_rejects, "table", None),

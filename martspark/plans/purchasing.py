@@ -97,6 +97,25 @@ def top_producers_by_volume(spark: SparkSession, tables_dir: str, k: int = 10) -
     return top_k(per_producer, [F.col("total_volume").desc(), F.col("producer_id").asc()], k)
 
 
+def active_contract_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer type and calendar month, the purchase contracts active in that month
+    (from the month of the earlier of start and end date to the month of the later) and their
+    planned volume. Each contract row yields one row per active month, so the work grows with
+    contracts times their length, never with pairs of contracts."""
+    contracts = _contracts(spark, tables_dir).select("producer_id", "start_date_id", "end_date_id",
+                                                     "planned_volume")
+    spans = with_contract_dates(contracts, read_table(spark, tables_dir, "purchase_days"))
+    first = F.trunc(F.least("start_date", "end_date"), "month")
+    last = F.trunc(F.greatest("start_date", "end_date"), "month")
+    months = spans.select("producer_id", "planned_volume",
+                          F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    per_producer = (months.groupBy("producer_id", "month")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("planned_volume").alias("_v")))
+    joined = _join_type(per_producer, spark, tables_dir)
+    return (joined.groupBy("producer_type", "month")
+            .agg(F.sum("_n").alias("n_active"), F.sum("_v").cast("bigint").alias("active_volume")))
+
+
 def tagged_calendars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both calendar dimensions concatenated, each row labelled with its source."""
     both = tagged_union({"snapshot": read_table(spark, tables_dir, "snapshot_days"),
@@ -157,6 +176,20 @@ FROM (SELECT producer_id, count(*) AS n_contracts, CAST(sum(planned_volume) AS B
 ORDER BY total_volume DESC, producer_id LIMIT 10
 """
 
+ACTIVE_CONTRACT_VOLUME_BY_MONTH_SQL = f"""
+WITH {_TYPES_SQL}, {_DAYS_SQL},
+spans AS (
+  SELECT producer_id, planned_volume, s.dt AS s_dt, e.dt AS e_dt
+  FROM purchase_contracts c JOIN days s ON c.start_date_id = s.date_id JOIN days e ON c.end_date_id = e.date_id),
+months AS (
+  SELECT producer_id, planned_volume,
+         CAST(unnest(generate_series(date_trunc('month', least(s_dt, e_dt)),
+                                     date_trunc('month', greatest(s_dt, e_dt)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM spans)
+SELECT producer_type, month, count(*) AS n_active, CAST(sum(planned_volume) AS BIGINT) AS active_volume
+FROM months JOIN types USING (producer_id) GROUP BY producer_type, month
+"""
+
 TAGGED_CALENDARS_SQL = """
 SELECT 'snapshot' AS source, *, make_date(year, month, day) AS calendar_date FROM snapshot_days
 UNION ALL

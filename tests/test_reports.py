@@ -51,6 +51,7 @@ REPORTS = [
     (purchasing.purchase_volume_by_type_year, purchasing.PURCHASE_VOLUME_BY_TYPE_YEAR_SQL),
     (purchasing.top_producers_by_volume, purchasing.TOP_PRODUCERS_BY_VOLUME_SQL),
     (purchasing.tagged_calendars, purchasing.TAGGED_CALENDARS_SQL),
+    (purchasing.active_contract_volume_by_month, purchasing.ACTIVE_CONTRACT_VOLUME_BY_MONTH_SQL),
     (purchasing.contract_share_by_producer_type, purchasing.CONTRACT_SHARE_BY_PRODUCER_TYPE_SQL),
     (feed.feed_data_lines, feed.FEED_DATA_LINES_SQL),
     (feed.feed_lines_by_source, feed.FEED_LINES_BY_SOURCE_SQL),
