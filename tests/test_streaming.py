@@ -1,6 +1,7 @@
 """Streams fed file by file, stopped and restarted on the same checkpoint, must end with
 exactly the batch result: nothing lost, nothing counted twice."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from martspark.plans import consumption, feed, retail, words
@@ -125,3 +126,28 @@ def test_stream_command_line_resumes(spark, workdir):
     assert main(["profit_by_customer", "--source", source, "--state", state]) == 0
     folders = S.StreamFolders(f"{state}/checkpoint", f"{state}/output")
     assert rows(S.current_profit_by_customer(spark, folders)) == rows(retail.profit_by_customer(spark, folder))
+
+
+def test_feed_ingest_after_a_crash_between_its_two_writes(spark, workdir, monkeypatch):
+    import martspark.streaming.reports as reports_module
+    folder = tables("odd")
+    lines = read_table(spark, folder, "feed_lines")
+    source, folders = f"{workdir}/feed", _folders(workdir)
+    _deliver(lines, source, 2, 0, 2)
+    real_write = reports_module.write_epoch
+    calls = []
+
+    def crash_after_first_write(df, root, epoch_id):
+        real_write(df, root, epoch_id)
+        calls.append(root)
+        if len(calls) == 1:
+            raise RuntimeError("made-up crash between the snapshot and quarantine writes")
+
+    monkeypatch.setattr(reports_module, "write_epoch", crash_after_first_write)
+    with pytest.raises(Exception):
+        S.run_feed_ingest(spark, source, folders)
+    assert len(calls) == 1
+    monkeypatch.setattr(reports_module, "write_epoch", real_write)
+    S.run_feed_ingest(spark, source, folders)
+    assert rows(S.ingested_rows(spark, folders)) == rows(feed.ingest_consumption_feed(spark, folder))
+    assert rows(S.quarantined_rows(spark, folders)) == rows(feed.consumption_feed_rejects(spark, folder))
