@@ -22,15 +22,12 @@ def sort_descending(df: DataFrame, keys: Sequence) -> DataFrame:
 
 
 def normalize_k(k) -> int:
-    """A top-k size: integers only; k of 0 or less becomes 1 with a warning."""
+    """A top-k size: an integer (or integer text, as given on a command line); k of 0 or less
+    becomes 1 with a warning."""
+    if isinstance(k, str) and k.strip().lstrip("+-").isdigit():
+        k = int(k)
     if isinstance(k, bool) or not isinstance(k, int):
-        try:
-            if isinstance(k, str) and k.strip().lstrip("+-").isdigit():
-                k = int(k)
-            else:
-                raise TypeError
-        except TypeError:
-            raise ValueError(f"k must be an integer, got {k!r}") from None
+        raise ValueError(f"k must be an integer, got {k!r}")
     if k <= 0:
         warnings.warn(f"k={k} is not positive; using k=1", stacklevel=2)
         return 1
