@@ -32,12 +32,6 @@ def _as_text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def _typed(df: DataFrame, schema: T.StructType, names: Sequence[str] | None = None) -> DataFrame:
-    names = list(names) if names else [f.name for f in schema.fields]
-    return df.select(*[F.col(src).cast(f.dataType).alias(f.name)
-                       for src, f in zip(df.columns if not names else names, schema.fields)])
-
-
 def write_records(df: DataFrame, path: str, null_value: str | None = None,
                   header: bool = False) -> str:
     """Export rows as comma-delimited text (RFC 4180 quoting) into a new folder.

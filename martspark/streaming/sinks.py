@@ -110,7 +110,3 @@ def publish_updates(root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, root, epoch_id)
     return handle
-
-
-def lit_epoch(epoch_id: int):
-    return F.lit(epoch_id).cast("bigint")
