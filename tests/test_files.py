@@ -45,9 +45,11 @@ def _write_text(path, lines):
 def test_csv_with_header_drops_repeated_headers_and_blank_lines(spark, workdir):
     header = ",".join(METER_CONFIG_HEADER)
     _write_text(f"{workdir}/cfg/a.csv", [header, '1,0001,Résidentiel,Base,2024-01-02,NULL,6,"x, ""y"""',
-                                         header, "", "2,0002,NULL,HP/HC,2024-01-03,2024-02-01,NULL,z "])
+                                         header, "", "2,0002,NULL,HP/HC,2024-01-03,2024-02-01,NULL,z ",
+                                         '3,0003,Dupont",Base,2024-01-03,NULL,3,w'])
     got = rows(files.read_meter_config_csv(spark, f"{workdir}/cfg"))
-    assert [r[:4] for r in got] == [(1, "0001", "Résidentiel", "Base"), (2, "0002", None, "HP/HC")]
+    assert [r[:4] for r in got] == [(1, "0001", "Résidentiel", "Base"), (2, "0002", None, "HP/HC"),
+                                    (3, "0003", 'Dupont"', "Base")]
     assert got[0][7] == 'x, "y"' and got[1][7] == "z " and got[1][6] is None
 
 

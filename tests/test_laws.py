@@ -267,3 +267,32 @@ def test_feed_file_audit_accounts_for_every_row(spark, scale):
     expected = duck(folder).sql(
         "SELECT file_name, count(*) - count(DISTINCT line_no) FROM feed_lines GROUP BY 1").fetchall()
     assert {k: v for k, v in expected} == {k: r.n_repeated for k, r in audit.items()}
+
+
+def _energy_tables(spark, folder, configs, readings):
+    from tests.conftest import write_table
+    from martspark.schemas import METER_CONFIGS, METER_READINGS
+    import datetime
+    write_table(spark, folder, "meter_configs",
+                [(cid, "0", kind, dial, datetime.date(2024, 1, 1), None, 6, "x") for cid, kind, dial in configs],
+                METER_CONFIGS)
+    write_table(spark, folder, "meter_readings",
+                [(contract, cid, 1, 1, None, 5, 5, 10, datetime.datetime(2024, 1, 2)) for contract, cid in readings],
+                METER_READINGS)
+
+
+def test_contract_share_counts_unclassified_pairs_in_the_total(spark, workdir):
+    # Made-up configurations: one pair each for RES1, PRO2 and an unclassified meter, each
+    # reading repeated, plus a reading whose configuration does not exist.
+    _energy_tables(spark, workdir, [(1, "Résidentiel", "Base"), (2, "Professionnel", "HP/HC"), (3, "Autre", "Base")],
+                   [(10, 1), (10, 1), (20, 2), (20, 2), (30, 3), (30, 3), (40, 99)])
+    got = sorted(map(tuple, consumption.contract_share_by_profile(spark, workdir).collect()))
+    assert got == [("PRO2", 1, 33), ("RES1", 1, 33)]
+
+
+def test_contract_under_two_configurations_counts_twice(spark, workdir):
+    _energy_tables(spark, workdir, [(1, "Résidentiel", "Base"), (2, "Résidentiel", "Base"),
+                                    (3, "Professionnel", "Base")],
+                   [(10, 1), (10, 2), (20, 3)])
+    got = sorted(map(tuple, consumption.contract_share_by_profile(spark, workdir).collect()))
+    assert got == [("PRO1", 1, 33), ("RES1", 2, 66)]
