@@ -14,7 +14,7 @@ TOKEN_PATTERN = "[^ \\t\\n\\x0B\\f\\r]+"
 LABEL_PUNCTUATION = ".,!?"
 
 # Characters U+0000 to U+0020 (controls, tab, CR, LF and space) trimmed from both ends of a field.
-_EDGE_CONTROLS = "^[\\u0000-\\u0020]+|[\\u0000-\\u0020]+$"
+EDGE_CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
 
 def _col(c) -> Column:
@@ -56,14 +56,16 @@ def word_label(word) -> Column:
 def trim_controls(text) -> Column:
     """Strip characters U+0000..U+0020 (tabs and CR included) from both ends; nulls stay null.
 
-    ``F.trim`` only removes spaces, which would leave tabs and carriage returns.
+    Plain ``F.trim`` only removes spaces, which would leave tabs and carriage returns, so the
+    whole set of characters is given to it.
     """
-    return F.regexp_replace(_col(text), _EDGE_CONTROLS, "")
+    return F.trim(_col(text), F.lit(EDGE_CONTROL_CHARS))
 
 
 def strip_bom(text) -> Column:
     """Remove one leading byte-order mark (U+FEFF)."""
-    return F.regexp_replace(_col(text), "^\\uFEFF", "")
+    c = _col(text)
+    return F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 def contains_text(text, needle: str) -> Column:

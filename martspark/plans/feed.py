@@ -18,12 +18,12 @@ from martspark.schemas import CONSUMPTION_FEED_HEADER
 from martspark.sources.tables import read_table
 
 HEADER_LINE = ",".join(CONSUMPTION_FEED_HEADER)
+_INTEGER = "^[+-]?[0-9]+$"
+_AMOUNT = "^[+-]?[0-9]+(\\.[0-9]{1,2})?$"
 N_FIELDS = len(CONSUMPTION_FEED_HEADER)
 
 # A comma outside double quotes: followed by an even number of quotes up to the end of line.
 _SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = "^([+-]?[0-9]+)$"
-_AMOUNT = "^([+-]?[0-9]+(?:\\.[0-9]{1,2})?)$"
 
 # Output columns with their validation: (name, kind, required); kinds are bigint, int, amount.
 _FIELDS = [
@@ -56,23 +56,34 @@ def _parsed(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     staged = staged.withColumn("_skip", skipped)
     if not keep_skipped:
         staged = staged.where(F.col("_skip").isNull())
-    # Split outside quotes, drop the quotes around a wholly quoted field, read NULL as null.
-    fields = F.transform(F.split("_clean", _SPLIT_OUTSIDE_QUOTES, -1),
-                         lambda f: F.nullif(F.regexp_replace(f, '^"(.*)"$', "$1"), F.lit("NULL")))
-    return staged.select("file_name", "line_no", "line", "_skip", fields.alias("_fields"))
+    # Split at commas outside double quotes (most lines hold no quote and take the plain split),
+    # drop the quotes around a wholly quoted field and read NULL as null. The per-field step
+    # is one array transform, which keeps the generated code small.
+    def unquoted(f):
+        whole = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        return F.nullif(F.when(whole, f.substr(F.lit(2), F.length(f) - 2)).otherwise(f), F.lit("NULL"))
+
+    has_quote = F.instr(F.col("_clean"), '"') > 0
+    fields = F.when(has_quote, F.transform(F.split("_clean", _SPLIT_OUTSIDE_QUOTES, -1), unquoted)) \
+              .otherwise(F.transform(F.split("_clean", ",", -1), lambda f: F.nullif(f, F.lit("NULL"))))
+    staged = staged.select("file_name", "line_no", "line", "_skip", fields.alias("_fields"))
+    texts = [F.get(F.col("_fields"), i).alias(f"_t_{name}") for i, (name, _, _) in enumerate(_FIELDS)]
+    return staged.select("file_name", "line_no", "line", "_skip", F.size("_fields").alias("_n"), *texts)
 
 
 def _typed_value(text: Column, kind: str) -> Column:
-    pattern = _AMOUNT if kind == "amount" else _INTEGER
-    target = "decimal(18,2)" if kind == "amount" else kind
-    # The whole text must match; a non-match extracts '' which becomes null before the cast.
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(target)
+    """The field's typed value, or null unless the whole text is an optionally signed decimal
+    integer (for ``amount``: with at most two digits after a '.') within the target type.
+    The text is referenced twice only, which keeps the generated code of the eight fields small."""
+    if kind == "amount":
+        return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(18,2)"))
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
 def _validated(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     parsed = _parsed(lines, keep_skipped)
-    texts = {name: F.get(F.col("_fields"), i) for i, (name, _, _) in enumerate(_FIELDS)}
-    typed = parsed.select("file_name", "line_no", "line", "_skip", F.size("_fields").alias("_n"), "_fields",
+    texts = {name: F.col(f"_t_{name}") for name, _, _ in _FIELDS}
+    typed = parsed.select("file_name", "line_no", "line", "_skip", "_n", *texts.values(),
                           *[_typed_value(texts[name], kind).alias(name) for name, kind, _ in _FIELDS])
     reason = F.when(F.col("_n") != N_FIELDS,
                     F.concat(F.lit("wrong field count: "), F.col("_n").cast("string"),
@@ -85,7 +96,7 @@ def _validated(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
                 "amount": "decimal with at most two fraction digits"}[kind]
         reason = reason.when(texts[name].isNotNull() & F.col(name).isNull(),
                              F.lit(f"malformed {name}: not a {what}"))
-    return typed.withColumn("reason", reason).drop("_fields", "_n")
+    return typed.withColumn("reason", reason).drop("_n", *[f"_t_{n}" for n, _, _ in _FIELDS])
 
 
 def line_status(lines: DataFrame) -> DataFrame:
