@@ -115,3 +115,15 @@ def test_heavy_hitters_stay_within_their_error_bound(spark):
             assert word in returned
         if c < c_k - 0.002 * n:
             assert word not in returned
+
+
+def test_position_survives_many_and_empty_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        df = spark.createDataFrame([(k % 5, k) for k in range(37)], "g int, v int")
+        out = with_position(df, [F.col("g").asc(), F.col("v").desc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    ordered = [(r.g, r.v) for r in sorted(out, key=lambda r: r.position)]
+    assert [r.position for r in sorted(out, key=lambda r: r.position)] == list(range(1, 38))
+    assert ordered == sorted(((k % 5, k) for k in range(37)), key=lambda x: (x[0], -x[1]))
