@@ -119,3 +119,12 @@ def test_table_with_drifted_types_is_rejected_before_reading(spark, workdir):
         .write.parquet(f"{workdir}/retail_lines.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, workdir, "retail_lines")
+
+
+def test_text_files_without_final_newline_and_empty_files(spark, workdir):
+    os.makedirs(f"{workdir}/t")
+    with open(f"{workdir}/t/last.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("one\ntwo")
+    open(f"{workdir}/t/empty.txt", "w").close()
+    got = sorted(map(tuple, read_text_files(spark, f"{workdir}/t").collect()))
+    assert got == [("last.txt", 1, "one"), ("last.txt", 2, "two")]
