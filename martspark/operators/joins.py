@@ -108,8 +108,16 @@ def star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Sequ
 
 
 def semi_join(fact: DataFrame, keys: DataFrame, fact_key: str, key: str,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Keep fact rows whose key exists in ``keys``; never adds or multiplies rows."""
-    side = sized_broadcast(keys.select(F.col(key).alias("_sk")), max_broadcast_rows)
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              size_source: DataFrame | None = None) -> DataFrame:
+    """Keep fact rows whose key exists in ``keys``; never adds or multiplies rows.
+    ``size_source`` bounds ``keys`` by the stored rows it was derived from (see
+    :func:`lookup_join`)."""
+    side = keys.select(F.col(key).alias("_sk"))
+    if size_source is not None and max_broadcast_rows > 0:
+        small = size_source.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        side = F.broadcast(side) if small else side
+    else:
+        side = sized_broadcast(side, max_broadcast_rows)
     return fact.join(side, fact[fact_key] == side["_sk"], "left_semi")
 

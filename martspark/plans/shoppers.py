@@ -53,7 +53,8 @@ def customer_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _orders_per_key(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     per_key = (orders.where(F.col("o_custkey").isNotNull()).groupBy("o_custkey")
                .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("o_totalprice").alias("total_price")))
-    known = semi_join(per_key, shoppers.select("c_custkey").distinct(), "o_custkey", "c_custkey")
+    known = semi_join(per_key, shoppers.select("c_custkey").distinct(), "o_custkey", "c_custkey",
+                      size_source=shoppers)
     return known.withColumnRenamed("o_custkey", "c_custkey")
 
 
