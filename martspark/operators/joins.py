@@ -37,6 +37,15 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def _bounded_broadcast(side: DataFrame, max_rows: int, size_source: DataFrame | None) -> DataFrame:
+    """Broadcast ``side`` when it (or the stored rows it was reduced from) has at most
+    ``max_rows`` rows."""
+    if size_source is None or max_rows <= 0:
+        return sized_broadcast(side, max_rows)
+    small = size_source.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(side) if small else side
+
+
 def one_per_key(df: DataFrame, keys, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the greatest ``order`` columns, compared left to right in
     binary order with null lowest. ``carry`` columns are taken from the same row and break any
@@ -73,11 +82,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     side = dim.select(F.col(dim_key).alias("_lk"),
                       *[F.col(a).alias(prefix + a) for a in attrs])
-    if size_source is not None and max_broadcast_rows > 0:
-        small = size_source.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-        side = F.broadcast(side) if small else side
-    else:
-        side = sized_broadcast(side, max_broadcast_rows)
+    side = _bounded_broadcast(side, max_broadcast_rows, size_source)
     return fact.join(side, fact[fact_key] == side["_lk"], "inner").drop("_lk")
 
 
@@ -113,11 +118,6 @@ def semi_join(fact: DataFrame, keys: DataFrame, fact_key: str, key: str,
     """Keep fact rows whose key exists in ``keys``; never adds or multiplies rows.
     ``size_source`` bounds ``keys`` by the stored rows it was derived from (see
     :func:`lookup_join`)."""
-    side = keys.select(F.col(key).alias("_sk"))
-    if size_source is not None and max_broadcast_rows > 0:
-        small = size_source.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-        side = F.broadcast(side) if small else side
-    else:
-        side = sized_broadcast(side, max_broadcast_rows)
+    side = _bounded_broadcast(keys.select(F.col(key).alias("_sk")), max_broadcast_rows, size_source)
     return fact.join(side, fact[fact_key] == side["_sk"], "left_semi")
 
