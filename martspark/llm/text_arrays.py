@@ -13,8 +13,8 @@ import pyarrow as pa
 
 #: Bytes of text worked on at a time; a longer text goes alone.
 _CHUNK = 1 << 21
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -65,7 +65,7 @@ class Texts:
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text (counted from 0) of every run of characters between white space."""
         solid = np.zeros(len(self.data) + 1, dtype=bool)
-        solid[:-1] = ~_SPACE[self.data]
+        solid[:-1] = ~SPACE[self.data]
         begins = np.zeros(len(solid), dtype=bool)
         begins[self.offsets] = True
         before = np.concatenate(([False], solid[:-1]))
