@@ -41,13 +41,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 class Texts:
-    """Some consecutive texts of a column as one run of bytes, A-Z lower-cased.
+    """Some consecutive texts of a column as one run of bytes.
 
     ``first`` is the index of the first text in its column, ``offsets`` bounds the texts.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int):
-        self.data, self.offsets, self.first = _LOWER[data], offsets, first
+        self.data, self.offsets, self.first = data, offsets, first
         self._sums: np.ndarray | None = None
 
     def __len__(self) -> int:
@@ -91,8 +91,11 @@ class Texts:
         return total[use], text[use]
 
 
-def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
-    """The texts of a string column in pieces of bounded size; a null is an empty text."""
+def chunks(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Iterator[Texts]:
+    """The texts of a string column in pieces of bounded size; a null is an empty text.
+
+    ``lower`` turns A-Z into a-z.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("").cast(pa.large_string())
@@ -104,5 +107,6 @@ def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
     begin = 0
     while begin < len(column):
         end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + _CHUNK, side="right")) - 1)
-        yield Texts(data[bounds[begin]:bounds[end]], bounds[begin:end + 1] - bounds[begin], begin)
+        part = data[bounds[begin]:bounds[end]]
+        yield Texts(_LOWER[part] if lower else part, bounds[begin:end + 1] - bounds[begin], begin)
         begin = end
