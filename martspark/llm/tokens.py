@@ -41,15 +41,24 @@ def _cuts(texts: Texts) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False).ids``."""
+    """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False).ids``.
 
-    def __init__(self, tokenizer_file: str):
+    ``plain`` makes the strings of the tokenizer's own special tokens ordinary text. ``size`` is the
+    size of the vocabulary.
+    """
+
+    def __init__(self, tokenizer_file: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.encode_special_tokens = plain
+        self.size = self._tokenizer.get_vocab_size()
         self._forget()
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def _forget(self) -> None:
         self._index: dict[int, int] = {}
         self._ids, self._bounds = [np.zeros(0, dtype=np.int32)], [0]
