@@ -66,7 +66,9 @@ def with_measures(documents: DataFrame) -> DataFrame:
             .withColumns({
                 "n_words": F.size("_words").cast("long"),
                 "word_chars": F.expr("aggregate(_words, 0L, (n, w) -> n + length(w))"),
-                "n_symbols": (F.length("_text") - F.length(F.translate("_text", _SYMBOLS, ""))).cast("long"),
+                "n_symbols": F.when(F.rlike("_text", F.lit(f"[{_SYMBOLS}]")),  # most texts have none
+                                    F.length("_text") - F.length(F.translate("_text", _SYMBOLS, "")))
+                .otherwise(0).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "n_repeat_words": F.expr(_covered_words("_windows")),
             }).drop("_lines", "_windows"))
