@@ -187,6 +187,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents`` without near copies: the smallest doc_id of each component stays.
+
+    See ``near_duplicates`` for what is compared. Texts without words and rows without doc_id all stay; of rows
+    with equal doc_id and text, one stays.
+    """
+    found = near_duplicates(documents, width, percent)
+    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+
+
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents that share 90 % of their 3-word shingles."""
     return near_duplicates(load(spark, sf_dir, "documents"), width=3, percent=90)
