@@ -1,9 +1,9 @@
 """Near duplicates: documents whose word shingles have a high Jaccard similarity, joined exactly.
 
 Every document has its shingles in one order, rare ones first. Two similar documents must share a shingle
-among the first few, and more of them if these prefixes are longer. A document whose prefix would meet
-many others gets a longer one and has to share correspondingly more of it, which costs a few rows and
-saves many comparisons.
+among the first few, and more of them if these prefixes are longer. A document that is costly to compare,
+as it is long or its prefix would meet many others, gets a longer one and has to share correspondingly more
+of it, which costs a few rows and saves many comparisons.
 
 Documents with equal sets are one from the start. In large groups of near copies, all are first compared
 with the most typical one. Most of the group is then known to belong together, and only pairs that could
@@ -25,10 +25,10 @@ from martspark.llm.text_arrays import Texts, chunks
 
 #: Counters for estimating how many documents share a shingle.
 _COUNTERS = 1 << 18
-#: Shared prefix shingles asked for, at most.
-_MOST_MATCHES = 4
-#: Ids that are sent to all tasks (16 MB); more are joined by a shuffle.
-_BROADCAST_IDS = 2_000_000
+#: For so many shingles of a document, it has to share one more of its prefix.
+_PER_MATCH = 50
+#: Rows of two or three numbers that are sent to all tasks; more are joined by a shuffle.
+_BROADCAST_ROWS = 1_000_000
 
 
 def _sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
@@ -67,7 +67,7 @@ def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[
     least = -(-percent * n // 100)
     # What the prefix would meet beyond an even share of the counters, in documents per shingle.
     met = (often[order[:n - least + 1]] - frequency.mean()).clip(0).mean()
-    matches = min(1 + int(np.log10(1 + met)), _MOST_MATCHES, least)
+    matches = min(1 + int(np.log10(1 + met)) + n // _PER_MATCH, least)
     return shingles[order[:n - least + matches]], matches, int(often.mean())
 
 
@@ -101,13 +101,14 @@ def describe_sets(documents: DataFrame, frequency: np.ndarray, width: int, perce
                   "matches int, common long")
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """A stored table, to be broadcast if it has few rows."""
+    return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose whole sets are similar."""
-    pairs = stored(pairs, "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = stored(ids, "candidate-ids")
-    if ids.count() <= _BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    """Those of the ``pairs`` (a, b) whose whole sets are similar; b should have fewer different ids."""
+    pairs = _small(stored(pairs, "candidates"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,12 +118,11 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
                      pa.array([s.view(np.int64) for s in _sets(part, width)], pa.list_(pa.int64()))],
                     ["id", "shingles"])
 
-    wanted = stored(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                    .mapInArrow(sets, "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
-    one, other = (wanted.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    one, other = (documents.select("doc_id", "text").join(pairs.select(F.col(side).alias("doc_id")), "doc_id", "left_semi")
+                  .mapInArrow(sets, "id long, shingles array<long>").toDF(side, f"set_{side}") for side in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return stored(pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union)
+    return stored(one.join(pairs, "a").join(other, "b").where(100 * common >= percent * union)
                   .select("a", "b"), "links")
 
 
@@ -148,42 +148,53 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     fewer words is one shingle. Two documents are linked when the shingles they share are at least
     ``percent`` of all that either has, and ``component_id`` is the smallest doc_id reachable by links.
     Texts without words, also null ones, are linked with nothing. Rows without doc_id are left out.
-    Rows that repeat a doc_id with another text keep their own sets but are compared as one of them.
+    Rows that repeat a doc_id with another text are one document with several sets.
     """
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(describe_sets(documents, shingle_frequencies(documents, width), width, percent), "sets")
     filled = sets.where("n > 0")
     # One document stands for all with the same set.
-    first = stored(filled.groupBy("n", "set1", "set2").agg(F.min("doc_id").alias("id")), "first-copies")
-    chosen = filled.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    posts = stored(chosen.select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("id"), "n", "parity",
-                                 "matches", "common"), "prefixes")
-    lists = posts.groupBy("shingle").agg(F.count("*").alias("docs"), F.max_by(
-        F.struct("id", "n", "parity"), F.struct("common", "id")).alias("hub")).where("docs > 1")
-    met = stored(posts.join(lists, "shingle"), "met-prefixes")
-
-    def may_link(n_a: str, n_b: str, parity_a: str, parity_b: str) -> str:
+    same_set = ["n", "set1", "set2"]
+    first = stored(filled.groupBy(*same_set).agg(F.min("doc_id").alias("id")), "first-copies")
+    copies = _small(stored(filled.select("doc_id", *same_set).join(first, same_set).where("doc_id != id")
+                           .select("doc_id", "set1").distinct(), "copies"))
+    posts = filled.join(copies, ["doc_id", "set1"], "left_anti").select(
+        F.explode("prefix").alias("shingle"), F.col("doc_id").alias("id"), "common")
+    facts = filled.groupBy(F.col("doc_id").alias("id")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("matches").alias("matches"),
+        F.min_by("parity", "set1").alias("parity"), F.count("*").alias("rows"))
+    # The document with the most common shingles stands for all that share a prefix shingle.
+    lists = stored(posts.groupBy("shingle").agg(F.count("*").alias("docs"), F.max(F.struct("common", "id")).alias("hub"))
+                   .where("docs > 1").select("shingle", F.col("hub.id").alias("hub")), "shared-shingles")
+    met = stored(posts.drop("common").join(_small(lists), "shingle"), "met-prefixes")
+
+    def may_link(x: str, y: str) -> str:
         """SQL: the sizes allow a link, and so does the number of shingles that only one set has."""
-        differ = " + ".join(f"bit_count({parity_a}[{i}] ^ {parity_b}[{i}])" for i in range(4))
-        return (f"100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b}) and "
-                f"({differ}) * {100 + percent} <= ({n_a} + {n_b}) * {100 - percent}")
-
-    to_hub = met.where("id != hub.id").where(may_link("n", "hub.n", "parity", "hub.parity")).select(
-        F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        differ = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(4))
+        return (f"100 * least({x}.most, {y}.most) >= {percent} * greatest({x}.least, {y}.least) and "
+                f"({x}.rows > 1 or {y}.rows > 1 or "
+                f"({differ}) * {100 + percent} <= ({x}.most + {y}.most) * {100 - percent})")
+
+    to_hub = (met.where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("shared")).alias("p")
+              .join(facts.alias("x"), F.expr("p.id = x.id")).join(facts.alias("y"), F.expr("p.hub = y.id"))
+              .where("shared >= least(x.matches, y.matches) and " + may_link("x", "y"))
+              .select(F.col("p.id").alias("a"), F.col("p.hub").alias("b")))
     links = _verified(to_hub, documents, width, percent)
-    parts = connected(links)
-    marked = met.where("docs > 2").drop("hub", "docs", "common").join(parts, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    x, y = marked.alias("x"), marked.alias("y")
+    # What is left are links between different components that share a prefix shingle.
+    marked = stored(met.drop("hub").join(connected(links), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "marked-prefixes")
+    open_lists = stored(marked.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low != high").select("shingle"), "open-shingles")
+    rest = marked.join(_small(open_lists), "shingle", "left_semi").join(facts, "id")
+    x, y = rest.alias("x"), rest.alias("y")
     across = (x.join(y, F.expr("x.shingle = y.shingle and x.id < y.id and x.component != y.component and "
-                               + may_link("x.n", "y.n", "x.parity", "y.parity")))
+                               + may_link("x", "y")))
               .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
               .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("needed"))
               .where("shared >= needed").select("a", "b"))
     parts = connected(links.union(_verified(across, documents, width, percent)))
-    copies = first.join(parts, "id", "left").select(
-        "n", "set1", "set2", F.coalesce("component", "id").alias("component_id"))
-    return sets.select("doc_id", "n", "set1", "set2").join(copies, ["n", "set1", "set2"], "left").select(
+    groups = first.join(parts, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
+    return sets.select("doc_id", *same_set).join(groups, same_set, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

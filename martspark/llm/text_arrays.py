@@ -79,7 +79,7 @@ class Texts:
         word = self.hash_spans(starts, ends)
         n = len(word)
         total, run = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int64)
-        for k in range(width):
+        for k in range(min(width, n)):
             same = np.zeros(n, dtype=bool)
             same[: n - k] = text[k:] == text[: n - k] if k else True
             at = np.flatnonzero(same)
