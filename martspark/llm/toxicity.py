@@ -84,23 +84,33 @@ class FactorizationMachine:
             self.bias -= rate * error.sum() / np.sqrt(seen_b)
 
 
-def _telling_terms(hashed: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Map from hashed term to row for the terms whose presence differs most between the labels."""
+def _blocks(terms: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms of some hundred texts at a time, and the text of each."""
+    for i in range(0, len(terms), 500):
+        part = terms[i:i + 500]
+        yield np.concatenate(part), np.repeat(np.arange(i, i + len(part)), [len(x) for x in part])
+
+
+def _telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Map from hashed term to row for the terms whose presence differs most between the labels.
+
+    ``terms`` has the distinct hashed terms of each text.
+    """
     size = 1 << _TERM_BITS
-    pairs = np.unique(text * np.int64(size) + hashed)
-    text, hashed = pairs >> _TERM_BITS, pairs & (size - 1)
     toxic, n = labels.sum(), len(labels)
-    has = np.bincount(hashed, minlength=size)
-    has_toxic = np.bincount(hashed, labels[text], size)
+    has, has_toxic = np.zeros(size), np.zeros(size)
+    for hashed, text in _blocks(terms):
+        has += np.bincount(hashed, minlength=size)
+        has_toxic += np.bincount(hashed, labels[text], size)
     share = (has + 1) / (n + 2)
     gap = has_toxic / toxic - (has - has_toxic) / (n - toxic)
     strength = np.abs(gap) / np.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
     strength[has < 2] = 0
     best = np.argsort(-strength, kind="stable")[:_TERMS]
     best = best[strength[best] > 3]
-    terms = np.full(size, -1, dtype=np.int32)
-    terms[best] = np.arange(len(best))
-    return terms
+    found = np.full(size, -1, dtype=np.int32)
+    found[best] = np.arange(len(best))
+    return found
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text") -> FactorizationMachine | None:
@@ -132,13 +142,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text") ->
     if len(set(labels_of)) < 2:
         return None
     terms = [np.frombuffer(x, dtype="<i4") for x in rows.column("terms").to_pylist()]
-    text_of = np.repeat(np.arange(len(terms)), [len(x) for x in terms])
-    hashed = np.concatenate(terms).astype(np.int64)
-    telling = _telling_terms(hashed, text_of, labels_of)
+    telling = _telling_terms(terms, labels_of)
     if telling.max() < 0:
         return None
     machine = FactorizationMachine(telling, -1.0)
-    machine.fit(hashed, text_of, labels_of)
+    known = [(hashed[use], text[use]) for hashed, text in _blocks(terms) for use in [telling[hashed] >= 0]]
+    machine.fit(*(np.concatenate(x) for x in zip(*known)), labels_of)
     return machine
 
 
