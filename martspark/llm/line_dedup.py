@@ -62,19 +62,20 @@ def seen_again(documents: DataFrame, text: str, min_chars: int) -> np.ndarray:
     """The filter of the line keys that may occur more than once, as packed bits."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros(FILTER_BITS, dtype=bool), np.zeros(FILTER_BITS, dtype=bool)
+        # Bit 0 of a position is the filter of keys seen once, bit 1 that of keys seen again.
+        seen = np.zeros(FILTER_BITS, dtype=np.uint8)
         for batch in batches:
             for part in chunks(batch.column(0)):
                 keys, n = np.unique(_line_keys(part, min_chars)[2], return_counts=True)
                 a, b = _positions(keys)
-                repeated = (n > 1) | (once[a] & once[b])
-                again[a[repeated]] = again[b[repeated]] = True
-                once[a] = once[b] = True
-        packed = [np.packbits(x, bitorder="little").reshape(-1, _BLOCK) for x in (once, again)]
-        for i, (x, y) in enumerate(zip(*packed)):
-            if x.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()),
-                                                  "once": [x.tobytes()], "again": [y.tobytes()]})
+                repeated = (n > 1) | (seen[a] & seen[b] & 1 == 1)
+                for at in (a, b):
+                    seen[at] |= 1
+                    seen[at[repeated]] |= 2
+        for i, block in enumerate(seen.reshape(-1, 8 * _BLOCK)):
+            if block.any():
+                once, again = (np.packbits(block & bit, bitorder="little").tobytes() for bit in (1, 2))
+                yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "once": [once], "again": [again]})
 
     def merge(blocks: pd.DataFrame) -> pd.DataFrame:
         once, again = np.zeros(_BLOCK, dtype=np.uint8), np.zeros(_BLOCK, dtype=np.uint8)
