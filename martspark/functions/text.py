@@ -36,7 +36,7 @@ def tokens_keep_empty(line) -> Column:
 
 
 def rtrim_ascii_space(line) -> Column:
-    return F.regexp_replace(_col(line), ASCII_SPACE_CLASS + "+$", "")
+    return F.rtrim(_col(line), F.lit(" \t\n\x0b\f\r"))
 
 
 def token_count(line) -> Column:

@@ -2,9 +2,9 @@
 
     python -m martspark.jobs REPORT --tables DIR --out ROOT [--param NAME=VALUE ...]
 
-``load_consumption_feed`` validates the delivered feed into a snapshot and a quarantine table
-and ``merge_meter_snapshot`` merges readings into the stored current snapshot; both can be
-re-run on the same input without adding rows.
+``load_consumption_feed`` adds delivered feed lines to the stored snapshot and quarantine, and
+``merge_meter_snapshot`` merges readings into the stored current snapshot; both can be re-run on
+the same input without adding rows. ``compact_meter_snapshot`` makes that snapshot faster to read.
 
 Text reports are written as TAB-separated lines (keys first, then values; nulls as empty
 text) into a new folder ``ROOT/<REPORT>-<epoch second>``; the job fails rather than overwrite
@@ -122,8 +122,8 @@ def write_result(df: DataFrame, kind: str, order: str | None, out_root: str, nam
 
 
 def load_feed(spark: SparkSession, tables_dir: str, out_root: str, params: dict) -> str:
-    """Validate delivered feed lines into ``<out>/consumption_feed/{snapshot,quarantine}``;
-    loading the same files again adds no rows."""
+    """Add delivered feed lines to the store ``<out>/consumption_feed`` (see ``feed.FeedLoader``);
+    loading the same lines again adds no rows."""
     from martspark.sources.tables import read_table
     root = f"{out_root.rstrip('/')}/consumption_feed"
     feed.FeedLoader(spark, root).load(read_table(spark, tables_dir, "feed_lines"), params.get("load_id"))
@@ -131,18 +131,26 @@ def load_feed(spark: SparkSession, tables_dir: str, out_root: str, params: dict)
 
 
 def merge_snapshot(spark: SparkSession, tables_dir: str, out_root: str, params: dict) -> str:
-    """Merge the readings of a table folder, as one delivery, into the stored current snapshot
-    ``<out>/meter_snapshot``; merging the same delivery again changes nothing."""
-    import hashlib
+    """Merge the readings of a table folder, as a new delivery, into the stored current snapshot
+    ``<out>/meter_snapshot``; merging the same readings again changes nothing."""
+    import uuid
     from martspark.sources.tables import read_table
     root = f"{out_root.rstrip('/')}/meter_snapshot"
-    delivery = params.get("delivery_id") or hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    delivery = params.get("delivery_id") or uuid.uuid4().hex
     consumption.SnapshotStore(spark, root).merge(read_table(spark, tables_dir, "meter_readings"), delivery)
     return root
 
 
+def compact_snapshot(spark: SparkSession, tables_dir: str, out_root: str, params: dict) -> str:
+    """Fold the deliveries of ``<out>/meter_snapshot`` into one table, which makes reading it faster."""
+    root = f"{out_root.rstrip('/')}/meter_snapshot"
+    consumption.SnapshotStore(spark, root).compact()
+    return root
+
+
 # Jobs that maintain stored tables rather than writing one result.
-MAINTENANCE = {"load_consumption_feed": load_feed, "merge_meter_snapshot": merge_snapshot}
+MAINTENANCE = {"load_consumption_feed": load_feed, "merge_meter_snapshot": merge_snapshot,
+               "compact_meter_snapshot": compact_snapshot}
 
 
 def run(spark: SparkSession, report: str, tables_dir: str | None, out_root: str, params: dict,

@@ -4,7 +4,7 @@ Dimension lookups follow two rules that keep them right and fast at scale:
 
 * a dimension key delivered twice never multiplies facts: the dimension is first reduced to
   one row per key, chosen by a caller-given ordering (greatest first, null lowest);
-* a dimension is broadcast only after its row count has been checked against a bound;
+* a dimension is broadcast only after its estimated size has been checked against a bound;
   beyond the bound the join is left to a shuffle join, where adaptive execution splits
   skewed fact partitions.
 """
@@ -16,34 +16,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows (after reduction to one row per key and projection to
-# the key and looked-up attributes) are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# A dimension is broadcast when its key and looked-up attributes take at most this many bytes.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+# Bytes of a row and of a text value, for estimating a table's size from its rows.
+_ROW_BYTES, _TEXT_BYTES = 16, 64
 
 
 def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def sized_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                    size_source: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows of the (already reduced) dimension, so its
-    cost is bounded by the bound itself, never by the fact table.
+    ``size_source`` may name the stored rows that ``df`` was reduced from: reducing never adds
+    rows, and counting a stored table reads only the Parquet footers. Without it ``df`` itself
+    is counted. Each task sends one number.
     """
-    if max_rows <= 0:
+    if max_bytes <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def _bounded_broadcast(side: DataFrame, max_rows: int, size_source: DataFrame | None) -> DataFrame:
-    """Broadcast ``side`` when it (or the stored rows it was reduced from) has at most
-    ``max_rows`` rows."""
-    if size_source is None or max_rows <= 0:
-        return sized_broadcast(side, max_rows)
-    small = size_source.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(side) if small else side
+    width = _ROW_BYTES + sum(_TEXT_BYTES if f.dataType.typeName() == "string" else 8 for f in df.schema.fields)
+    rows = (df if size_source is None else size_source).count()
+    return F.broadcast(df) if rows * width <= max_bytes else df
 
 
 def one_per_key(df: DataFrame, keys, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +64,7 @@ def inner_join(child: DataFrame, parent: DataFrame, on) -> DataFrame:
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                attrs: Sequence[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                attrs: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 prefix: str = "", size_source: DataFrame | None = None) -> DataFrame:
     """Append dimension attributes to each fact row whose key matches.
 
@@ -77,17 +72,16 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     join never adds rows. Unmatched facts vanish. Attributes may be renamed with ``prefix``.
 
     ``size_source`` may name the stored rows ``dim`` was reduced from: reducing never adds
-    rows, so bounding the stored rows (a scan that stops after the bound) proves the bound
-    for ``dim`` without computing the reduction twice.
+    rows, so counting them bounds ``dim`` without computing the reduction twice.
     """
     side = dim.select(F.col(dim_key).alias("_lk"),
                       *[F.col(a).alias(prefix + a) for a in attrs])
-    side = _bounded_broadcast(side, max_broadcast_rows, size_source)
+    side = sized_broadcast(side, max_broadcast_bytes, size_source)
     return fact.join(side, fact[fact_key] == side["_lk"], "inner").drop("_lk")
 
 
 def role_join(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],
-              attrs: Sequence[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              attrs: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Join one dimension several times under different roles.
 
     ``roles`` maps an output prefix to the fact's foreign key, for example
@@ -96,28 +90,28 @@ def role_join(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, st
     """
     out = fact
     for prefix, fact_key in roles.items():
-        out = lookup_join(out, dim, fact_key, dim_key, attrs, max_broadcast_rows, prefix)
+        out = lookup_join(out, dim, fact_key, dim_key, attrs, max_broadcast_bytes, prefix)
     return out
 
 
 def star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Sequence[str], str]],
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Chain lookups on different foreign keys in one plan.
 
     Each lookup is ``(dim, fact_key, dim_key, attrs, prefix)``. A fact must match all of them.
     """
     out = fact
     for dim, fact_key, dim_key, attrs, prefix in lookups:
-        out = lookup_join(out, dim, fact_key, dim_key, attrs, max_broadcast_rows, prefix)
+        out = lookup_join(out, dim, fact_key, dim_key, attrs, max_broadcast_bytes, prefix)
     return out
 
 
 def semi_join(fact: DataFrame, keys: DataFrame, fact_key: str, key: str,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
               size_source: DataFrame | None = None) -> DataFrame:
     """Keep fact rows whose key exists in ``keys``; never adds or multiplies rows.
     ``size_source`` bounds ``keys`` by the stored rows it was derived from (see
     :func:`lookup_join`)."""
-    side = _bounded_broadcast(keys.select(F.col(key).alias("_sk")), max_broadcast_rows, size_source)
+    side = sized_broadcast(keys.select(F.col(key).alias("_sk")), max_broadcast_bytes, size_source)
     return fact.join(side, fact[fact_key] == side["_sk"], "left_semi")
 

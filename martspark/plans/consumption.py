@@ -263,8 +263,9 @@ class SnapshotStore:
     delivery order, and an older row never replaces a newer one. Only the delivery itself is
     written, never the whole table, and nothing is deleted.
 
-    :meth:`compact` folds the deliveries merged so far into a base segment (one row per key)
-    and records which deliveries it folded, so later reads skip them.
+    :meth:`compact` folds the deliveries merged so far into a base (one row per key). The list
+    of folded deliveries names its base, so both take effect at once when the list is written:
+    a compaction that stops before leaves a base that nobody reads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -277,51 +278,48 @@ class SnapshotStore:
         write_segment(best, f"{self.path}/delivery={delivery_id}")
 
     def _deliveries(self) -> dict[str, str]:
+        """Delivery id -> the committed folder with its rows."""
         from martspark.sources.segments import committed_segments
-        return {seg.rsplit("/delivery=", 1)[1]: seg
-                for seg in committed_segments(self.spark, f"{self.path}/delivery=*")}
-
-    def _latest_base(self):
-        from pyspark.sql import types as T
-        from martspark.sources.segments import committed_segments, read_segments
-        bases = committed_segments(self.spark, f"{self.path}/folded=*")
-        if not bases:
-            return None, set()
-        seq = max(int(seg.rsplit("/folded=", 1)[1]) for seg in bases)
-        folded = read_segments(self.spark, f"{self.path}/folded={seq}",
-                               T.StructType([T.StructField("delivery", T.StringType())]),
-                               [T.StructField("folded", T.LongType())])
-        return seq, {r.delivery for r in folded.select("delivery").collect()}
+        return {seg.rsplit("/delivery=", 1)[1]: folder for seg, folder in
+                committed_segments(self.spark, f"{self.path}/delivery=*").items()}
 
-    def current(self) -> DataFrame:
+    def _latest_base(self) -> tuple[int, str | None, set[str]]:
+        """Number and folder of the newest base, and the deliveries folded into it."""
+        from martspark.sources.segments import committed_segments
+        lists = committed_segments(self.spark, f"{self.path}/folded=*")
+        if not lists:
+            return -1, None, set()
+        seq, folder = max((int(seg.rsplit("/folded=", 1)[1]), folder) for seg, folder in lists.items())
+        rows = self.spark.read.schema("delivery string, base string").parquet(folder).collect()
+        return seq, rows[0]["base"], {r["delivery"] for r in rows}
+
+    def _resolved(self, folders: list[str]) -> DataFrame:
         from martspark.schemas import METER_READINGS
-        from martspark.sources.segments import read_segments
-        from pyspark.sql import types as T
-        seq, folded = self._latest_base()
-        parts = [T.StructField("delivery", T.StringType())]
-        stored = read_segments(self.spark, f"{self.path}/delivery=*", METER_READINGS, parts,
-                               keep=lambda seg: seg.rsplit("/delivery=", 1)[1] not in folded)
-        stored = stored.drop("delivery")
-        if seq is not None:
-            base = read_segments(self.spark, f"{self.path}/base={seq}", METER_READINGS,
-                                 [T.StructField("base", T.LongType())]).drop("base")
-            stored = base.unionByName(stored)
-        return latest_snapshot(stored)
+        if not folders:
+            return self.spark.createDataFrame([], METER_READINGS).select(*READING_COLUMNS)
+        return latest_snapshot(self.spark.read.schema(METER_READINGS).parquet(*folders))
+
+    def current(self) -> DataFrame:
+        _, base, folded = self._latest_base()
+        pending = [folder for name, folder in sorted(self._deliveries().items()) if name not in folded]
+        return self._resolved([f"{self.path}/{base}"] * (base is not None) + pending)
 
     def compact(self) -> int | None:
-        """Fold every merged delivery into a new base; returns its sequence number."""
+        """Fold the deliveries merged until now into a new base; returns its number, or None if
+        nothing was ever merged."""
+        import uuid
         from martspark.sources.segments import write_segment
-        seq, folded = self._latest_base()
-        pending = set(self._deliveries()) - folded
+        seq, base, folded = self._latest_base()
+        pending = {name: folder for name, folder in self._deliveries().items() if name not in folded}
         if not pending:
-            return seq
-        current = self.current()
-        nxt = 0 if seq is None else seq + 1
-        names = sorted(folded | set(self._deliveries()))
-        write_segment(current, f"{self.path}/base={nxt}")
-        write_segment(self.spark.createDataFrame([(n,) for n in names], "delivery string"),
-                      f"{self.path}/folded={nxt}")
-        return nxt
+            return seq if base is not None else None
+        rows = self._resolved([f"{self.path}/{base}"] * (base is not None) + sorted(pending.values()))
+        new = f"base={seq + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{new}")
+        names = [(name, new) for name in sorted(folded | set(pending))]
+        write_segment(self.spark.createDataFrame(names, "delivery string, base string").coalesce(1),
+                      f"{self.path}/folded={seq + 1}")
+        return seq + 1
 
 
 def _profiles_sql(body: str) -> str:

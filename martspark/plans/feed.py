@@ -18,12 +18,13 @@ from martspark.schemas import CONSUMPTION_FEED_HEADER
 from martspark.sources.tables import read_table
 
 HEADER_LINE = ",".join(CONSUMPTION_FEED_HEADER)
-_INTEGER = "^[+-]?[0-9]+$"
-_AMOUNT = "^[+-]?[0-9]+(\\.[0-9]{1,2})?$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_AMOUNT = r"\A[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 N_FIELDS = len(CONSUMPTION_FEED_HEADER)
 
 # A comma outside double quotes: followed by an even number of quotes up to the end of line.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The possessive repeats never go back, so a line with any number of quotes needs no deep stack.
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 # Output columns with their validation: (name, kind, required); kinds are bigint, int, amount.
 _FIELDS = [
@@ -174,11 +175,12 @@ def feed_lines_by_source(spark: SparkSession, tables_dir: str,
 
 
 class FeedLoader:
-    """Loads delivered feed lines into a typed snapshot table and a quarantine table.
+    """Loads delivered feed lines into a store with a typed snapshot and a quarantine table.
 
-    Each load is a write-once segment partitioned by source file. Readers take every source
-    file from the first load that committed it, so loading the same files again adds no rows,
-    and nothing is ever deleted or overwritten.
+    Each load is one write-once segment with all its lines, so both tables always show
+    the same loads. A line is known by its file, its number and its text: loading a file again
+    adds only lines that are new in it, and no earlier line is lost. A line that one load holds
+    several times stays as often.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -190,46 +192,25 @@ class FeedLoader:
         import uuid
         from martspark.sources.segments import write_segment
         load_id = load_id or f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        parsed = parse_feed(lines).withColumn("source_file", F.col("file_name")).cache()
-        try:
-            ok = parsed.where(F.col("reason").isNull()).select(
-                "file_name", "line_no", *[n for n, _, _ in _FIELDS], "source_file")
-            bad = parsed.where(F.col("reason").isNotNull()).select(
-                "file_name", "line_no", "line", "reason", "source_file")
-            write_segment(ok, f"{self.root}/snapshot/load={load_id}", ["source_file"])
-            write_segment(bad, f"{self.root}/quarantine/load={load_id}", ["source_file"])
-        finally:
-            parsed.unpersist()
+        counted = lines.groupBy("file_name", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+        write_segment(counted, f"{self.root}/load={load_id}")
         return load_id
 
-    def _read(self, table: str, schema) -> DataFrame:
+    def _lines(self) -> DataFrame:
         from pyspark.sql import types as T
-        from martspark.sources.filesystem import subfolders
-        from martspark.sources.segments import committed_attempts
-        base = f"{self.root}/{table}"
-        chosen = {}
-        for attempt in committed_attempts(self.spark, f"{base}/load=*"):
-            for folder in subfolders(self.spark, attempt, "source_file="):
-                chosen.setdefault(folder.rsplit("/", 1)[-1], folder)
-        parts = [T.StructField(n, T.StringType()) for n in ("load", "attempt", "source_file")]
-        full = T.StructType(list(schema.fields) + parts)
-        if not chosen:
-            return self.spark.createDataFrame([], full).drop("load", "attempt", "source_file")
-        df = self.spark.read.schema(full).option("basePath", base).parquet(*sorted(chosen.values()))
-        return df.drop("load", "attempt", "source_file")
+        from martspark.sources.segments import read_segments
+        schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                               T.StructField("line", T.StringType()), T.StructField("copies", T.LongType())])
+        loads = read_segments(self.spark, f"{self.root}/load=*", schema, [T.StructField("load", T.StringType())])
+        return (loads.groupBy("file_name", "line_no", "line").agg(F.max("copies").cast("int").alias("copies"))
+                .select("file_name", "line_no", "line", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+                .drop("copy"))
 
     def snapshot(self) -> DataFrame:
-        from pyspark.sql import types as T
-        from martspark.schemas import CONSUMPTION_FEED_SCHEMA
-        return self._read("snapshot", T.StructType(
-            [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-            + list(CONSUMPTION_FEED_SCHEMA.fields)))
+        return valid_rows(self._lines())
 
     def quarantine(self) -> DataFrame:
-        from pyspark.sql import types as T
-        return self._read("quarantine", T.StructType(
-            [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-             T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]))
+        return rejected_rows(self._lines())
 
 
 FEED_DATA_LINES_SQL = """

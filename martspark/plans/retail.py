@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from martspark.functions.expressions import days_between, truncated_quotient
 from martspark.operators.aggregates import count_by, share_of_total
-from martspark.operators.joins import one_per_key
 from martspark.operators.ordering import top_k, with_position
 from martspark.sources.reports import write_lines
 from martspark.sources.tables import read_table
@@ -106,11 +105,9 @@ def shipping_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One row per row_id. Copies of a line are identical; keeping the greatest row per id
-    makes the choice deterministic even if they were not, and the per-id maximum combines
-    copies before its shuffle."""
-    others = [c for c in lines.columns if c != "row_id"]
-    return one_per_key(lines, "row_id", others).select(*lines.columns)
+    """One row per delivered line. Copies of a line are identical, so equal rows are merged by hash,
+    first within each task."""
+    return lines.distinct()
 
 
 def dedup_retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,10 @@ _CSV_WRITE = {
 }
 _CSV_READ = {
     "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "multiLine": "false",
+    "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "multiLine": "true",
 }
+# A quoted field may hold line ends, so one task reads a whole file. Exports have no larger files.
+_ROWS_PER_FILE = 1_000_000
 
 
 def _as_text_schema(schema: T.StructType) -> T.StructType:
@@ -37,9 +39,11 @@ def write_records(df: DataFrame, path: str, null_value: str | None = None,
     """Export rows as comma-delimited text (RFC 4180 quoting) into a new folder.
 
     By default a null is written as an empty unquoted field and an empty string as ``""``,
-    so nulls and empty strings survive a round trip through :func:`read_csv_table`.
+    so nulls and empty strings survive a round trip through :func:`read_csv_table`, as do line
+    ends inside a value.
     """
-    writer = df.write.mode("errorifexists").options(**_CSV_WRITE).option("header", header)
+    writer = df.write.mode("errorifexists").options(**_CSV_WRITE).option("header", header) \
+        .option("maxRecordsPerFile", _ROWS_PER_FILE)
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
@@ -48,21 +52,21 @@ def write_records(df: DataFrame, path: str, null_value: str | None = None,
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    header_names: Sequence[str] | None = None, null_value: str | None = None,
-                   ) -> DataFrame:
+                   line_sep: str = "\n") -> DataFrame:
     """Read comma-delimited files into ``schema``.
 
     Without ``header_names`` the files are headerless. With them, every file must start with
     exactly that header (Spark checks each file's header against the names and fails on a
     difference); header lines repeated later in a file and blank lines give no row. Columns
     come out under the names of ``schema``. A malformed value in a column that is read fails
-    the job.
+    the job. Rows end at ``line_sep`` outside quotes.
     """
     has_header = header_names is not None
     file_names = list(header_names) if has_header else [f.name for f in schema.fields]
     text_schema = _as_text_schema(renamed(schema, file_names))
     reader = (spark.read.options(**_CSV_READ).schema(text_schema)
               .option("header", has_header).option("enforceSchema", not has_header)
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST").option("lineSep", line_sep))
     # Without a null marker only an unquoted empty field is null and a quoted empty field is
     # the empty string; the reader's marker is then a NUL character, which never occurs alone.
     reader = reader.option("nullValue", null_value if null_value is not None else "\u0000")
@@ -81,21 +85,31 @@ def read_pipe_table(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read headerless pipe-delimited files whose lines end in a pipe, with no quoting.
 
     The trailing pipe opens an empty extra field; it is read into a spare column and dropped.
-    Every field is kept as written (commas, leading spaces). A malformed number fails the job.
+    Every field is kept as written (commas, leading spaces, carriage returns); an empty text is an
+    empty string, as the format has no null. A malformed number fails the job.
     """
     text_schema = T.StructType(_as_text_schema(schema).fields
                                + [T.StructField("_trailing", T.StringType(), True)])
     raw = (spark.read.schema(text_schema)
            .option("sep", "|").option("quote", "\u0000").option("escape", "\u0000")
-           .option("header", False).option("mode", "FAILFAST")
+           .option("header", False).option("mode", "FAILFAST").option("lineSep", "\n")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[(F.coalesce(f.name, F.lit("")) if f.dataType == T.StringType()
+                         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def write_pipe_records(df: DataFrame, path: str) -> str:
-    """Write rows as pipe-terminated lines (``v1|v2|...|vn|``) with numbers in plain text."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    """Write rows as pipe-terminated lines (``v1|v2|...|vn|``) with numbers in plain text.
+
+    The format has no quoting: a value with a pipe or a line feed fails the job.
+    """
+    def text(name):
+        value = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        return F.when(value.rlike(r"[|\n]"), F.raise_error(F.concat(
+            F.lit(f"column {name} has a pipe or line feed, which pipe-delimited text cannot hold: "), value))).otherwise(value)
+
+    parts = [text(c) for c in df.columns]
     df.select(F.concat(*[x for p in parts for x in (p, F.lit("|"))]).alias("value")) \
       .write.mode("errorifexists").text(path)
     return path

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from martspark.operators.joins import sized_broadcast
 from martspark.sources.filesystem import folder_path
 
-# A split of a text file holds at most this many bytes (the default file split size), so the
-# per-split offset table has about one row per 128 MB of input.
-_SPLITS_PER_BROADCAST = 2_000_000
 
 
 def read_lines(spark: SparkSession, paths) -> DataFrame:
@@ -66,7 +63,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_path", "_start", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    splits = sized_broadcast(splits, _SPLITS_PER_BROADCAST)
+    splits = sized_broadcast(splits)
     numbered = raw.join(splits, ["_path", "_start"], "inner")
     path = _decoded_path(F.col("_path"))
     rel = F.substring(path, len(prefix) + 1, 1 << 30)

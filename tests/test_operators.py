@@ -29,7 +29,7 @@ def test_lookup_never_multiplies_facts_and_drops_null_keys(spark):
     got = rows(lookup_join(facts, chosen, "k", "k", ["name"]))
     assert got == [(1, 10, "b"), (1, 11, "b")]
     # The same result without the broadcast path.
-    got = rows(lookup_join(facts, chosen, "k", "k", ["name"], max_broadcast_rows=0))
+    got = rows(lookup_join(facts, chosen, "k", "k", ["name"], max_broadcast_bytes=0))
     assert got == [(1, 10, "b"), (1, 11, "b")]
 
 

@@ -54,10 +54,10 @@ def test_large_dimension_falls_back_to_a_shuffle_join(spark):
     try:
         facts = spark.range(1000).select(F.col("id").alias("k"))
         dim = spark.range(100).select(F.col("id").alias("k"), F.col("id").cast("string").alias("v"))
-        out = lookup_join(facts, dim, "k", "k", ["v"], max_broadcast_rows=10)
+        out = lookup_join(facts, dim, "k", "k", ["v"], max_broadcast_bytes=100)
         assert out.count() == 100
         assert "BroadcastHashJoin" not in _plan(out)
-        small = lookup_join(facts, dim, "k", "k", ["v"], max_broadcast_rows=1000)
+        small = lookup_join(facts, dim, "k", "k", ["v"], max_broadcast_bytes=1 << 20)
         assert "BroadcastHashJoin" in _plan(small)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
