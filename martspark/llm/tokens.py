@@ -8,6 +8,7 @@ and the ids are put together from there.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 
@@ -36,8 +37,10 @@ def _cuts(texts: Texts) -> np.ndarray:
     loose = SPACE[data] | odd
     at = np.flatnonzero(data == 32)
     at = at[(at > 0) & (at < len(data) - 1)]
-    at = at[~loose[at + 1] & ~SPACE[data[at - 1]] & ~after_odd[at]]
-    return np.union1d(at, texts.offsets[:-1][texts.offsets[:-1] < texts.offsets[1:]])
+    starts = np.zeros(len(data), dtype=bool)
+    starts[at[~loose[at + 1] & ~SPACE[data[at - 1]] & ~after_odd[at]]] = True
+    starts[texts.offsets[:-1][texts.offsets[:-1] < texts.offsets[1:]]] = True
+    return np.flatnonzero(starts)
 
 
 class Encoder:
@@ -60,8 +63,20 @@ class Encoder:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def _forget(self) -> None:
-        self._index: dict[int, int] = {}
-        self._ids, self._bounds = [np.zeros(0, dtype=np.int32)], [0]
+        """Empty the memory: sorted hashes of cuts, where the ids of each begin and how many there are, and all ids."""
+        self._hashes = np.zeros(0, dtype=np.uint64)
+        self._begin, self._length = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._ids = np.zeros(0, dtype=np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode ``words``, whose sorted ``hashes`` aren't known yet."""
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self._hashes, hashes)
+        self._begin = np.insert(self._begin, at, len(self._ids) + np.cumsum(length) - length)
+        self._length = np.insert(self._length, at, length)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(found), np.int32, length.sum())))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the bounds of each text's ids."""
@@ -70,21 +85,15 @@ class Encoder:
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
         ends = np.append(starts[1:], len(texts.data))
         hashes, first, which = np.unique(texts.hash_spans(starts, ends), return_index=True, return_inverse=True)
-        if len(self._index) > _REMEMBERED:
+        if len(self._hashes) > _REMEMBERED:
             self._forget()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self._index]
-        if new:
+        new = ~np.isin(hashes, self._hashes, assume_unique=True)
+        if new.any():
             data = texts.data.tobytes()
-            words = [data[starts[first[i]]:ends[first[i]]].decode("utf-8", "replace") for i in new]
-            for i, word in zip(new, self._tokenizer.encode_batch(words, add_special_tokens=False)):
-                self._index[keys[i]] = len(self._bounds) - 1
-                self._ids.append(np.array(word.ids, dtype=np.int32))
-                self._bounds.append(self._bounds[-1] + len(word.ids))
-            self._ids = [np.concatenate(self._ids)]
-        pool, bounds = self._ids[0], np.array(self._bounds)
-        word = np.array([self._index[h] for h in keys])[which]
-        begin, length = bounds[word], bounds[word + 1] - bounds[word]
+            self._learn(hashes[new], [data[a:b].decode("utf-8", "replace") for a, b in
+                                      zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        word = np.searchsorted(self._hashes, hashes)[which]
+        begin, length = self._begin[word], self._length[word]
         out = np.concatenate(([0], np.cumsum(length)))
-        ids = pool[np.arange(out[-1]) + np.repeat(begin - out[:-1], length)]
+        ids = self._ids[np.arange(out[-1]) + np.repeat(begin - out[:-1], length)]
         return ids, out[np.searchsorted(starts, texts.offsets)]
