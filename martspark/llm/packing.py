@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martspark.llm.common import load, stored
 from martspark.llm.text_arrays import chunks
-from martspark.llm.tokens import Encoder, default_tokenizer
+from martspark.llm.tokens import default_tokenizer, worker_encoder
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -41,7 +41,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for batch in batches:
             for part in chunks(batch.column(1), lower=False):
                 ids, bounds = encoder.encode(part)

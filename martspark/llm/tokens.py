@@ -1,20 +1,21 @@
 """Token ids of whole columns of text, by a stored byte-level tokenizer.
 
 Encoding a word costs far more than looking it up, and most words of a corpus repeat. So texts are
-cut where the tokenizer certainly starts a new piece, each distinct cut is encoded once per task,
+cut where the tokenizer certainly starts a new piece, each distinct cut is encoded once per worker,
 and the ids are put together from there.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 from martspark.llm.text_arrays import SPACE, Texts
 
-#: Distinct cuts that a task remembers before it starts afresh.
+#: Distinct cuts that an encoder remembers before it starts afresh.
 _REMEMBERED = 1_000_000
 
 
@@ -97,3 +98,9 @@ class Encoder:
         out = np.concatenate(([0], np.cumsum(length)))
         ids = self._ids[np.arange(out[-1]) + np.repeat(begin - out[:-1], length)]
         return ids, out[np.searchsorted(starts, texts.offsets)]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> Encoder:
+    """An encoder that later tasks of the same worker use again, with all it remembers."""
+    return Encoder(tokenizer_file)
