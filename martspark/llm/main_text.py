@@ -19,90 +19,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.llm.common import load
-from martspark.llm.html_blocks import blocks_of
+from martspark.llm.common import load, stored
+from martspark.llm.html_blocks import Block, blocks_of
 from martspark.llm.text_arrays import chunks, mixed
 from martspark.llm.url_filters import with_host_and_path
 
 #: Tokens that a run repeated on several pages of a host has at least.
 RUN_TOKENS = 6
+#: The share of a block's tokens that repeated runs cover if the block is boilerplate.
+COVERED = 0.9
+_RUNS = "_page long, host long, run long, at int, content long"
 
 
-def _page_runs(blocks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first block and last block of the run of tokens at every position of a page's open text.
+def _runs(batch: pa.RecordBatch, pages: list[list[Block]], place: str) -> pa.RecordBatch:
+    """The run of tokens at every position of the pages' text in one kind of place.
 
-    The text of a page with fewer tokens is one run.
+    A text of fewer tokens is one run. ``content`` is equal for pages with the same text, which are copies.
     """
-    hashes, block = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part in chunks(pa.array(blocks, pa.large_string())):
-        starts, ends, text = part.words()
-        hashes.append(part.hash_spans(starts, ends))
-        block.append(text + part.first)
-    token, block = np.concatenate(hashes), np.concatenate(block)
-    width = min(RUN_TOKENS, len(token))
-    n = len(token) - width + 1 if width else 0
-    run = np.zeros(n, dtype=np.uint64)
-    for k in range(width):
-        run = mixed(run + token[k:k + n])
-    return run, block[:n], block[width - 1:width - 1 + n] if width else block
-
-
-def _repeated_blocks(pages: DataFrame) -> DataFrame:
-    """Per page (``_page``), the numbers of the blocks that repeated runs of its host cover."""
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    page, at, run, content = ([np.zeros(0, t)] for t in (np.int64, np.int32, np.uint64, np.uint64))
+    for part in chunks(pa.array([" ".join(b.text for b in blocks if b.place == place) for blocks in pages], pa.string())):
+        runs, text = part.shingles(RUN_TOKENS)
+        if len(runs):
+            starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+            size = np.diff(np.append(starts, len(text)))
+            position = np.arange(len(text)) - np.repeat(starts, size)
+            whole = np.bitwise_xor.reduceat(mixed(runs + position.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts)
+            page.append(text + part.first)
+            at.append(position.astype(np.int32))
+            run.append(runs)
+            content.append(np.repeat(whole, size))
+    page = pa.array(np.concatenate(page))
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0).take(page), batch.column(1).take(page), pa.array(np.concatenate(run).view(np.int64)),
+         pa.array(np.concatenate(at)), pa.array(np.concatenate(content).view(np.int64))],
+        ["_page", "host", "run", "at", "content"])
+
+
+def _repeated_runs(pages: DataFrame) -> DataFrame:
+    """Per page (``_page``), where repeated runs of its host begin in its open text."""
+    pages = pages.select("_page", F.xxhash64("host").alias("host"), "html")
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[list[np.ndarray]] = []
-            for i, html in enumerate(batch.column(2).to_pylist()):
-                blocks = blocks_of(html or "")
-                open_blocks = [k for k, b in enumerate(blocks) if b.place == "open"]
-                if open_blocks:
-                    run, first, last = _page_runs([blocks[k].text for k in open_blocks])
-                    numbers = np.array(open_blocks)
-                    # Pages with the same open text are copies, not distinct pages.
-                    content = np.bitwise_xor.reduce(mixed(run + np.arange(len(run), dtype=np.uint64)))
-                    rows.append([np.full(len(run), i), run.view(np.int64), numbers[first], numbers[last],
-                                 np.full(len(run), content).view(np.int64)])
-            if rows:
-                at, run, first, last, content = (np.concatenate(x) for x in zip(*rows))
-                at = pa.array(at)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(run),
-                     pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(content)],
-                    ["_page", "host", "run", "first", "last", "content"])
-
-    found = pages.select("_page", F.xxhash64("host"), "html").mapInArrow(
-        suffixes, "_page long, host long, run long, first int, last int, content long")
+            yield _runs(batch, [blocks_of(html or "") for html in batch.column(2).to_pylist()], "open")
+
+    found = stored(pages.mapInArrow(runs, _RUNS), "page-runs")
     repeated = (found.groupBy("host", "run").agg(F.min("content").alias("a"), F.max("content").alias("b"))
                 .where("a != b").select("host", "run"))
-    return (found.join(repeated, ["host", "run"])
-            .groupBy(F.col("_page").alias("_found")).agg(
-                F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("_repeated")))
+    return found.join(repeated, ["host", "run"]).groupBy(F.col("_page").alias("_found")).agg(F.collect_set("at").alias("_open"))
+
+
+def _boilerplate(blocks: list[tuple[int, Block]], runs: list[int] | None) -> set[int]:
+    """The numbers of those blocks that the runs beginning at the given tokens cover."""
+    if not runs:
+        return set()
+    ends = np.cumsum([b.text.count(" ") + 1 for _, b in blocks])
+    covered = np.zeros(ends[-1] + RUN_TOKENS, dtype=bool)
+    for k in range(RUN_TOKENS):
+        covered[np.array(runs) + k] = True
+    sums = np.append(0, np.cumsum(covered))
+    starts = np.append(0, ends[:-1])
+    full = sums[ends] - sums[starts] >= COVERED * (ends - starts)
+    return {number for (number, _), gone in zip(blocks, full) if gone}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the blocks of the main text joined by empty lines, and its length ``n_chars``.
 
     ``pages`` has page_id, url and html. Inside an article or main element only marked furniture is left
-    out. Elsewhere text stays if it is neither marked nor repeated on pages of the host with other text;
-    should that leave nothing of a page without such an element, its repeated blocks stay. A null html is
-    an empty page with an empty text; no page is dropped, and repeated rows get the same text.
+    out. Elsewhere blocks stay if they are neither marked nor covered by text repeated on pages of the host with
+    other text; should that leave nothing of a page without such an element, its repeated blocks stay. A null
+    html is an empty page with an empty text; no page is dropped, and repeated rows get the same text.
     """
     pages = with_host_and_path(pages).withColumn("_page", F.xxhash64("page_id", "url", "html"))
     marked = pages.drop("path", "host", "text", "n_chars").join(
-        _repeated_blocks(pages), F.col("_page") == F.col("_found"), "left").drop("_page", "_found")
+        _repeated_runs(pages), F.col("_page") == F.col("_found"), "left").drop("_page", "_found")
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array, repeated: pa.Array) -> pa.Array:
+    def main_text(html: pa.Array, open_runs: pa.Array) -> pa.Array:
         texts = []
-        for page, numbers in zip(html.to_pylist(), repeated.to_pylist()):
-            numbers = set(numbers or ())
+        for page, at in zip(html.to_pylist(), open_runs.to_pylist()):
             blocks = [(k, b) for k, b in enumerate(blocks_of(page or "")) if b.place != "furniture"]
-            kept = [b.text for k, b in blocks if b.place == "content" or k not in numbers]
-            texts.append("\n\n".join(kept or [b.text for _, b in blocks]))
+            gone = _boilerplate([(k, b) for k, b in blocks if b.place == "open"], at)
+            texts.append("\n\n".join([b.text for k, b in blocks if k not in gone] or [b.text for _, b in blocks]))
         return pa.array(texts, pa.string())
 
-    return (marked.withColumn("text", main_text("html", "_repeated")).drop("_repeated")
+    return (marked.withColumn("text", main_text("html", "_open")).drop("_open")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -29,3 +29,12 @@ def test_odd_pages(spark):
     texts = _texts(spark, pages)
     assert texts[:4] == ["", "", "plain", "plain"] and texts[5] == ""
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_unique_paragraph_with_a_common_phrase_stays(spark):
+    phrase = "as we have said many times before"
+    own = [f"The old harbour {phrase} was built by nine fishermen who had sold their boats to the town",
+           f"Nobody counts the winds {phrase} though a list of them hangs in the mill behind the church"]
+    footer = "All texts on these pages belong to the town archive"
+    pages = [("http://a.org/x", f"<body><div>{t}</div><div>{footer}</div></body>") for t in own]
+    assert _texts(spark, pages) == own
