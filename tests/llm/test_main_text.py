@@ -38,3 +38,17 @@ def test_unique_paragraph_with_a_common_phrase_stays(spark):
     footer = "All texts on these pages belong to the town archive"
     pages = [("http://a.org/x", f"<body><div>{t}</div><div>{footer}</div></body>") for t in own]
     assert _texts(spark, pages) == own
+
+
+def test_notice_inside_the_articles_of_a_host_goes(spark):
+    notice = "Reprints of this text need the written consent of our office"
+    own = [f"Chapter {k} tells how {who} came home late" for k, who in enumerate(("a miller", "two cooks", "the smith", "Anna"))]
+    pages = [("http://a.org/x", f"<main><p>{t}</p><p>{notice}</p></main>") for t in own]
+    assert _texts(spark, pages) == own
+
+
+def test_near_copies_of_an_article_keep_their_text(spark):
+    story = "<p>A long story of the sea that two pages tell in the same words</p>"
+    pages = [("http://a.org/x", f"<article><h1>{t}</h1>{story}</article>") for t in ("First print", "Second print")]
+    pages += [("http://a.org/y", f"<article>Other page number {k} of this host</article>") for k in range(3)]
+    assert all("A long story" in t for t in _texts(spark, pages)[:2])
