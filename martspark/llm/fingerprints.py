@@ -4,8 +4,9 @@ A text is cut into phrases by a rule that looks only at a few neighbouring symbo
 tossing turns the symbols into labels from 0 to 5 that differ between neighbours, and a phrase begins
 where a label is higher than those beside it. Each phrase gets a name, and the names are parsed again
 in the same way. So equal passages get equal phrase names away from their ends, wherever they stand
-and whatever surrounds them. The fingerprint samples the names of phrases some thirty bytes long; the
-share of equal samples estimates how much of two texts is the same.
+and whatever surrounds them. The fingerprint samples the names of phrases some thirty bytes long, and a few
+of those some ten bytes long, which tell more about short texts; the share of equal samples estimates how
+much of two texts is the same.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from martspark.llm.text_arrays import Texts, chunks, mixed
 
 #: Samples in a fingerprint; each is one byte, two hexadecimal digits.
 SAMPLES = 128
-#: Parsings after which the phrases are sampled. Shorter texts also give those of the parsing before.
-_LEVELS = 3
-_SHORT_BYTES = 256
+#: After each parsing, how many of the samples its phrases give; the same for texts of every size.
+_LEVEL_SAMPLES = (0, 16, 112)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,16 +77,15 @@ def _samples(texts: Texts) -> np.ndarray:
     """One row of ``SAMPLES`` bytes per text; 0 marks a sample without a phrase."""
     size = np.diff(texts.offsets)
     names, text = texts.data.astype(np.uint64) + np.uint64(1), np.repeat(np.arange(len(texts)), size)
-    taken = []
-    for level in range(_LEVELS):
+    taken, cells, first = [], [], 0
+    for samples in _LEVEL_SAMPLES:
         names, text = parse_phrases(names, text)
-        if level == _LEVELS - 2:
-            short = size[text] < _SHORT_BYTES
-            taken.append((names[short], text[short]))
-    names = mixed(np.concatenate((taken[0][0], names)))
-    text = np.concatenate((taken[0][1], text))
+        if samples:
+            taken.append(mixed(names))
+            cells.append(text * SAMPLES + first + (taken[-1] % np.uint64(samples)).astype(np.int64))
+            first += samples
     # Each sample is the phrase with the lowest name among those that fall to it.
-    cell = text * SAMPLES + (names & np.uint64(SAMPLES - 1)).astype(np.int64)
+    names, cell = np.concatenate(taken), np.concatenate(cells)
     order = np.lexsort((names, cell))
     cell, names = cell[order], names[order]
     lowest = np.ones(len(cell), dtype=bool)

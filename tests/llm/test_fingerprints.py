@@ -25,6 +25,12 @@ def test_likeness_follows_the_shared_part(spark):
     assert found[3] < 0.1
 
 
+def test_near_copies_of_any_size_are_alike(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 200)[:size] for size in (200, 250, 255, 260, 400)]
+    assert min(_likeness(spark, [(t, t + " and more") for t in texts])) > 0.6
+
+
 def test_odd_texts(spark):
     found = _likeness(spark, [(None, ""), ("", "a"), ("a", "a"), ("aaaa" * 500, "aaaa" * 500), ("é", "e")])
     assert found[0] == found[2] == found[3] == 1
