@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.llm.common import load, stored
+from martspark.llm.common import fresh_name, load, stored
 from martspark.llm.text_arrays import Texts, chunks
 
 #: Counters for estimating how many documents share a shingle.
@@ -201,12 +201,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents`` without near copies: the smallest doc_id of each component stays.
 
-    See ``near_duplicates`` for what is compared. Texts without words and rows without doc_id all stay; of rows
-    with equal doc_id and text, one stays.
+    See ``near_duplicates`` for what is compared, but different texts of one doc_id are documents of their own
+    here. Texts without words and rows without doc_id all stay; of rows with equal doc_id and text, one stays.
     """
-    found = near_duplicates(documents, width, percent)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    columns, key = documents.columns, "doc_id"
+    known = documents.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        # Numbers in the order of the ids stand for the texts.
+        key = fresh_name(documents, "_number")
+        order = [F.col("doc_id").cast("long"), F.xxhash64("text")]
+        numbered = (known.dropDuplicates(["doc_id", "text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn(key, F.monotonically_increasing_id()))
+        documents = stored(numbered.unionByName(documents.where("doc_id is null").withColumn(key, F.lit(None).cast("long"))),
+                           "numbered-texts")
+    found = near_duplicates(documents.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
+    return documents.join(copies, key, "left_anti").select(*columns)
 
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,3 +64,12 @@ def test_empty_table_and_rows_without_id(spark):
     odd = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c")], DOCUMENT)
     assert sorted(map(tuple, near_duplicates(odd).collect())) == [(1, 1, 1), (1, 1, 1)]
     assert one_per_group(odd).where("doc_id is null").count() == 2
+
+
+def test_repeated_ids_lose_copies_and_keep_unique_texts(spark):
+    rng = random.Random(6)
+    one, other, last = (prose(rng, 100) for _ in range(3))
+    near = one + " again"
+    rows = [(1, one), (1, one), (5, near), (5, other), (7, other), (8, last), (8, last)]
+    kept = one_per_group(spark.createDataFrame(rows, DOCUMENT))
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (5, other), (8, last)]
