@@ -75,6 +75,17 @@ PRODUCERS = _schema(
     "postal_code STRING, partner_since DATE, created_on DATE, email STRING, active INT, "
     "emissions INT")
 
+SUPPLY_CONTRACTS = _schema(
+    "contract_id BIGINT, period_no INT, period_start DATE, period_end DATE, annual_reference BIGINT, "
+    "broker STRING, channel STRING, billing_mode STRING, terminated_on DATE")
+
+DISTRIBUTORS = _schema(
+    "distributor_id BIGINT, name STRING, distributor_type STRING, capacity BIGINT, email STRING, "
+    "tariff_type STRING, partner_since DATE, created_on DATE, region_name STRING")
+
+PURCHASE_CONTRACT_DETAILS = _schema(
+    "contract_id BIGINT, label STRING, description STRING, billing_mode STRING, active INT, flexible INT")
+
 CORPUS_LINES = _schema("file_name STRING, line_no BIGINT, line STRING")
 
 TABLES: dict[str, T.StructType] = {
@@ -89,6 +100,9 @@ TABLES: dict[str, T.StructType] = {
     "feed_lines": FEED_LINES,
     "purchase_contracts": PURCHASE_CONTRACTS,
     "producers": PRODUCERS,
+    "supply_contracts": SUPPLY_CONTRACTS,
+    "distributors": DISTRIBUTORS,
+    "purchase_contract_details": PURCHASE_CONTRACT_DETAILS,
     "corpus_lines": CORPUS_LINES,
 }
 
@@ -109,6 +123,43 @@ METER_CONFIG_HEADER = [
     "DATE_FIN_CONFIGURATION", "PUISSANCE_SOUSCRITE", "ADRESSE",
 ]
 
+# The further files of both stars:
+ENERGY_CLIENT_HEADER = ["ID_CLIENT", "NOM", "PAYS", "RÉGION", "CODE_POSTALE", "DATE_CRÉATION"]
+CALENDAR_HEADER = ["ID_DATE", "JOUR", "JOUR_SEMAINE", "MOIS", "ANNEE", "SAISON", "TYPE_JOUR"]
+SUPPLY_CONTRACT_HEADER = [
+    "ID_CONTRACT", "N_PÉRIODE", "DATE_DÉBUT_PÉRIODE", "DATE_FIN_PÉRIODE_PRÉVUE", "CAR", "COURTIER",
+    "CANAL_SOUSCRIPTION", "MODE_DE_FACTURATION", "DATE_RÉSILIATION",
+]
+PURCHASE_CONTRACT_HEADER = [
+    "ID_CONTRAT", "ID_PRODUCTEUR", "ID_DISTRIBUTEUR", "ID_DATE_DEBUT", "ID_DATE_FIN", "PRIX_UNITAIRE",
+    "VOLUME_PREVUE", "MONTANT_CONTRAT", "DATE_SIGNATURE",
+]
+PRODUCER_HEADER = [
+    "ID_PRODUCTEUR", "NOM", "TYPE_PRODUCTEUR", "PAYS", "REGION", "CODE_POSTAL", "DATE_COLLABORATION",
+    "DATE_CREATION", "EMAIL", "ACTIF", "EMISSIONS",
+]
+DISTRIBUTOR_HEADER = [
+    "ID_DISTRIBUTEUR", "NOM", "TYPE_DISTRIBUTEUR", "CAPACITE", "EMAIL", "TYPE_TARIF", "DATE_COLLABORATION",
+    "DATE_CREATION", "REGION",
+]
+PURCHASE_CONTRACT_DETAIL_HEADER = [
+    "ID_CONTRACT", "LIBELLE", "DESCRIPTION", "MODE_FACTURATION", "STATUT_ACTIF", "FLEXIBILITE_CONTRAT",
+]
+
+# Table -> columns and header of its delivered files.
+DELIVERED: dict[str, tuple[T.StructType, list[str]]] = {
+    "meter_readings": (CONSUMPTION_FEED_SCHEMA, CONSUMPTION_FEED_HEADER),
+    "meter_configs": (METER_CONFIGS, METER_CONFIG_HEADER),
+    "energy_clients": (ENERGY_CLIENTS, ENERGY_CLIENT_HEADER),
+    "snapshot_days": (CALENDAR_DAYS, CALENDAR_HEADER),
+    "supply_contracts": (SUPPLY_CONTRACTS, SUPPLY_CONTRACT_HEADER),
+    "purchase_contracts": (PURCHASE_CONTRACTS, PURCHASE_CONTRACT_HEADER),
+    "producers": (PRODUCERS, PRODUCER_HEADER),
+    "distributors": (DISTRIBUTORS, DISTRIBUTOR_HEADER),
+    "purchase_days": (CALENDAR_DAYS, CALENDAR_HEADER),
+    "purchase_contract_details": (PURCHASE_CONTRACT_DETAILS, PURCHASE_CONTRACT_DETAIL_HEADER),
+}
+
 
 def renamed(schema: T.StructType, names: list[str]) -> T.StructType:
     """The same types under other column names, in order."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,15 +69,3 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root (not created yet)."""
     root = shared_root(spark)
     return f"{root.rstrip('/')}/martspark-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

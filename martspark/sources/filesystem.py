@@ -36,3 +36,12 @@ def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     jpath, fs = _path_and_fs(spark, path)
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath)
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path in the same file system, making the folders above it."""
+    old, fs = _path_and_fs(spark, source)
+    new, _ = _path_and_fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")

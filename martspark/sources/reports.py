@@ -45,7 +45,16 @@ def write_report(df: DataFrame, keys: Sequence[str], values: Sequence[str], out_
     return write_lines(report_lines(df, keys, values), out_root, prefix)
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write a result as a Parquet table into a new folder (never overwriting)."""
-    df.write.mode("errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str, month_of: str | None = None) -> str:
+    """Write a result as a Parquet table into a new folder (never overwriting).
+
+    ``month_of`` may name a date column: the table is then divided by that date's calendar month
+    (folders ``month=2024-03-01``, rows without a date in a folder of their own). The rows of a
+    month are brought together first, large months in several files.
+    """
+    writer = df.write
+    if month_of is not None:
+        divided = df.withColumn("month", F.trunc(month_of, "month")).hint("rebalance", "month")
+        writer = divided.write.partitionBy("month")
+    writer.mode("errorifexists").parquet(path)
     return path

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martspark.operators.joins import sized_broadcast
-from martspark.sources.filesystem import folder_path
-
+from martspark.sources.filesystem import folder_path, glob, move
 
 
 def read_lines(spark: SparkSession, paths) -> DataFrame:
@@ -71,3 +72,26 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         F.when(path.startswith(prefix), rel).otherwise(path).alias("file_name"),
         (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_no"),
         "line")
+
+
+def write_text_files(lines: DataFrame, folder: str) -> str:
+    """Write ``(file_name, line_no, line)`` as text files under a new folder, which :func:`read_text_files` reads back.
+
+    Spark writes each file in one task, with its lines in order and ended by LF. As it names files itself, they then
+    get their own names, which moves no data.
+    """
+    spark = lines.sparkSession
+    written = f"{folder.rstrip('/')}/_written"
+    # Many small files are as much work as a few large ones, so small partitions are not merged.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (lines.select("file_name", "line_no", F.col("line").alias("value")).repartition(n_tasks, "file_name")
+     .sortWithinPartitions("file_name", "line_no").select("file_name", "value")
+     .write.mode("errorifexists").option("lineSep", "\n").partitionBy("file_name").text(written))
+
+    def rename(part: str) -> None:
+        name = unquote(part.rsplit("/", 2)[1].removeprefix("file_name="))
+        move(spark, part, f"{folder.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(rename, glob(spark, f"{written}/file_name=*/part-*")))
+    return folder
