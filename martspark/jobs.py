@@ -9,7 +9,12 @@ the same input without adding rows. ``compact_meter_snapshot`` makes that snapsh
 Text reports are written as TAB-separated lines (keys first, then values; nulls as empty
 text) into a new folder ``ROOT/<REPORT>-<epoch second>``; the job fails rather than overwrite
 an existing folder. Ranked and sorted reports are written in their order. Table reports
-(deduplicated lines, the cleaned client directory) are written as Parquet tables.
+(deduplicated lines, the cleaned client directory) are written as Parquet tables, the reporting table of
+the consumption star divided by month. Some reports come with a second table, such as the readings
+that no invoice covers; then ``ROOT/<REPORT>-<epoch second>`` has a folder for each.
+
+``energy_reports_from_files`` and ``order_comments_from_files`` read delivered files instead of tables:
+``--files DIR`` names their folder, for the latter that of the customers, with ``--param order_files=DIR``.
 """
 
 from __future__ import annotations
@@ -22,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.operators.ordering import normalize_k
-from martspark.plans import analytics, consumption, feed, purchasing, retail, shoppers, words
+from martspark.plans import (analytics, baskets, consumption, deliveries, feed, purchasing, retail, shoppers, stars,
+                             supply, words)
 from martspark.sources.reports import report_folder, write_lines, write_table
 
-# Report name -> (function, output kind, column giving the written order or None).
+# Report name -> (function, output kind, column giving the written order or None). For a table the
+# column is a date by whose month it is divided.
 CATALOG = {
     "profit_by_customer": (retail.profit_by_customer, "text", None),
     "profit_by_state_date": (retail.profit_by_state_date, "text", None),
@@ -80,12 +87,30 @@ CATALOG = {
     "token_length_histogram": (words.token_length_histogram, "text", None),
     "corpus_file_stats": (words.corpus_file_stats, "text", None),
     "contract_end_alerts": (consumption.contract_end_alerts, "text", None),
+    "consumption_mart": (supply.consumption_mart, "table", "snapshot_date"),
+    "energy_balance_by_month": (stars.energy_balance_by_month, "text", None),
+    "distributor_commitments": (purchasing.distributor_commitments, "text", None),
+    "products_bought_together": (baskets.products_bought_together, "table", None),
+    "file_keywords": (words.file_keywords, "table", None),
     "consumption_forecast": (analytics.consumption_forecast, "table", None),
     "consumption_forecast_accuracy": (analytics.consumption_forecast_accuracy, "table", None),
     "load_profile_clusters": (analytics.load_profile_clusters, "table", None),
     "profile_from_load_shape": (analytics.profile_from_load_shape, "table", None),
 }
 
+# Reports that consist of several tables: name -> folder -> function.
+TOGETHER = {
+    "contract_invoices": {"invoices": supply.contract_invoices, "set_aside": supply.readings_without_invoice},
+    "star_key_audit": {"audit": stars.star_key_audit, "unmatched": stars.unmatched_keys},
+    "product_recommendations": {"recommendations": baskets.product_recommendations, "quality": baskets.recommendation_quality},
+}
+
+# Reports over delivered files.
+FROM_FILES = {
+    "energy_reports_from_files": deliveries.energy_reports_from_files,
+    "order_comments_from_files": deliveries.order_comments_from_files,
+}
+
 _INT_PARAMS = {"k", "min_count", "min_length", "horizon", "history_days", "within_days",
                "lateness_days"}
 
@@ -112,7 +137,7 @@ def parse_params(pairs: list[str]) -> dict:
 
 def write_result(df: DataFrame, kind: str, order: str | None, out_root: str, name: str) -> str:
     if kind == "table":
-        return write_table(df, report_folder(out_root, f"{name}-"))
+        return write_table(df, report_folder(out_root, f"{name}-"), month_of=order)
     cols = [c for c in df.columns]
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
     lines = df.select(*([order] if order else []), line.alias("line"))
@@ -156,9 +181,17 @@ MAINTENANCE = {"load_consumption_feed": load_feed, "merge_meter_snapshot": merge
 def run(spark: SparkSession, report: str, tables_dir: str | None, out_root: str, params: dict,
         text_folder: str | None = None) -> str:
     """Run one report and write its result. Word reports can read a folder of text files
-    (``text_folder``) instead of the ``corpus_lines`` table."""
+    (``text_folder``) instead of the ``corpus_lines`` table. For a report over delivered files,
+    ``tables_dir`` is their folder."""
     if report in MAINTENANCE:
         return MAINTENANCE[report](spark, tables_dir, out_root, params)
+    if report in TOGETHER:
+        folder = report_folder(out_root, f"{report}-")
+        for name, func in TOGETHER[report].items():
+            write_table(func(spark, tables_dir, **params), f"{folder}/{name}")
+        return folder
+    if report in FROM_FILES:
+        return write_result(FROM_FILES[report](spark, tables_dir, **params), "table", None, out_root, report)
     func, kind, order = CATALOG[report]
     if text_folder is not None:
         from martspark.sources.text import read_text_files
@@ -173,19 +206,22 @@ def run(spark: SparkSession, report: str, tables_dir: str | None, out_root: str,
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martspark.jobs", description=__doc__.split("\n\n")[0])
-    parser.add_argument("report", choices=sorted(CATALOG) + sorted(MAINTENANCE))
+    parser.add_argument("report", choices=sorted([*CATALOG, *TOGETHER, *FROM_FILES]) + sorted(MAINTENANCE))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder of <table>.parquet inputs")
+    source.add_argument("--files", help="folder of delivered files")
     source.add_argument("--text-folder", help="folder of text files (word reports)")
     parser.add_argument("--out", required=True, help="folder receiving the new result folder")
     parser.add_argument("--param", action="append", default=[], help="NAME=VALUE report parameter")
     args = parser.parse_args(argv)
+    if (args.report in FROM_FILES) != (args.files is not None):
+        parser.error("--files goes with the reports over delivered files only")
     with warnings.catch_warnings():
         warnings.simplefilter("always")
         params = parse_params(args.param)
     from martspark.session import build_session
     spark = build_session(app_name=f"martspark-{args.report}")
-    print(run(spark, args.report, args.tables, args.out, params, args.text_folder))
+    print(run(spark, args.report, args.tables or args.files, args.out, params, args.text_folder))
     return 0
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A dimension is broadcast when its key and looked-up attributes take at most this many bytes.
@@ -65,11 +65,13 @@ def inner_join(child: DataFrame, parent: DataFrame, on) -> DataFrame:
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 attrs: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                prefix: str = "", size_source: DataFrame | None = None) -> DataFrame:
+                prefix: str = "", size_source: DataFrame | None = None,
+                keep_unmatched: bool = False) -> DataFrame:
     """Append dimension attributes to each fact row whose key matches.
 
     ``dim`` must already hold one row per ``dim_key`` (see :func:`one_per_key`), so the
-    join never adds rows. Unmatched facts vanish. Attributes may be renamed with ``prefix``.
+    join never adds rows. Unmatched facts vanish, or get null attributes with
+    ``keep_unmatched``. Attributes may be renamed with ``prefix``.
 
     ``size_source`` may name the stored rows ``dim`` was reduced from: reducing never adds
     rows, so counting them bounds ``dim`` without computing the reduction twice.
@@ -77,7 +79,27 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     side = dim.select(F.col(dim_key).alias("_lk"),
                       *[F.col(a).alias(prefix + a) for a in attrs])
     side = sized_broadcast(side, max_broadcast_bytes, size_source)
-    return fact.join(side, fact[fact_key] == side["_lk"], "inner").drop("_lk")
+    how = "left" if keep_unmatched else "inner"
+    return fact.join(side, fact[fact_key] == side["_lk"], how).drop("_lk")
+
+
+def as_of_join(fact: DataFrame, periods: DataFrame, key: str, day: str, start: str,
+               attrs: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+               size_source: DataFrame | None = None) -> DataFrame:
+    """Append to each fact row the attributes of the latest period of its ``key`` that began on
+    or before its ``day``; null where no period had begun, or the key or day is null.
+
+    ``periods`` must hold one row per key and ``start``. Each period lasts until the next one of
+    its key starts, so at most one fits a day and no fact row is lost or multiplied. Only the
+    periods are sorted; the facts meet them in an ordinary join on the key.
+    """
+    until = F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    side = periods.where(F.col(start).isNotNull()).select(
+        F.col(key).alias("_ak"), F.col(start).alias("_from"), until.alias("_until"), *attrs)
+    side = sized_broadcast(side, max_broadcast_bytes, size_source)
+    begun = (fact[key] == side["_ak"]) & (fact[day] >= side["_from"])
+    lasts = side["_until"].isNull() | (fact[day] < side["_until"])
+    return fact.join(side, begun & lasts, "left").drop("_ak", "_from", "_until")
 
 
 def role_join(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martspark.functions.expressions import date_from_parts, days_between, truncated_quotient
 from martspark.operators.aggregates import share_of_total
-from martspark.operators.joins import lookup_join, role_join
+from martspark.operators.joins import lookup_join, one_per_key, role_join
 from martspark.operators.ordering import top_k
 from martspark.operators.sets import tagged_union
 from martspark.sources.tables import read_table
@@ -132,6 +132,31 @@ def contract_share_by_producer_type(spark: SparkSession, tables_dir: str) -> Dat
     return share_of_total(counts, "n_contracts", "share_pct")
 
 
+def distributor_commitments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What active purchase contracts commit per distributor, firm and flexible, beside its capacity.
+
+    Repeated rows count once; contracts without details are not active. Distributors without active contracts
+    have counts of 0, ids that only contracts know have null attributes. Of several rows for a distributor the
+    one with the greatest type, then name, region and capacity counts.
+    """
+    contracts = _contracts(spark, tables_dir).select("contract_id", "distributor_id", "planned_volume",
+                                                     "contract_amount").distinct()
+    active = (read_table(spark, tables_dir, "purchase_contract_details").where("active = 1")
+              .select("contract_id", (F.coalesce("flexible", F.lit(0)) == 1).alias("_flexible")).distinct())
+    volume = F.coalesce("planned_volume", F.lit(0))
+    totals = (contracts.join(active, "contract_id").groupBy("distributor_id")
+              .agg(F.count(F.lit(1)).alias("n_contracts"),
+                   F.sum(F.when(F.col("_flexible"), F.lit(0)).otherwise(volume)).alias("firm_volume"),
+                   F.sum(F.when(F.col("_flexible"), volume).otherwise(0)).alias("flexible_volume"),
+                   F.sum("contract_amount").cast("decimal(28,2)").alias("total_amount")))
+    known = one_per_key(read_table(spark, tables_dir, "distributors"), "distributor_id",
+                        ["distributor_type", "name", "region_name", "capacity"])
+    return known.join(totals, "distributor_id", "full").select(
+        "distributor_id", "name", "distributor_type", "region_name", "capacity",
+        *(F.coalesce(c, F.lit(0)).cast(totals.schema[c].dataType).alias(c)
+          for c in ("n_contracts", "firm_volume", "flexible_volume", "total_amount")))
+
+
 _TYPES_SQL = "types AS (SELECT producer_id, max(producer_type) AS producer_type FROM producers GROUP BY producer_id)"
 _DAYS_SQL = "days AS (SELECT date_id, make_date(year, month, day) AS dt FROM purchase_days)"
 
@@ -201,3 +226,18 @@ WITH {_TYPES_SQL},
 counts AS (SELECT producer_type, count(*) AS n_contracts FROM purchase_contracts JOIN types USING (producer_id) GROUP BY 1)
 SELECT producer_type, n_contracts, CAST(n_contracts * 100 // sum(n_contracts) OVER () AS BIGINT) AS share_pct FROM counts
 """
+
+DISTRIBUTOR_COMMITMENTS_SQL = """
+WITH known AS (
+  SELECT * FROM distributors QUALIFY row_number() OVER (PARTITION BY distributor_id
+    ORDER BY distributor_type DESC NULLS LAST, name DESC NULLS LAST, region_name DESC NULLS LAST, capacity DESC NULLS LAST) = 1),
+totals AS (
+  SELECT distributor_id, count(*) AS n, sum(planned_volume) FILTER (flexible IS DISTINCT FROM 1) AS firm,
+         sum(planned_volume) FILTER (flexible = 1) AS flexible, sum(contract_amount) AS amount
+  FROM (SELECT DISTINCT * FROM purchase_contracts) JOIN (SELECT DISTINCT * FROM purchase_contract_details) USING (contract_id)
+  WHERE active = 1 GROUP BY distributor_id)
+SELECT distributor_id, name, distributor_type, region_name, capacity, coalesce(n, 0) AS n_contracts,
+       CAST(coalesce(firm, 0) AS BIGINT) AS firm_volume, CAST(coalesce(flexible, 0) AS BIGINT) AS flexible_volume,
+       CAST(coalesce(amount, 0) AS DECIMAL(28,2)) AS total_amount
+FROM known FULL JOIN totals USING (distributor_id)
+"""

@@ -8,7 +8,7 @@ combines counts per task before its shuffle, so only (word, partial count) pairs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martspark.functions.text import (rtrim_ascii_space, token_count, tokens, tokens_keep_empty,
@@ -91,6 +91,24 @@ def approx_top_words_of(lines: DataFrame, k: int = 10) -> DataFrame:
     return heavy_hitters(raw_tokens(lines), "word", normalize_k(k), 0.0005)
 
 
+def file_keywords_of(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per file, the k words that best tell it from the others: frequent there, but in few files.
+
+    A word is a run of letters and combining marks, lower-cased. Its score is its count in the file times the
+    logarithm of (files / files with the word); words of every file are left out. Ties go to the smaller word.
+    Rows that repeat a file name and line number count once.
+    """
+    lines = lines.dropDuplicates(["file_name", "line_no"])
+    words = lines.select("file_name", F.explode(F.regexp_extract_all("line", F.lit(r"([\p{L}\p{M}]+)"))).alias("word"))
+    counts = words.groupBy("file_name", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    n_files = lines.agg(F.count_distinct("file_name")).scalar()
+    rarity = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") < n_files)
+              .select("word", F.log(n_files / F.col("_files")).alias("_rarity")))
+    scored = counts.join(rarity, "word").select("file_name", "word", "n", F.round(F.col("n") * F.col("_rarity"), 9).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= normalize_k(k))
+
+
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every distinct raw token."""
     return word_counts_of(_lines(spark, tables_dir))
@@ -141,6 +159,11 @@ def corpus_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_file_stats_of(_lines(spark, tables_dir))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k words that best tell each text file from the others, with their counts and scores."""
+    return file_keywords_of(_lines(spark, tables_dir), k)
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Approximate top-k raw tokens from mergeable frequency summaries; each count is within
     0.0005 N of the truth, so words far enough above (below) the k-th count are always
@@ -203,3 +226,15 @@ c AS (SELECT word, count(*) AS n FROM w GROUP BY word)
 SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INT) AS rank FROM c
 ORDER BY n DESC, word LIMIT 10
 """
+
+FILE_KEYWORDS_SQL = """
+WITH lines AS (SELECT DISTINCT file_name, line_no, line FROM corpus_lines),
+counts AS (
+  SELECT file_name, lower(word) AS word, count(*) AS n
+  FROM (SELECT file_name, unnest(regexp_extract_all(line, '[\\p{L}\\p{M}]+')) AS word FROM lines) GROUP BY ALL),
+rarity AS (
+  SELECT word, ln((SELECT count(DISTINCT file_name) FROM lines) / count(*)) AS r FROM counts GROUP BY word
+  HAVING count(*) < (SELECT count(DISTINCT file_name) FROM lines)),
+scored AS (SELECT file_name, word, n, round(n * r, 9) AS score FROM counts JOIN rarity USING (word))
+SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INT) AS rank FROM scored QUALIFY rank <= 10
+"""

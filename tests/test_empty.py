@@ -4,11 +4,13 @@ import inspect
 
 import pytest
 
-from martspark.plans import analytics, basics, consumption, feed, files, purchasing, retail, shoppers, words
+from martspark.plans import (analytics, baskets, basics, consumption, feed, files, purchasing, retail, shoppers, stars,
+                             supply, words)
 from martspark.schemas import TABLES
 from martspark.streaming import reports as streams
 
-REPORTS = [f for m in (retail, shoppers, consumption, purchasing, feed, words, basics, files, analytics)
+REPORTS = [f for m in (retail, shoppers, consumption, purchasing, feed, words, basics, files, analytics, baskets, stars,
+                       supply)
            for name, f in vars(m).items()
            if inspect.isfunction(f) and f.__module__ == m.__name__ and not name.startswith("_")
            and f.__code__.co_varnames[:2] == ("spark", "tables_dir")]
@@ -30,5 +32,7 @@ def test_report_on_empty_tables(spark, empty_tables, report):
     out = report(spark, empty_tables).collect()
     if report.__name__ == "total_count":
         assert [tuple(r) for r in out] == [(0,)]
+    elif report.__name__ == "star_key_audit":
+        assert len(out) == 9 and not any(value for row in out for value in row[2:])
     else:
         assert out == []

@@ -1,6 +1,7 @@
 """Reports without a SQL statement, checked against their laws, brute force or exact bounds."""
 
 import collections
+import math
 import re
 from decimal import Decimal
 
@@ -296,3 +297,16 @@ def test_contract_under_two_configurations_counts_twice(spark, workdir):
                    [(10, 1), (10, 2), (20, 3)])
     got = sorted(map(tuple, consumption.contract_share_by_profile(spark, workdir).collect()))
     assert got == [("PRO1", 1, 33), ("RES1", 2, 66)]
+
+
+def test_keywords_of_files_delivered_again(spark):
+    # Made-up lines: "rain" stands in every file, and an accent written as a mark of its own makes another word.
+    lines = [("a", 1, "Rain rain STORM storm-storm 12"), ("a", 2, "wind"), ("b", 1, "rain été été wind"), ("c", 1, "rain? 7 _"),
+             ("d", 1, " RAIN ")]
+    schema = "file_name string, line_no long, line string"
+    once = sorted(map(tuple, words.file_keywords_of(spark.createDataFrame(lines, schema), 2).collect()))
+    again = sorted(map(tuple, words.file_keywords_of(spark.createDataFrame(lines + lines[:3], schema), 2).collect()))
+    assert once == again
+    assert [(f, w, n, rank) for f, w, n, _, rank in once] == [
+        ("a", "storm", 3, 1), ("a", "wind", 1, 2), ("b", "été", 1, 1), ("b", "été", 1, 2)]
+    assert once[0][3] == round(3 * math.log(4), 9)

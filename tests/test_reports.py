@@ -5,12 +5,19 @@ import decimal
 
 import pytest
 
-from martspark.plans import basics, consumption, feed, files, purchasing, retail, shoppers, words
+from martspark.plans import (baskets, basics, consumption, feed, files, purchasing, retail, shoppers, stars, supply,
+                             words)
 from martspark.streaming import reports as streams
 
 from tests.conftest import duck, tables
 
 REPORTS = [
+    (supply.consumption_mart, supply.CONSUMPTION_MART_SQL),
+    (supply.contract_invoices, supply.CONTRACT_INVOICES_SQL),
+    (stars.star_key_audit, stars.STAR_KEY_AUDIT_SQL),
+    (purchasing.distributor_commitments, purchasing.DISTRIBUTOR_COMMITMENTS_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (words.file_keywords, words.FILE_KEYWORDS_SQL),
     (retail.profit_by_customer, retail.PROFIT_BY_CUSTOMER_SQL),
     (retail.profit_by_state_date, retail.PROFIT_BY_STATE_DATE_SQL),
     (retail.profit_by_category_date, retail.PROFIT_BY_CATEGORY_DATE_SQL),
