@@ -6,15 +6,18 @@ expected number of words per domain matches the targets. The rates are a nonnega
 projected gradient, starting from 1 everywhere, so they stay near 1 where the targets allow.
 
 Documents with the same probabilities, to the nearest 1/``STEPS``, get the same rate. So the fit works on one
-row per such profile, whose number doesn't grow with the corpus. All of it is Spark SQL expressions.
+row per such profile, whose number doesn't grow with the corpus. A profile's words per domain are added up before
+rounding, so that the targets hold for the probabilities as they are. All of it is Spark SQL expressions.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.llm.common import WHITE_SPACE, ascii_lower, load, stored
+from martspark.llm.common import WHITE_SPACE, ascii_lower, fresh_name, load, stored
 
 #: Labelled documents that the classifier learns from, at most. Their ids are broadcast.
 LABELLED_SAMPLE = 20_000
@@ -34,9 +37,10 @@ LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 def _words(documents: DataFrame, *keys: Column | str) -> DataFrame:
     """One row per word with its ``bucket``; a text without words gives one row with a null bucket."""
     bare = F.btrim(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WHITE_SPACE))
-    words = F.explode_outer(F.when(bare != "", F.split(bare, r"[\x20\x09-\x0D]+"))).alias("word")
-    return documents.select(*keys, words).withColumn(
-        "bucket", F.when(F.col("word").isNotNull(), F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int"))).drop("word")
+    # The keys are computed once per text, before there is a row for each word.
+    texts = documents.select(*keys, F.when(bare != "", F.split(bare, r"[\x20\x09-\x0D]+")).alias("_words"))
+    return texts.select("*", F.explode_outer("_words").alias("word")).withColumn(
+        "bucket", F.when(F.col("word").isNotNull(), F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int"))).drop("word", "_words")
 
 
 def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
@@ -74,32 +78,32 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
     odds = [F.coalesce(F.exp(evidence * (F.col(f"s{i}") - best)), F.lit(1.0)) for i in range(len(domains))]
     return (scores.withColumn("_odds", F.array(*odds))
             .withColumn("_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
-            .select("doc_id", "text_hash", "tokens",
-                    F.transform("_odds", lambda x: F.round(x / F.col("_sum") * STEPS) / STEPS).alias("posterior")))
+            .select("doc_id", "text_hash", "tokens", F.transform("_odds", lambda x: x / F.col("_sum")).alias("posterior")))
 
 
 def _rate(steps: list[list[float]], least: float) -> Column:
-    """The rate of a ``posterior`` after the given gradient steps, each projected to at least ``least``."""
+    """The rate of a ``profile`` after the given gradient steps, each projected to at least ``least``."""
     rate = F.lit(max(1.0, least))
     if not steps:
         return rate
     gradient = F.array(*(F.array(*map(F.lit, s)) for s in steps))
     return F.aggregate(gradient, rate, lambda r, g: F.greatest(F.lit(least), r - F.aggregate(
-        F.zip_with("posterior", g, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)))
+        F.zip_with("profile", g, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)))
 
 
 def fit_rates(posteriors: DataFrame, targets: list[float], least: float = 0.0) -> Column:
-    """The rate as an expression of ``posterior``, such that the words per domain come near ``targets``.
+    """The rate as an expression of ``profile``, such that the words per domain come near ``targets``.
 
     With ``least`` 0, as many words as now are dealt out. With a higher one no rate is lower than that, and
-    there are as many words as the domain with the largest surplus needs.
+    there are as many words as the domain with the largest surplus needs. Targets that no rates can meet are
+    approached for ``MOST_ROUNDS`` rounds, with a warning if the words still move then.
     """
-    profiles = stored(posteriors.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "profiles")
+    profiles = stored(posteriors.groupBy("profile").agg(
+        *(F.sum(F.get("posterior", F.lit(i)) * F.col("tokens")).alias(f"w{i}") for i in range(len(targets)))), "profiles")
     rates: list[list[float]] = []
 
     def words(rate: Column) -> list[float]:
-        row = profiles.agg(*(F.sum(F.get("posterior", F.lit(i)) * F.col("tokens") * rate)
-                             for i in range(len(targets)))).first()
+        row = profiles.agg(*(F.sum(F.col(f"w{i}") * rate) for i in range(len(targets)))).first()
         return [x or 0.0 for x in row]
 
     now = words(F.lit(1.0))
@@ -118,11 +122,13 @@ def fit_rates(posteriors: DataFrame, targets: list[float], least: float = 0.0) -
         have = after
         if settled:
             break
+    else:
+        warnings.warn(f"the rates have not settled after {MOST_ROUNDS} rounds: {have} words for {wanted}", stacklevel=2)
     return _rate(rates, least)
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0) -> DataFrame:
-    """Per doc_id and text hash: ``tokens``, ``posterior`` and ``rate``.
+    """Per doc_id and text hash: ``tokens``, ``posterior``, its rounded ``profile`` and ``rate``.
 
     ``documents`` has doc_id and text, ``labelled`` has doc_id and domain; other columns are ignored, as are
     labels of domains without a target. ``targets`` are relative weights. Null texts are empty ones. Repeated
@@ -130,7 +136,8 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     likely, and every rate is the same.
     """
     domains, weight = sorted(targets), sum(targets.values())
-    posteriors = stored(domain_posteriors(documents, labelled, domains), "posteriors")
+    posteriors = stored(domain_posteriors(documents, labelled, domains).withColumn(
+        "profile", F.transform("posterior", lambda x: F.round(x * STEPS) / STEPS)), "posteriors")
     return posteriors.withColumn("rate", fit_rates(posteriors, [targets[d] / weight for d in domains], least))
 
 
@@ -140,12 +147,13 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], le
     A rate of 2.3 gives two rows, and a third for three documents in ten, chosen by a hash. With ``least`` 1
     no document is lost.
     """
+    doc_id, text_hash, rate = (fresh_name(documents, name) for name in ("_id", "_hash", "_rate"))
     rates = mixing_rates(documents, labelled, targets, least).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("rate").alias("_rate"))
+        F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.col("rate").alias(rate))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(F.col("_rate") + chance).cast("int")
-    return (documents.join(rates, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*documents.columns))
+    copies = F.explode(F.array_repeat(F.lit(0), F.floor(F.col(rate) + chance).cast("int")))
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+    return documents.join(rates, same).select(*documents.columns, copies.alias(rate)).drop(rate)
 
 
 def language_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,30 @@ def test_expected_words_match_the_targets(spark):
     assert rates.where("rate < 0").count() == 0
 
 
+def test_rates_are_those_of_plain_least_squares(spark):
+    # Made-up texts that mix two domains, so that hardly any two have equal probabilities.
+    rng = random.Random(3)
+    names = sorted(WORDS)
+    rows = []
+    for i in range(400):
+        a, b = rng.sample(names, 2)
+        words = [rng.choice(WORDS[a if rng.random() < i / 400 else b]) for _ in range(rng.randrange(5, 60))]
+        rows.append((i, " ".join(words), a if i >= 200 else b))
+    documents = spark.createDataFrame(rows, DOCUMENT + ", domain string")
+    targets = [0.2, 0.5, 0.3]
+    found = mixing_rates(documents, documents.select("doc_id", "domain"), dict(zip(names, targets))).collect()
+    posterior, tokens = np.array([r["posterior"] for r in found]), np.array([r["tokens"] for r in found])
+    rate, have = np.ones(len(found)), tokens @ posterior
+    wanted = tokens.sum() * np.array(targets)
+    for _ in range(5000):
+        rate = np.maximum(0, rate - posterior @ (((tokens * rate) @ posterior - wanted) / have))
+    assert (tokens * rate) @ posterior == pytest.approx(wanted, rel=1e-6)
+    got = np.array([r["rate"] for r in found])
+    assert (tokens * got) @ posterior == pytest.approx(wanted, rel=2e-3)
+    assert np.abs(got - rate).max() < 0.05
+    assert len({tuple(r["posterior"]) for r in found}) > len({tuple(r["profile"]) for r in found})
+
+
 def test_domain_without_weight_goes(spark):
     documents = _corpus(spark)
     rates = mixing_rates(documents, documents.select("doc_id", "domain"), {"north": 1, "south": 1, "sea": 0})
@@ -52,7 +77,7 @@ def test_mixing_up_loses_no_document(spark):
 
 def test_odd_rows(spark):
     odd = spark.createDataFrame([(1, "snow ice"), (1, "snow ice"), (2, None), (3, ""), (None, "sand"), (4, " \t")],
-                                DOCUMENT).withColumn("rate", F.lit("own"))
+                                DOCUMENT).withColumns({c: F.lit("own") for c in ("rate", "_id", "_hash", "_rate")})
     labelled = spark.createDataFrame([(1, "north"), (None, "south"), (9, None)], "doc_id long, domain string")
     rates = {(r["doc_id"], r["tokens"]) for r in mixing_rates(odd, labelled, {"north": 1, "south": 1}).collect()}
     assert rates == {(1, 4), (2, 0), (3, 0), (None, 1), (4, 0)}
