@@ -11,6 +11,7 @@ exact for it, and urls are judged without joining them to the list.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.llm.common import ascii_lower, load, stored
+from martspark.llm.common import ascii_lower, fresh_name, load, stored
+from martspark.llm.text_arrays import mixed
 
 #: Verdicts for hosts with their subdomains and the start of the path; the longest rule wins.
 SITE_RULES = [
@@ -30,24 +32,36 @@ SITE_RULES = [
 ]
 RULE_SCHEMA = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
+#: Each level mixes up a small share of the keys before, so a cascade of that many levels means a fault.
+MOST_LEVELS = 40
 
 
 @dataclass(frozen=True)
 class Level:
-    """One Bloom filter: ``bits`` as 64-bit words, ``probes`` positions per key."""
+    """One Bloom filter: ``bits`` as 64-bit words, ``probes`` positions per key.
+
+    ``number`` goes into the positions, so that keys which meet in one level are apart in the next.
+    """
 
     bits: np.ndarray
     probes: int
+    number: int
 
     def contains(self, h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
         found = np.ones(len(h1), dtype=bool)
-        size = np.int64(len(self.bits) * 64)
-        for i in range(self.probes):
-            at = np.mod(h1 + np.int64(i) * h2, size)
+        for at in _positions(h1, h2, len(self.bits), self.probes, self.number):
             found &= (self.bits[at >> 6] >> (at & 63)) & 1 == 1
         return found
 
 
+def _positions(h1: np.ndarray, h2: np.ndarray, words: int, probes: int, number: int) -> Iterator[np.ndarray]:
+    """For each probe, the bit of each hashed key in level ``number`` of ``words`` 64-bit words."""
+    salt = np.uint64(number * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+    start, step = (mixed(h.astype(np.uint64) + salt) >> np.uint64(1) for h in (h1, h2))
+    for i in range(probes):
+        yield ((start + np.uint64(i) * step) % np.uint64(words * 64)).astype(np.int64)
+
+
 def in_cascade(levels: list[Level], h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
     """Membership of each hashed key: the first level that lacks it decides."""
     listed = np.zeros(len(h1), dtype=bool)
@@ -59,25 +73,27 @@ def in_cascade(levels: list[Level], h1: np.ndarray, h2: np.ndarray) -> np.ndarra
 
 
 def _hashes(key: Column) -> list[Column]:
-    """40 and 32 bits, so that ``h1 + probe * h2`` stays within a long."""
-    return [F.shiftrightunsigned(F.xxhash64(key), 24).alias("h1"),
-            F.shiftrightunsigned(F.xxhash64(key, F.lit(1)), 32).alias("h2")]
+    """Two 64-bit hashes that stand for the key."""
+    return [F.xxhash64(key).alias("h1"), F.xxhash64(key, F.lit(1)).alias("h2")]
 
 
-def _level(keys: DataFrame, n_keys: int, error: float) -> Level:
+def _level(keys: DataFrame, n_keys: int, error: float, number: int) -> Level:
     """A Bloom filter over hashed ``keys``; Spark sets the bits, the driver gets the filter."""
     per_key = 1.44 * math.log2(1 / error)
     words = max(1, math.ceil(n_keys * per_key / 64))
     probes = max(1, round(per_key * 0.69))
-    at = F.explode(F.array(*(F.pmod(F.expr(f"h1 + {i}L * h2") if i else F.col("h1"), F.lit(words * 64))
-                             for i in range(probes))))
-    rows = (keys.select(at.alias("at"))
+
+    @F.pandas_udf("array<long>")
+    def positions(h1: pd.Series, h2: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(list(_positions(h1.to_numpy(), h2.to_numpy(), words, probes, number)), axis=1)))
+
+    rows = (keys.select(F.explode(positions("h1", "h2")).alias("at"))
             .groupBy(F.expr("at div 64").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).collect())
     bits = np.zeros(words, dtype=np.int64)
     for row in rows:
         bits[row["word"]] = row["bits"]
-    return Level(bits, probes)
+    return Level(bits, probes, number)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
@@ -94,8 +110,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     inside, outside = (listed, listed.count()), (others, others.count())
     levels: list[Level] = []
     while inside[1]:
+        if len(levels) == MOST_LEVELS:
+            raise RuntimeError(f"{inside[1]} keys are still mixed up after {MOST_LEVELS} levels")
         error = 2.0 ** -6 if levels else min(0.25, inside[1] / max(1, outside[1]))
-        levels.append(level := _level(*inside, error))
+        levels.append(level := _level(*inside, error, len(levels)))
 
         @F.pandas_udf("boolean")
         def passes(h1: pd.Series, h2: pd.Series) -> pd.Series:
@@ -149,11 +167,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     found = F.array(*(F.struct(F.length(k).alias("chars"), k.alias("rule"), look_up(*_hashes(k)).alias("list"))
                       for k in keys))
     best = F.array_max(F.filter(found, lambda x: x["rule"].isNotNull() & (x["list"] > 0)))
-    return (pages.drop("rule", "verdict").withColumn("_best", best)
-            .withColumns({"rule": F.col("_best.rule"),
-                          "verdict": F.when(F.col("_best.list") == 1, "allow")
-                          .when(F.col("_best.list") == 2, "block").otherwise(default)})
-            .drop("_best"))
+    chosen = fresh_name(pages, "_best")
+    return (pages.drop("rule", "verdict").withColumn(chosen, best)
+            .withColumns({"rule": F.col(f"{chosen}.rule"),
+                          "verdict": F.when(F.col(f"{chosen}.list") == 1, "allow")
+                          .when(F.col(f"{chosen}.list") == 2, "block").otherwise(default)})
+            .drop(chosen))
 
 
 def filter_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
