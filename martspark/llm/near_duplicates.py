@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from martspark.llm.common import fresh_name, load, stored
 from martspark.llm.text_arrays import Texts, chunks
 
-#: Counters for estimating how many documents share a shingle.
-_COUNTERS = 1 << 18
+#: Counters for estimating how many documents share a shingle, one byte each: one for so many bytes of text, within
+#: these bounds. They are sent to all tasks.
+_LEAST_COUNTERS, _MOST_COUNTERS, _TEXT_PER_COUNTER = 1 << 16, 1 << 26, 16
+#: Bytes of text that one task counts.
+_TEXT_PER_TASK = 1 << 28
 #: For so many shingles of a document, it has to share one more of its prefix.
 _PER_MATCH = 50
 #: Rows of two or three numbers that are sent to all tasks; more are joined by a shuffle.
@@ -40,40 +43,64 @@ def _sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
 
 
 def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
-    """Per counter, how many shingles of all documents fall to it."""
+    """Per counter, how many shingles of all documents fall to it, or 255 if there are more.
+
+    There are about as many counters as different shingles, up to ``_MOST_COUNTERS``, so that a shingle that only one
+    document has is told from one that several share. Each task counts some hundred megabytes of text, and the counts
+    are added up block by block.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(max(_LEAST_COUNTERS, 1 << (size // _TEXT_PER_COUNTER).bit_length()), _MOST_COUNTERS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COUNTERS, dtype=np.int64)
+        total = np.zeros(counters, dtype=np.uint8)
         for batch in batches:
             for part in chunks(batch.column(0)):
-                total += np.bincount((part.shingles(width)[0] & np.uint64(_COUNTERS - 1)).astype(np.int64),
-                                     minlength=_COUNTERS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
-
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    rows = (documents.select("text").coalesce(cores).mapInArrow(count, "counter long, n long")
-            .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
-    out = np.zeros(_COUNTERS, dtype=np.int64)
-    out[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+                at, n = np.unique(part.shingles(width)[0] & np.uint64(counters - 1), return_counts=True)
+                at = at.astype(np.int64)
+                total[at] = np.minimum(total[at] + n, 255)
+        for i, block in enumerate(total.reshape(-1, _LEAST_COUNTERS)):
+            if block.any():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": [block.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The rows of a block come one after another.
+        at, total = None, np.zeros(_LEAST_COUNTERS, dtype=np.uint8)
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if block != at:
+                    if at is not None:
+                        yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()), "counts": [total.tobytes()]})
+                    at, total = block, np.zeros(_LEAST_COUNTERS, dtype=np.uint8)
+                more = np.frombuffer(counts.as_buffer(), dtype=np.uint8)
+                total = np.where(total > 255 - more, 255, total + more).astype(np.uint8)
+        if at is not None:
+            yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()), "counts": [total.tobytes()]})
+
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, size // _TEXT_PER_TASK)
+    rows = (documents.select("text").coalesce(tasks).mapInArrow(count, "block int, counts binary")
+            .repartition("block").sortWithinPartitions("block").mapInArrow(add, "block int, counts binary").toLocalIterator())
+    out = np.zeros(counters, dtype=np.uint8)
+    for row in rows:
+        out[row["block"] * _LEAST_COUNTERS:(row["block"] + 1) * _LEAST_COUNTERS] = np.frombuffer(row["counts"], dtype=np.uint8)
     return out
 
 
-def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+def _prefix(shingles: np.ndarray, frequency: np.ndarray, even: float, percent: int) -> tuple[np.ndarray, int, int]:
     """The rarest shingles that a similar document must share some of, how many, and how common all are."""
     n = len(shingles)
-    often = frequency[(shingles & np.uint64(_COUNTERS - 1)).astype(np.int64)]
+    often = frequency[(shingles & np.uint64(len(frequency) - 1)).astype(np.int64)].astype(np.int64)
     order = np.lexsort((shingles, often))
     least = -(-percent * n // 100)
     # What the prefix would meet beyond an even share of the counters, in documents per shingle.
-    met = (often[order[:n - least + 1]] - frequency.mean()).clip(0).mean()
+    met = (often[order[:n - least + 1]] - even).clip(0).mean()
     matches = min(1 + int(np.log10(1 + met)) + n // _PER_MATCH, least)
     return shingles[order[:n - least + matches]], matches, int(often.mean())
 
 
 def describe_sets(documents: DataFrame, frequency: np.ndarray, width: int, percent: int) -> DataFrame:
     """Per document: size, 128-bit hash and parity of its shingle set, and its prefix."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequency)
+    shared, even = documents.sparkSession.sparkContext.broadcast(frequency), float(frequency.mean())
     names = ["doc_id", "n", "set1", "set2", "parity", "prefix", "matches", "common"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +109,7 @@ def describe_sets(documents: DataFrame, frequency: np.ndarray, width: int, perce
             for part in chunks(batch.column(1)):
                 rows = []
                 for s in _sets(part, width):
-                    prefix, matches, common = _prefix(s, often, percent) if len(s) else (s, 0, 0)
+                    prefix, matches, common = _prefix(s, often, even, percent) if len(s) else (s, 0, 0)
                     parity = np.packbits(np.bincount((s >> np.uint64(20) & np.uint64(255)).astype(np.int64),
                                                      minlength=256) & 1).view(np.int64)
                     mix = (s ^ (s >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from martspark.llm.near_duplicates import near_duplicates, one_per_group
+import martspark.llm.near_duplicates as near_duplicates_module
+from martspark.llm.near_duplicates import near_duplicates, one_per_group, shingle_frequencies
+from martspark.llm.text_arrays import chunks
 from tests.llm.texts import DOCUMENT, prose
 
 
@@ -51,6 +55,28 @@ def test_equals_comparison_of_all_pairs(spark, width, percent):
     assert {tuple(r) for r in found.collect()} == _components(rows, width, percent)
 
 
+def test_many_documents_that_share_one_passage(spark):
+    rng = random.Random(12)
+    passage = prose(rng, 60)
+    rows = [(i, f"{prose(rng, rng.choice([2, 5, 30]))} {passage} {prose(rng, rng.choice([1, 4, 20]))}") for i in range(250)]
+    rows += [(1000 + i, f"{t} {prose(rng, 2)}") for i, t in rows[:40]]
+    found = near_duplicates(spark.createDataFrame(rows, DOCUMENT), 3, 90)
+    assert {tuple(r) for r in found.collect()} == _components(rows, 3, 90)
+
+
+@pytest.mark.parametrize("counters", [1 << 16, 1 << 18])
+def test_counts_of_all_tasks_are_added_up(spark, monkeypatch, counters):
+    rng = random.Random(13)
+    texts = [prose(rng, 300) for _ in range(60)] + ["one two three"] * 300 + [None, ""]
+    monkeypatch.setattr(near_duplicates_module, "_TEXT_PER_COUNTER", sum(len(t or "") for t in texts) // counters or 1)
+    monkeypatch.setattr(near_duplicates_module, "_MOST_COUNTERS", counters)
+    documents = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    found = shingle_frequencies(documents, 3)
+    shingles = np.concatenate([part.shingles(3)[0] for part in chunks(pa.array(texts))])
+    want = np.bincount((shingles & np.uint64(len(found) - 1)).astype(np.int64), minlength=len(found))
+    assert (found == want.clip(max=255)).all() and want.max() > 255
+
+
 def test_one_of_each_group_stays(spark):
     rows = _corpus()
     documents = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, component_id string")
