@@ -25,7 +25,7 @@ from martspark.llm.text_arrays import Texts, chunks
 
 #: Counters for estimating how many documents share a shingle, one byte each: one for so many bytes of text, within
 #: these bounds. They are sent to all tasks.
-_LEAST_COUNTERS, _MOST_COUNTERS, _TEXT_PER_COUNTER = 1 << 16, 1 << 26, 16
+_LEAST_COUNTERS, _MOST_COUNTERS, _TEXT_PER_COUNTER = 1 << 16, 1 << 25, 64
 #: Bytes of text that one task counts.
 _TEXT_PER_TASK = 1 << 28
 #: For so many shingles of a document, it has to share one more of its prefix.
