@@ -17,6 +17,22 @@ def test_markup_settles_most(spark):
     assert _texts(spark, [("http://a.org/1", html)]) == ["Fish & chips\n\nOne two three\n\ncafé"]
 
 
+def test_comments_of_readers_go_in_any_form(spark):
+    # Made-up comments.
+    pages = ['<article><p>Story</p></article><ol><li class="comment"><article class="comment-body"><p>First!</p></article></li></ol>',
+             '<article>Story<article class="comment">First!</article><p>ends here</p></article>',
+             '<div class="comments"><article><p>First!</p></article><article>Second!</article></div><main><p>Story</p></main>',
+             '<main><p>Story</p><section id="comments-area"><article>First!</article><p>Reply</p></section></main>']
+    assert _texts(spark, [("http://a.org/x", p) for p in pages]) == ["Story", "Story\n\nends here", "Story", "Story"]
+
+
+def test_attributes_that_only_look_telling(spark):
+    html = """<article><p title="the hidden door">One</p><p data-id="share">two</p><section id="related-work"><h2>three</h2></section>
+    <p data-style="display:none" class=hiddenness>four</p><div class="share-buttons">Share!</div><p hidden>no</p><p style="display: none">no</p>
+    <p CLASS='Sidebar'>no</p><p>five</p></article>"""
+    assert _texts(spark, [("http://a.org/1", html)]) == ["One\n\ntwo\n\nthree\n\nfour\n\nfive"]
+
+
 def test_repeated_text_of_a_host_goes(spark):
     notice = "This site belongs to the friends of the old harbour"
     own = ["The first page tells of boats and their many owners", "A second page lists all the winds of the year"]
