@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.llm.common import WHITE_SPACE, load, stored
+from martspark.operators.joins import sized_broadcast
 
 BUCKETS = 1 << 16
 #: Trusted documents that the target wording is learned from, at most. Their ids are broadcast.
-TRUSTED_SAMPLE = 20_000
+TRUSTED_SAMPLE = 10_000
 #: Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.005
 
@@ -107,22 +108,22 @@ def with_score(documents: DataFrame, ratios: DataFrame) -> DataFrame:
 def judge_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Add the measures, ``score``, ``base_failed`` and ``kept`` to every document.
 
-    ``trusted`` (doc_id) names documents of the wanted quality; the wording is learned from at most
-    ``TRUSTED_SAMPLE`` of them, picked by a hash of the id, and from all of ``documents``. The base
+    ``trusted`` (doc_id) names documents of the wanted quality. The wording is learned from one half of them, of
+    which at most ``TRUSTED_SAMPLE`` are used, picked by a hash of the id, and from all of ``documents``. The base
     rule rejects texts of under 50 words and those with more than half of their words in repeated
     3-word windows. Of the others, those that score at least as high as all but ``TRUSTED_LOSS`` of
-    the trusted documents are kept; without trusted documents all are. The wording is learned from
-    one half of the trusted documents and the threshold from the other, which the model hasn't seen. A null or blank text has
-    zero words and fails the base rule. Repeated rows are judged alike.
+    the trusted documents are kept; without trusted documents all are. The threshold is that of the other half of
+    the trusted documents, all of them, which the model hasn't seen. A null or blank text has zero words and fails
+    the base rule. Repeated rows are judged alike.
     """
-    ids = stored(trusted.select("doc_id").where("doc_id is not null").distinct()
-                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE), "trusted")
+    ids = stored(trusted.select("doc_id").where("doc_id is not null").distinct(), "trusted")
     held_out = F.xxhash64("doc_id", F.lit("held out")) % 2 == 0
+    learned_from = ids.where(~held_out).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE)
     words = with_words(documents)
-    ratios = stored(learn_ratios(words.select("doc_id", "_hashes"), ids.where(~held_out)), "ratios")
-    known = with_score(words.join(F.broadcast(ids.where(held_out)), "doc_id", "left_semi"), ratios)
+    ratios = stored(learn_ratios(words.select("doc_id", "_hashes"), stored(learned_from, "learned-from")), "ratios")
+    known = with_score(words.join(sized_broadcast(ids.where(held_out)), "doc_id", "left_semi"), ratios)
     threshold = known.agg(F.percentile_approx(F.when(F.size("_hashes") >= MIN_WORDS, F.col("score")),
-                                              TRUSTED_LOSS, 10_000)).collect()[0][0]
+                                              TRUSTED_LOSS, 100_000)).collect()[0][0]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     good = F.col("score") >= threshold if threshold is not None else F.lit(True)
     return (with_score(with_measures(words), ratios).drop("_text", "_words", "_hashes")

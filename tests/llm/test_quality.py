@@ -3,6 +3,7 @@
 import random
 import re
 
+from martspark.llm import quality
 from martspark.llm.quality import judge_quality
 from tests.llm.texts import DOCUMENT, prose
 
@@ -41,3 +42,14 @@ def test_foreign_wording_is_rejected(spark):
     assert judged.where("doc_id >= 1000 and kept").count() == 0
     assert judged.where("doc_id < 1000 and kept").count() >= 290
     assert judge_quality(documents.limit(0), documents.select("doc_id").limit(0)).count() == 0
+
+
+def test_threshold_comes_from_all_trusted_documents(spark, monkeypatch):
+    # The wording is learned from a few documents only; of all others hardly any may be rejected.
+    monkeypatch.setattr(quality, "TRUSTED_SAMPLE", 5)
+    rng = random.Random(15)
+    documents = spark.createDataFrame([(i, prose(rng, rng.choice([55, 70, 400]))) for i in range(600)], DOCUMENT)
+    judged = judge_quality(documents, documents.select("doc_id")).selectExpr("kept", "xxhash64(doc_id, 'held out') % 2 = 0 as held_out")
+    held_out = judged.where("held_out")
+    assert held_out.count() > 200
+    assert held_out.where("not kept").count() <= quality.TRUSTED_LOSS * held_out.count()
