@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martspark.functions.expressions import truncated_quotient
+from martspark.functions.expressions import integer_ratio, truncated_quotient
 
 
 def _names(cols) -> list:
@@ -61,5 +61,5 @@ def share_of_total(counts: DataFrame, count_col: str = "n", name: str = "share_p
     if total is None:
         total = counts.agg(F.sum(count_col)).scalar()
     return (counts.withColumn("_total", total)
-                  .withColumn(name, truncated_quotient(F.col(count_col) * F.lit(100), F.col("_total")))
+                  .withColumn(name, integer_ratio(count_col, "_total", 100))
                   .drop("_total"))

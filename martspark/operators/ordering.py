@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 from martspark.session import shared_root
 
 
-def sort_ascending(df: DataFrame, keys: Sequence) -> DataFrame:
-    """Ascending order; strings compare in binary (UTF-8 byte) order, nulls first."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in keys])
-
-
-def sort_descending(df: DataFrame, keys: Sequence) -> DataFrame:
-    """Descending order of any key type, nulls last."""
-    return df.orderBy(*[F.col(k).desc_nulls_last() if isinstance(k, str) else k for k in keys])
-
-
 def normalize_k(k) -> int:
     """A top-k size: an integer (or integer text, as given on a command line); k of 0 or less
     becomes 1 with a warning."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.functions.expressions import date_from_parts, days_between, truncated_quotient
+from martspark.functions.expressions import date_from_parts, days_between, truncated_quotient, year_of
 from martspark.operators.aggregates import share_of_total
 from martspark.operators.joins import lookup_join, one_per_key, role_join
 from martspark.operators.ordering import top_k
@@ -49,7 +49,7 @@ def with_contract_dates(contracts: DataFrame, days: DataFrame) -> DataFrame:
 
 def contracts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts signed per calendar year, with a null year for unsigned rows."""
-    return (_contracts(spark, tables_dir).groupBy(F.year("signed_on").alias("signed_year"))
+    return (_contracts(spark, tables_dir).groupBy(year_of("signed_on").alias("signed_year"))
             .agg(F.count(F.lit(1)).alias("n_contracts")))
 
 

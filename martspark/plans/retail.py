@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martspark.functions.expressions import days_between, truncated_quotient
-from martspark.operators.aggregates import count_by, share_of_total
+from martspark.operators.aggregates import count_and_sum_by, count_by, share_of_total, sum_by
 from martspark.operators.ordering import top_k, with_position
 from martspark.sources.reports import write_lines
 from martspark.sources.tables import read_table
@@ -24,7 +24,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _profit_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return lines.groupBy(*keys).agg(F.sum("profit").alias("_exact"))
+    return sum_by(lines, keys, "profit", "_exact")
 
 
 def profit_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,9 +48,7 @@ def profit_by_category_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: the number of lines (not distinct products) and the exact quantity sum."""
-    return (_lines(spark, tables_dir).groupBy("order_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.sum("quantity").cast("bigint").alias("total_quantity")))
+    return count_and_sum_by(_lines(spark, tables_dir), "order_id", "quantity", "n_lines", "total_quantity")
 
 
 def sales_sorted_descending(spark: SparkSession, tables_dir: str, sort_key: str = "state") -> DataFrame:

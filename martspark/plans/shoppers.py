@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.functions.expressions import prefix_before
+from martspark.functions.expressions import format_fields, prefix_before
 from martspark.functions.text import contains_text
 from martspark.operators.joins import lookup_join, semi_join
 from martspark.operators.ordering import top_k, with_position
@@ -46,8 +46,7 @@ def customer_order_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer/comment pairs as ``| name | comment |`` lines (null comment as empty text)."""
     pairs = customer_order_comments(spark, tables_dir)
-    return pairs.select(F.concat(F.lit("| "), F.coalesce("customer_name", F.lit("")), F.lit(" | "),
-                                 F.coalesce("order_comment", F.lit("")), F.lit(" |")).alias("line"))
+    return pairs.select(format_fields("| %s | %s |", "customer_name", "order_comment").alias("line"))
 
 
 def _orders_per_key(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
