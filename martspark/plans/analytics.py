@@ -203,39 +203,61 @@ def fit_profile_model(labelled: DataFrame, features: list[str], reg: float = 0.0
     return Pipeline(stages=stages).fit(labelled)
 
 
-def flag_profiles(model, shapes: DataFrame, features: list[str], flag_below: float = 0.1) -> DataFrame:
+def flag_profiles(model, shapes: DataFrame, features: list[str], flag_below: float = 0.1,
+                  shares: dict[str, float] | None = None) -> DataFrame:
     """Predicted profile per configuration; flagged when the model gives the recorded profile
-    a probability below ``flag_below`` (unclassified configurations are always flagged)."""
+    a probability below ``flag_below`` times its share in ``shares`` (1 without them), so that a
+    rare profile is not flagged for being rare. Unclassified configurations are always flagged,
+    profiles that the model has never seen are not."""
     labels = model.stages[0].labels
-    scored = model.transform(shapes.withColumnRenamed("profile", "recorded_profile")
-                             .withColumn("profile", F.col("recorded_profile")))
+    scored = shapes.withColumnRenamed("profile", "recorded_profile")
+    # Without the first stage, which numbers the profiles and would drop rows with an unknown one.
+    for stage in model.stages[1:]:
+        scored = stage.transform(scored)
     probs = vector_to_array("probability")
     label_arr = F.array(*[F.lit(l) for l in labels])
     recorded_idx = F.array_position(label_arr, F.col("recorded_profile"))
-    recorded_p = F.when(recorded_idx > 0, F.element_at(probs, recorded_idx.cast("int"))).otherwise(F.lit(0.0))
+    recorded_p = F.when(recorded_idx > 0, F.element_at(probs, recorded_idx.cast("int"))) \
+        .when(F.col("recorded_profile") == UNCLASSIFIED, 0.0)
+    share = F.coalesce(*(F.when(F.col("recorded_profile") == p, n) for p, n in (shares or {}).items()), F.lit(1.0))
     predicted = IndexToString(inputCol="prediction", outputCol="predicted_profile", labels=labels)
     scored = predicted.transform(scored)
     return scored.select("config_id", "recorded_profile", "predicted_profile",
                          F.array_max(probs).alias("confidence"),
                          recorded_p.alias("recorded_probability"),
-                         (recorded_p < flag_below).alias("flagged"))
+                         F.coalesce(recorded_p < flag_below * share, F.lit(False)).alias("flagged"))
 
 
 def profile_from_load_shape(spark: SparkSession, tables_dir: str, flag_below: float = 0.1) -> DataFrame:
-    """Learn the tariff profile from each configuration's consumption shape (trained on the
-    classified configurations) and flag configurations whose recorded profile looks wrong."""
+    """Learn the tariff profile from each configuration's consumption shape and flag
+    configurations whose recorded profile looks wrong. Each half of the configurations is judged
+    by a model that learned from the classified ones of the other half, so no recorded profile
+    speaks for itself; a model that tells no more than the profiles' shares flags none of them."""
     readings = read_table(spark, tables_dir, "meter_readings")
     days = read_table(spark, tables_dir, "snapshot_days")
     profiles = profiles_of(read_table(spark, tables_dir, "meter_configs")).select("config_id", "profile")
     shapes = materialized(config_shapes(readings, days).join(profiles, "config_id"))
+    return judge_profiles(shapes, flag_below)
+
+
+def judge_profiles(shapes: DataFrame, flag_below: float = 0.1) -> DataFrame:
+    """:func:`flag_profiles` for every row of ``shapes``, by a model that has not seen it."""
     features = shape_columns(shapes) + ["log_mean"]
+    half = F.pmod(F.xxhash64("config_id"), F.lit(2))
     labelled = shapes.where(F.col("profile") != UNCLASSIFIED)
-    if labelled.isEmpty():
-        # Nothing to learn from: no configuration with readings has a valid profile.
+    counts = {(r.half, r.profile): r.n for r in labelled.groupBy(half.alias("half"), "profile").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    if len({h for h, _ in counts}) < 2:
+        # Too little to learn from: a half has no configuration with readings and a valid profile.
         return shapes.select("config_id", F.col("profile").alias("recorded_profile"),
                              F.lit(None).cast("string").alias("predicted_profile"),
                              F.lit(None).cast("double").alias("confidence"),
                              F.lit(None).cast("double").alias("recorded_probability"),
                              F.lit(None).cast("boolean").alias("flagged"))
-    model = fit_profile_model(labelled, features)
-    return flag_profiles(model, shapes, features, flag_below)
+    judged = []
+    for h in (0, 1):
+        seen = {p: n for (other, p), n in counts.items() if other != h}
+        shares = {p: n / sum(seen.values()) for p, n in seen.items()}
+        model = fit_profile_model(labelled.where(half != h), features)
+        judged.append(flag_profiles(model, shapes.where(half == h), features, flag_below, shares))
+    return judged[0].unionByName(judged[1])

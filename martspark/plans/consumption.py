@@ -208,9 +208,8 @@ def contract_end_alerts(spark: SparkSession, tables_dir: str, within_days: int =
     latest = latest_reading_per_contract(spark, tables_dir)
     ending = latest.where(F.col("days_to_contract_end").between(0, within_days)).select(
         "contract_id", "client_id", "date_id", "days_to_contract_end")
-    regions = client_regions(read_table(spark, tables_dir, "energy_clients")).withColumnRenamed(
-        "client_id", "_cid")
-    regions = sized_broadcast(regions)
+    clients = read_table(spark, tables_dir, "energy_clients")
+    regions = sized_broadcast(client_regions(clients).withColumnRenamed("client_id", "_cid"), size_source=clients)
     # A left join: a contract whose client is unknown is still reported, without a region.
     joined = ending.join(regions, ending["client_id"] == regions["_cid"], "left")
     return joined.select("contract_id", "client_id", "region_name", "date_id", "days_to_contract_end")

@@ -3,6 +3,8 @@ late-reading cut-off, each resumable from its checkpoint without loss or double
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +131,6 @@ DAILY_SCHEMA = T.StructType([T.StructField("date_id", T.LongType()),
                              T.StructField("snapshot_date", T.DateType()),
                              T.StructField("n_readings", T.LongType()),
                              T.StructField("total_consumption", T.LongType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("last_arrival", T.TimestampNTZType())])
 
 
 def on_time_readings(readings: DataFrame, days: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -142,9 +143,8 @@ def on_time_readings(readings: DataFrame, days: DataFrame, lateness_days: int =
 
 def run_daily_consumption(spark: SparkSession, readings_path: str, days: DataFrame,
                           folders: StreamFolders, max_files_per_trigger: int | None = None) -> None:
-    """Per batch, add each day's on-time readings to the day's partial totals and record the
-    batch's latest arrival time. The cut-off is a property of each reading, so the result does
-    not depend on arrival order; the arrival clock tells which days are final."""
+    """Per batch, add each day's on-time readings to the day's partial totals. The cut-off is a
+    property of each reading, so the result does not depend on arrival order."""
     readings = parquet_stream(spark, readings_path, schemas.METER_READINGS, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -153,8 +153,6 @@ def run_daily_consumption(spark: SparkSession, readings_path: str, days: DataFra
                    .agg(F.count(F.lit(1)).alias("n_readings"),
                         F.sum("consumption").cast("bigint").alias("total_consumption")))
         write_epoch(partial, f"{folders.output}/days", epoch_id)
-        write_epoch(batch.agg(F.max("received_at").alias("last_arrival")),
-                    f"{folders.output}/clock", epoch_id)
 
     run_until_caught_up(readings, folders.checkpoint, handle)
 
@@ -167,15 +165,13 @@ def daily_consumption(spark: SparkSession, folders: StreamFolders) -> DataFrame:
                  F.sum("total_consumption").cast("bigint").alias("total_consumption")))
 
 
-def final_days(spark: SparkSession, folders: StreamFolders,
+def final_days(spark: SparkSession, folders: StreamFolders, delivered_until: datetime,
                lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """The days no further reading can change: the latest arrival seen so far is at or after
-    their cut-off."""
-    clock = read_epochs(spark, f"{folders.output}/clock", CLOCK_SCHEMA).agg(
-        F.max("last_arrival").alias("now"))
-    days = daily_consumption(spark, folders)
+    """The days whose totals can't change any more. ``delivered_until`` is the arrival time up to
+    which every reading has been delivered to the stream; as files may come out of order, only
+    whoever delivers them knows it."""
     deadline = F.date_add("snapshot_date", lateness_days).cast("timestamp_ntz")
-    return days.where(deadline <= clock.scalar())
+    return daily_consumption(spark, folders).where(deadline <= F.lit(delivered_until).cast("timestamp_ntz"))
 
 
 def stream_daily_consumption_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:

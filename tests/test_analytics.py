@@ -87,6 +87,18 @@ def test_profile_classifier_learns_shapes_and_flags_mislabelled(spark):
     assert sum(r.flagged for r in flagged) >= 8
 
 
+def test_shapes_without_information_flag_nothing(spark):
+    # Made-up configurations whose shape has nothing to do with their profile, one of which is rare.
+    rnd = random.Random(7)
+    rows = [(i, rnd.random(), rnd.random(), 1.0, 30, rnd.random(), "ENT4" if i % 40 == 0 else "ERR" if i % 50 == 1 else "RES1")
+            for i in range(2000)]
+    shapes = spark.createDataFrame(rows, "config_id long, weekday_1 double, season_0 double, mean_daily double, n_days long, "
+                                         "log_mean double, profile string")
+    judged = A.judge_profiles(shapes).collect()
+    assert len(judged) == 2000
+    assert all(r.flagged == (r.recorded_profile == "ERR") for r in judged)
+
+
 def test_reports_run_on_tables(spark):
     folder = tables("sf0.001")
     assert A.consumption_forecast(spark, folder).count() > 0

@@ -1,6 +1,8 @@
 """Streams fed file by file, stopped and restarted on the same checkpoint, must end with
 exactly the batch result: nothing lost, nothing counted twice."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,8 +97,22 @@ def test_daily_cutoff_ignores_late_readings_in_any_order(spark, workdir):
     late = readings.join(days, "date_id").where(
         F.col("received_at") >= F.date_add(F.make_date("year", "month", "day"), 8).cast("timestamp_ntz"))
     assert late.count() > 0
-    final = S.final_days(spark, folders).collect()
-    assert 0 < len(final) <= len(got)
+
+
+def test_published_days_never_change(spark, workdir):
+    # Files in any order: the second holds earlier arrivals than the first.
+    readings = read_table(spark, tables("sf0.01"), "meter_readings").withColumn("hour", F.date_trunc("hour", "received_at"))
+    days = read_table(spark, tables("sf0.01"), "snapshot_days")
+    first, middle = (readings.agg(F.percentile_approx("hour", q)).first()[0] for q in (0.4, 0.7))
+    source, folders, published = f"{workdir}/r", _folders(workdir), {}
+    for part, delivered_until in ((F.col("hour") < first, first), (F.col("hour") >= middle, first),
+                                  ((F.col("hour") >= first) & (F.col("hour") < middle), datetime.datetime(2100, 1, 1))):
+        readings.where(part).drop("hour").write.mode("append").parquet(source)
+        S.run_daily_consumption(spark, source, days, folders)
+        final = {r.date_id: tuple(r) for r in S.final_days(spark, folders, delivered_until).collect()}
+        assert published.items() <= final.items()
+        published = final
+    assert rows(S.daily_consumption(spark, folders)) == sorted(published.values(), key=repr)
 
 
 def test_compaction_keeps_the_result_and_bounds_reads(spark, workdir):
