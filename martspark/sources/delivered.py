@@ -90,7 +90,8 @@ def read_delivered(spark: SparkSession, path: str, schema: T.StructType, header:
     records = records.where((F.col("record") != "") & (F.col("record") != ",".join(header)))
     cut = F.when(F.col("record").contains('"'), F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD))) \
         .otherwise(F.split("record", ",", -1))
-    fields = records.select("record", cut.alias("fields"))
+    # A generator's output is computed once per line; a plain column would be computed for each field that uses it.
+    fields = records.select("record", F.inline(F.array(F.struct(cut.alias("fields")))))
     values = [_value(F.get("fields", F.lit(i))) for i in range(len(schema))]
     well_formed = (F.size("fields") == len(schema)) & (F.array_join("fields", ",") == F.col("record"))
     for value, column in zip(values, schema):
