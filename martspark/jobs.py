@@ -92,6 +92,9 @@ CATALOG = {
     "distributor_commitments": (purchasing.distributor_commitments, "text", None),
     "products_bought_together": (baskets.products_bought_together, "table", None),
     "file_keywords": (words.file_keywords, "table", None),
+    "customer_retention": (baskets.customer_retention, "text", None),
+    "supply_renewals_by_channel": (supply.supply_renewals_by_channel, "text", None),
+    "contract_end_mismatches": (supply.contract_end_mismatches, "table", None),
     "consumption_forecast": (analytics.consumption_forecast, "table", None),
     "consumption_forecast_accuracy": (analytics.consumption_forecast_accuracy, "table", None),
     "load_profile_clusters": (analytics.load_profile_clusters, "table", None),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martspark.functions.expressions import integer_ratio
 from martspark.operators.joins import sized_broadcast
 from martspark.operators.ordering import normalize_k
 from martspark.session import scratch_dir
@@ -174,6 +175,27 @@ def recommendation_quality(spark: SparkSession, tables_dir: str, k: int = 10) ->
         F.avg(F.coalesce(name, F.lit(0.0))).alias(name) for name in hits)).where("n_customers > 0")
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers won in each month, how many order in each later month, up to the table's last one.
+
+    A customer is won in the month of the earliest order. ``months_later`` is 0 for that month.
+    """
+    lines = read_table(spark, tables_dir, "retail_lines")
+    months = lines.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    # A customer has one entry per calendar month at most.
+    customers = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_list("month").alias("months"))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    active = (customers.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", later)
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    last = months.agg(F.max("month")).scalar()
+    cohorts = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("n_customers")).withColumn("_last", last).select(
+        "cohort_month", "n_customers",
+        F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast("int"))).alias("months_later"))
+    return (cohorts.join(active, ["cohort_month", "months_later"], "left").na.fill(0, ["n_active"])
+            .select("cohort_month", "months_later", "n_customers", "n_active",
+                    integer_ratio("n_active", "n_customers", 100).alias("retained_pct")))
+
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH items AS (SELECT DISTINCT order_id, product_id FROM retail_lines),
 per_product AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
@@ -184,3 +206,15 @@ SELECT product_a, product_b, n_orders,
        n_orders * CAST((SELECT count(DISTINCT order_id) FROM items) AS DOUBLE) / (a.n * CAST(b.n AS DOUBLE)) AS lift
 FROM pairs JOIN per_product a ON a.product_id = product_a JOIN per_product b ON b.product_id = product_b
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM retail_lines),
+cohorts AS (SELECT customer_id, min(m) AS cohort_month FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS n_customers FROM cohorts GROUP BY cohort_month),
+spans AS (
+  SELECT *, CAST(unnest(generate_series(cohort_month, (SELECT max(m) FROM months), INTERVAL 1 MONTH)) AS DATE) AS m FROM sizes),
+active AS (SELECT cohort_month, m, count(*) AS n FROM months JOIN cohorts USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INT) AS months_later, n_customers, coalesce(n, 0) AS n_active,
+       CAST(coalesce(n, 0) * 100 // n_customers AS BIGINT) AS retained_pct
+FROM spans LEFT JOIN active USING (cohort_month, m)
+"""

@@ -7,9 +7,10 @@ ever joined on the contract and never sorted against the periods.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martspark.functions.expressions import integer_ratio
 from martspark.operators.joins import as_of_join, lookup_join, one_per_key, semi_join
 from martspark.plans.consumption import (calendar_dates, clean_client_directory, config_profiles,
                                          upsert_meter_readings)
@@ -77,6 +78,37 @@ def readings_without_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left_out.join(known, "contract_id", "left").select(*MART_COLUMNS, reason.alias("reason"))
 
 
+def supply_renewals_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales channel and year of their planned end, how many supply periods were renewed, cancelled or left to
+    lapse. Only periods that end by the last snapshot day are judged; a period is renewed if its contract has a
+    later one."""
+    today = calendar_dates(read_table(spark, tables_dir, "snapshot_days")).agg(F.max("calendar_date")).scalar()
+    periods = read_table(spark, tables_dir, "supply_contracts").distinct().withColumn(
+        "_last", F.max("period_no").over(Window.partitionBy("contract_id")))
+    outcome = F.when(F.col("period_no") < F.col("_last"), "renewed").when(F.col("terminated_on").isNotNull(), "cancelled") \
+        .otherwise("lapsed")
+    return (periods.where(F.col("period_end") <= today).withColumn("_outcome", outcome)
+            .groupBy("channel", F.year("period_end").alias("end_year"))
+            .agg(F.count(F.lit(1)).alias("n_periods"),
+                 *(F.count_if(F.col("_outcome") == o).alias(f"n_{o}") for o in ("renewed", "cancelled", "lapsed")))
+            .withColumn("renewed_pct", integer_ratio("n_renewed", "n_periods", 100)))
+
+
+def contract_end_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose recorded days to contract end differ from those to the contract's latest planned end, both days
+    included. Readings of an unknown day or contract can't be checked and are left out."""
+    contracts = read_table(spark, tables_dir, "supply_contracts")
+    ends = contracts.groupBy("contract_id").agg(F.max("period_end").alias("_end"))
+    readings = read_table(spark, tables_dir, "meter_readings").select(
+        "contract_id", "config_id", "date_id", "received_at", "days_to_contract_end")
+    dated = lookup_join(readings, calendar_dates(read_table(spark, tables_dir, "snapshot_days")), "date_id", "date_id",
+                        ["calendar_date"])
+    expected = (F.datediff("_end", "calendar_date") + 1).cast("bigint")
+    return (lookup_join(dated, ends, "contract_id", "contract_id", ["_end"], size_source=contracts)
+            .withColumn("expected_days", expected).where("days_to_contract_end != expected_days")
+            .drop("calendar_date", "_end"))
+
+
 _MART_SQL = """
 WITH readings AS (
   SELECT * FROM meter_readings QUALIFY row_number() OVER (PARTITION BY contract_id, config_id, date_id
@@ -115,3 +147,23 @@ SELECT contract_id, period_no,
        CAST(sum(billed_amount) AS DECIMAL(28,2)) AS total_billed
 FROM mart WHERE period_no IS NOT NULL GROUP BY ALL
 """
+
+SUPPLY_RENEWALS_BY_CHANNEL_SQL = """
+WITH periods AS (
+  SELECT *, max(period_no) OVER (PARTITION BY contract_id) AS last_no FROM (SELECT DISTINCT * FROM supply_contracts)),
+judged AS (
+  SELECT channel, CAST(year(period_end) AS INT) AS end_year, period_no < last_no AS renewed, terminated_on IS NOT NULL AS ended
+  FROM periods WHERE period_end <= (SELECT max(make_date(year, month, day)) FROM snapshot_days))
+SELECT channel, end_year, count(*) AS n_periods, count(*) FILTER (renewed) AS n_renewed,
+       count(*) FILTER (NOT renewed AND ended) AS n_cancelled, count(*) FILTER (NOT renewed AND NOT ended) AS n_lapsed,
+       CAST(count(*) FILTER (renewed) * 100 // count(*) AS BIGINT) AS renewed_pct
+FROM judged GROUP BY channel, end_year
+"""
+
+CONTRACT_END_MISMATCHES_SQL = """
+WITH ends AS (SELECT contract_id, max(period_end) AS period_end FROM supply_contracts GROUP BY contract_id)
+SELECT contract_id, config_id, date_id, received_at, days_to_contract_end,
+       CAST(period_end - make_date(year, month, day) + 1 AS BIGINT) AS expected_days
+FROM meter_readings JOIN snapshot_days USING (date_id) JOIN ends USING (contract_id)
+WHERE days_to_contract_end <> period_end - make_date(year, month, day) + 1
+"""

@@ -81,3 +81,11 @@ def test_every_customer_gets_k_new_products(spark, scale):
         got = sorted(found[customer])
         assert [g[0] for g in got] == list(range(1, min(7, n_products - len(products)) + 1))
         assert [g[1] for g in got] == sorted(g[1] for g in got) and len({g[2] for g in got}) == len(got)
+
+
+def test_retention_of_made_up_customers(spark, workdir):
+    # Day 0 is 1 January 2024. Customer b comes back after two months, c is won in February.
+    purchases = [("a", "o1", 0, "p", "x"), ("b", "o2", 30, "p", "x"), ("b", "o3", 61, "p", "x"), ("b", "o3", 61, "p", "x"), ("c", "o4", 31, "p", "x")]
+    write_table(spark, workdir, "retail_lines", _lines(purchases), RETAIL_LINES)
+    found = sorted((r.cohort_month.month, *r[1:]) for r in baskets.customer_retention(spark, workdir).collect())
+    assert found == [(1, 0, 2, 2, 100), (1, 1, 2, 0, 0), (1, 2, 2, 1, 50), (2, 0, 1, 1, 100), (2, 1, 1, 0, 0)]

@@ -18,6 +18,9 @@ REPORTS = [
     (purchasing.distributor_commitments, purchasing.DISTRIBUTOR_COMMITMENTS_SQL),
     (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    (baskets.customer_retention, baskets.CUSTOMER_RETENTION_SQL),
+    (supply.supply_renewals_by_channel, supply.SUPPLY_RENEWALS_BY_CHANNEL_SQL),
+    (supply.contract_end_mismatches, supply.CONTRACT_END_MISMATCHES_SQL),
     (retail.profit_by_customer, retail.PROFIT_BY_CUSTOMER_SQL),
     (retail.profit_by_state_date, retail.PROFIT_BY_STATE_DATE_SQL),
     (retail.profit_by_category_date, retail.PROFIT_BY_CATEGORY_DATE_SQL),
