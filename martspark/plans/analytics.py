@@ -46,7 +46,7 @@ def load_shape(daily: DataFrame, key: str) -> DataFrame:
     iso_day = F.expr("(dayofweek(calendar_date) + 5) % 7 + 1")
 
     def share(cond, name):
-        return (F.coalesce(F.sum(F.when(cond, F.col("consumption"))), F.lit(0)) / total).alias(name)
+        return F.try_divide(F.coalesce(F.sum(F.when(cond, F.col("consumption"))), F.lit(0)), total).alias(name)
 
     aggs = [share(iso_day == d, f"weekday_{d}") for d in WEEKDAYS]
     aggs += [share(F.col("season") == s, f"season_{i}") for i, s in enumerate(SEASONS)]

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martspark.plans import analytics as A
+from martspark.schemas import METER_READINGS
 
-from tests.conftest import tables
+from tests.conftest import tables, write_table
 
 
 def _daily(spark, data):
@@ -107,6 +108,23 @@ def test_reports_run_on_tables(spark):
     assert set(out.columns) >= {"config_id", "recorded_profile", "predicted_profile", "flagged"}
 
 
+def _readings(spark, folder, consumption):
+    """Made-up readings: contract and configuration i have the i-th consumption on each of ten days."""
+    received = datetime.datetime(2024, 1, 1)
+    known = {"client_id": 1, "cumulative_consumption": 0, "days_to_contract_end": 1, "received_at": received}
+    rows = [dict.fromkeys(METER_READINGS.names) | known | {"contract_id": i, "config_id": i, "date_id": day, "consumption": c}
+            for i, c in enumerate(consumption, 1) for day in range(1, 11)]
+    write_table(spark, folder, "meter_readings", [tuple(r.values()) for r in rows], METER_READINGS)
+    spark.read.parquet(f"{tables('sf0.001')}/snapshot_days.parquet").write.parquet(f"{folder}/snapshot_days.parquet")
+
+
+def test_contracts_without_consumption_are_clustered_too(spark, workdir):
+    _readings(spark, workdir, [0, 5, 7, 0, 9])
+    found = {r.contract_id: r for r in A.load_profile_clusters(spark, workdir, k=2).collect()}
+    assert set(found) == {1, 2, 3, 4, 5}
+    assert found[1].cluster == found[4].cluster != found[2].cluster == found[3].cluster == found[5].cluster
+
+
 def test_backtest_scores_hidden_days_like_brute_force(spark):
     start = datetime.date(2024, 3, 1)
     rnd = random.Random(9)
