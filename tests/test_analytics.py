@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martspark.plans import analytics as A
-from martspark.schemas import METER_READINGS
+from martspark.schemas import METER_CONFIGS, METER_READINGS
 
 from tests.conftest import tables, write_table
 
@@ -125,6 +125,18 @@ def test_contracts_without_consumption_are_clustered_too(spark, workdir):
     assert found[1].cluster == found[4].cluster != found[2].cluster == found[3].cluster == found[5].cluster
 
 
+def test_configurations_without_consumption_are_judged_too(spark, workdir):
+    _readings(spark, workdir, [0 if i % 10 == 0 else i for i in range(60)])
+    # Made-up configurations; the last ten have readings only.
+    kinds = [("Résidentiel", "Base"), ("Professionnel", "Base")]
+    configs = [dict.fromkeys(METER_CONFIGS.names) | {"config_id": i, "profile_type": kinds[i % 2][0], "dials": kinds[i % 2][1]}
+               for i in range(1, 51)]
+    write_table(spark, workdir, "meter_configs", [tuple(c.values()) for c in configs], METER_CONFIGS)
+    found = A.profile_from_load_shape(spark, workdir).collect()
+    assert sorted(r.config_id for r in found) == list(range(1, 51))
+    assert all(r.predicted_profile and 0 < r.confidence <= 1 for r in found)
+
+
 def test_backtest_scores_hidden_days_like_brute_force(spark):
     start = datetime.date(2024, 3, 1)
     rnd = random.Random(9)
