@@ -57,97 +57,125 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchases_of(lines: DataFrame) -> DataFrame:
-    """Each product once per order that has it: customer_id, order_id, order_date, product_id, category."""
-    return (lines.groupBy("customer_id", "order_id", "product_id")
-            .agg(F.max("order_date").alias("order_date"), F.max("category").alias("category")))
+    """Each product once per order that has it: customer_id, order_id, order_date, product_id, category.
 
+    A customer's purchases lie together, those of a very large customer in several parts between orders. Totals per
+    customer of the stored rows then move little more than one row per customer.
+    """
+    return (lines.select("customer_id", "order_id", "product_id", "order_date", "category")
+            .repartitionByRange("customer_id", "order_id").groupBy("customer_id", "order_id", "product_id")
+            .agg(F.max("order_date").alias("order_date"), F.max("category").alias("category"))
+            .withColumn("order_date", F.max("order_date").over(Window.partitionBy("customer_id", "order_id"))))
+
+
+def latest_orders(purchases: DataFrame, n: int) -> DataFrame:
+    """The purchases of each customer's ``n`` latest orders; ``age`` is 1 for the latest. Of several on one day the
+    greatest order_id is the latest."""
+    latest_first = Window.partitionBy("customer_id").orderBy(F.desc("order_date"), F.desc("order_id"))
+    return purchases.withColumn("age", F.dense_rank().over(latest_first)).where(F.col("age") <= n)
 
-def latest_orders(purchases: DataFrame) -> DataFrame:
-    """Each customer's latest order; of several on one day the greatest order_id."""
-    return purchases.groupBy("customer_id").agg(F.max(F.struct("order_date", "order_id")).alias("_latest")) \
-        .select("customer_id", F.col("_latest.order_id").alias("order_id"))
+
+def bought_products(purchases: DataFrame, hidden: DataFrame | None = None) -> DataFrame:
+    """How many orders of each customer have each product: customer_id, product_id, category, n. The ``hidden``
+    ones of the purchases don't count; a product that only they have is there with n = 0."""
+    counted = purchases.select("customer_id", "product_id", "category", F.lit(1).alias("n"))
+    if hidden is not None:
+        counted = counted.unionByName(hidden.select("customer_id", "product_id", "category", F.lit(-1).alias("n")))
+    return (counted.groupBy("customer_id", "product_id").agg(F.max("category").alias("category"), F.sum("n").alias("n"))
+            .repartition("customer_id"))
 
 
 class NextPurchases:
-    """Learns which products a customer is likely to buy next, from purchases (see :func:`purchases_of`).
+    """Learns which products a customer is likely to buy next, from what was bought (see :func:`bought_products`).
 
     The chance of a product is that of its category for this customer, times the product's share of what everyone
     buys in that category. A customer's own purchases tell which categories are preferred; how far they are to be
     trusted against the average customer's taste is learned too, by predicting each customer's latest order from
     the earlier ones.
 
-    ``purchases`` should be a stored table, as it is read several times.
+    ``bought`` and ``latest``, the purchases among them that are of each customer's latest order, should be stored
+    tables, as they are read several times.
     """
 
-    def __init__(self, purchases: DataFrame):
-        self.purchases = purchases
-        self.products = (purchases.groupBy("product_id").agg(F.max("category").alias("category"), F.count(F.lit(1)).alias("n"))
+    def __init__(self, bought: DataFrame, latest: DataFrame):
+        self.bought = bought.where("n > 0")
+        self.products = (self.bought.groupBy("product_id").agg(F.max("category").alias("category"), F.sum("n").alias("n"))
                          .withColumn("place", F.row_number().over(
                              Window.partitionBy("category").orderBy(F.desc("n"), "product_id"))))
-        self.prior = self._trusted_prior()
+        self.own = self.bought.groupBy("customer_id", "category").agg(F.sum("n").alias("own"))
+        self.every = self.bought.groupBy("customer_id").agg(F.sum("n").alias("every"))
+        self.prior = self._trusted_prior(latest)
 
     @staticmethod
-    def _shares(purchases: DataFrame) -> DataFrame:
-        """Each category's share of all purchases."""
-        counts = purchases.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+    def _shares(counts: DataFrame) -> DataFrame:
+        """Each category's share of all purchases, from counts ``n``."""
+        counts = counts.groupBy("category").agg(F.sum("n").alias("_n"))
         return counts.select("category", (F.col("_n") / counts.agg(F.sum("_n")).scalar()).alias("share"))
 
-    def _trusted_prior(self) -> int:
+    def _trusted_prior(self, latest: DataFrame) -> int:
         """The number of average purchases with which the latest orders' categories are predicted best."""
-        latest = latest_orders(self.purchases)
-        hidden = self.purchases.join(latest, ["customer_id", "order_id"], "left_semi")
-        earlier = self.purchases.join(latest, ["customer_id", "order_id"], "left_anti")
-        own = earlier.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("own"))
-        every = earlier.groupBy("customer_id").agg(F.count(F.lit(1)).alias("every"))
-        seen = (hidden.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("times"))
-                .join(own, ["customer_id", "category"], "left").join(every, "customer_id")
-                .join(F.broadcast(self._shares(earlier)), "category"))
+        times = latest.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("times"))
+        size = latest.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size"))
+        earlier = self.bought.select("category", "n").unionByName(latest.select("category", F.lit(-1).cast("long").alias("n")))
+        seen = (times.join(self.own, ["customer_id", "category"]).join(self.every, "customer_id").join(size, "customer_id")
+                .where(F.col("every") > F.col("size")).join(F.broadcast(self._shares(earlier)), "category"))
+        own, every = F.col("own") - F.col("times"), F.col("every") - F.col("size")
         # One customer's order counts as one observation, however large it is.
-        fit = [F.avg(F.log((F.coalesce("own", F.lit(0)) + p * F.col("share")) / (F.col("every") + p))).alias(str(p))
-               for p in PRIOR_PURCHASES]
-        found = seen.agg(*fit).first()
+        fit = [F.avg(F.log((own + p * F.col("share")) / (every + p))).alias(str(p)) for p in PRIOR_PURCHASES]
+        found = seen.where("share > 0").agg(*fit).first()
         return max(PRIOR_PURCHASES, key=lambda p: (found[str(p)] if found[str(p)] is not None else 0.0, p))
 
-    def recommend(self, customers: DataFrame, k: int, personal: bool = True) -> DataFrame:
-        """The ``k`` likeliest products that each of the ``customers`` (customer_id) has not bought yet, or all that
-        remain: customer_id, product_id, rank, score. Without ``personal``, everyone has the average taste.
+    def offers(self, customers: DataFrame, k: int) -> DataFrame:
+        """Products that each of the ``customers`` (customer_id) has not bought yet, the ``k`` likeliest of each category
+        or all that remain: customer_id, product_id, score, and average_score for someone of average taste.
 
         Within a category the order of products is the same for everyone. So a customer's best k new products are
-        among the first k of each category, counting on by as many as the customer has bought there already.
+        among the first k of each category that the customer has not bought.
         """
-        bought = self.purchases.select("customer_id", "product_id").distinct()
-        categories = self._shares(self.purchases)
+        categories = self._shares(self.products)
+        known = (self.bought.select("customer_id", "product_id")
+                 .join(sized_broadcast(self.products.select("product_id", "category", "place")), "product_id")
+                 .groupBy("customer_id", "category").agg(F.collect_set("place").alias("known")))
         taste = customers.select("customer_id").withColumn(
             "category", F.explode(categories.agg(F.sort_array(F.collect_set("category"))).scalar()))
-        known = bought.join(sized_broadcast(self.products.select("product_id", "category")), "product_id") \
-            .groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("known"))
-        own = self.purchases.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("own"))
-        every = self.purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("every"))
-        taste = (taste.join(known, ["customer_id", "category"], "left").join(own, ["customer_id", "category"], "left")
-                 .join(every, "customer_id", "left").join(F.broadcast(categories), "category").na.fill(0, ["known", "own", "every"]))
-        share = (F.col("own") + self.prior * F.col("share")) / (F.col("every") + self.prior) if personal else F.col("share")
-        wanted = taste.select("customer_id", "category", share.alias("chance"),
-                              F.explode(F.sequence(F.lit(1), (F.col("known") + k).cast("int"))).alias("place"))
+        taste = (taste.join(known, ["customer_id", "category"], "left").join(self.own, ["customer_id", "category"], "left")
+                 .join(self.every, "customer_id", "left").join(F.broadcast(categories), "category").na.fill(0, ["own", "every"]))
+        chance = (F.col("own") + self.prior * F.col("share")) / (F.col("every") + self.prior)
+        known = F.coalesce("known", F.array().cast("array<int>"))
+        places = F.slice(F.array_except(F.sequence(F.lit(1), F.size(known) + k), known), 1, k)
+        # From here on each customer's rows stay together.
+        wanted = taste.select("customer_id", "category", "share", chance.alias("chance"), places.alias("places")) \
+            .repartition("customer_id").select("customer_id", "category", "share", "chance", F.explode("places").alias("place"))
         sold = self.products.groupBy("category").agg(F.sum("n").alias("sold"))
         products = self.products.join(F.broadcast(sold), "category").select(
             "category", "place", "product_id", (F.col("n") / F.col("sold")).alias("part"))
-        offers = (wanted.join(sized_broadcast(products, size_source=self.products), ["category", "place"])
-                  .join(bought, ["customer_id", "product_id"], "left_anti")
-                  .select("customer_id", "product_id", (F.col("chance") * F.col("part")).alias("score")))
-        rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-        return offers.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "product_id", "rank", "score")
+        return wanted.join(sized_broadcast(products, size_source=self.products), ["category", "place"]).select(
+            "customer_id", "product_id", (F.col("chance") * F.col("part")).alias("score"),
+            (F.col("share") * F.col("part")).alias("average_score"))
+
+    def recommend(self, customers: DataFrame, k: int) -> DataFrame:
+        """The ``k`` likeliest products that each of the ``customers`` (customer_id) has not bought yet, or all that
+        remain: customer_id, product_id, rank, score."""
+        return (self.offers(customers, k).withColumn("rank", best_first("score")).where(F.col("rank") <= k)
+                .select("customer_id", "product_id", "rank", "score"))
+
+
+def best_first(score: str) -> Column:
+    """A product's rank among those offered to the customer, by ``score``."""
+    return F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(score), "product_id"))
 
 
-def _stored_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{scratch_dir(spark, 'purchases')}/purchases"
-    write_table(purchases_of(read_table(spark, tables_dir, "retail_lines")), path)
-    return spark.read.parquet(path)
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    return df.sparkSession.read.parquet(write_table(df, f"{folder}/{name}"))
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each customer the ``k`` products not bought yet that are likeliest to be bought next, best first."""
-    purchases = _stored_purchases(spark, tables_dir)
-    return NextPurchases(purchases).recommend(purchases.select("customer_id").distinct(), normalize_k(k))
+    folder = scratch_dir(spark, "purchases")
+    purchases = _stored(purchases_of(read_table(spark, tables_dir, "retail_lines")), folder, "purchases")
+    latest = _stored(latest_orders(purchases, 1), folder, "latest")
+    bought = _stored(bought_products(purchases), folder, "bought")
+    return NextPurchases(bought, latest).recommend(bought.select("customer_id").distinct(), normalize_k(k))
 
 
 def recommendation_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -157,22 +185,20 @@ def recommendation_quality(spark: SparkSession, tables_dir: str, k: int = 10) ->
     recommendations, and that share when everyone is offered the most bought products that they don't have.
     """
     k = normalize_k(k)
-    purchases = _stored_purchases(spark, tables_dir)
-    latest = latest_orders(purchases)
-    path = f"{scratch_dir(spark, 'purchases')}/earlier"
-    write_table(purchases.join(latest, ["customer_id", "order_id"], "left_anti"), path)
-    earlier = spark.read.parquet(path)
-    new = (purchases.join(latest, ["customer_id", "order_id"], "left_semi").select("customer_id", "product_id")
-           .join(earlier, ["customer_id", "product_id"], "left_anti"))
-    customers = new.select("customer_id").distinct()
-    model = NextPurchases(earlier)
-    hits = {name: model.recommend(customers, k, personal).join(new, ["customer_id", "product_id"], "left_semi")
-            .select("customer_id").distinct().withColumn(name, F.lit(1.0))
-            for name, personal in (("recommended_share", True), ("most_bought_share", False))}
-    for name, hit in hits.items():
-        customers = customers.join(hit, "customer_id", "left")
-    return customers.agg(F.count(F.lit(1)).alias("n_customers"), *(
-        F.avg(F.coalesce(name, F.lit(0.0))).alias(name) for name in hits)).where("n_customers > 0")
+    folder = scratch_dir(spark, "purchases")
+    purchases = _stored(purchases_of(read_table(spark, tables_dir, "retail_lines")), folder, "purchases")
+    latest = _stored(latest_orders(purchases, 2), folder, "latest")
+    bought = _stored(bought_products(purchases, hidden=latest.where("age = 1")), folder, "bought")
+    new = bought.where("n = 0").groupBy("customer_id").agg(F.collect_set("product_id").alias("new"))
+    offers = NextPurchases(bought, latest.where("age = 2")).offers(new, k)
+    ranked = offers.select("customer_id", "product_id", best_first("score").alias("recommended_share"),
+                           best_first("average_score").alias("most_bought_share"))
+    shares = ["recommended_share", "most_bought_share"]
+    is_new = F.array_contains("new", F.col("product_id"))
+    hits = ranked.where(F.least(*shares) <= k).join(new, "customer_id").groupBy("customer_id").agg(*(
+        F.max(F.when(is_new & (F.col(name) <= k), 1.0).otherwise(0.0)).alias(name) for name in shares))
+    return new.select("customer_id").join(hits, "customer_id", "left").agg(F.count(F.lit(1)).alias("n_customers"), *(
+        F.avg(F.coalesce(name, F.lit(0.0))).alias(name) for name in shares)).where("n_customers > 0")
 
 
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from martspark.plans import baskets
 from martspark.schemas import RETAIL_LINES
@@ -37,6 +38,20 @@ def _lines(purchases):
     return out
 
 
+def test_the_purchases_of_a_customer_lie_together(spark):
+    purchases = [(f"c{n:02}", f"o{n}-{day}", day, f"p{i}", "x") for n in range(40) for day in range(5) for i in range(4)]
+    lines = spark.createDataFrame(_lines(purchases), RETAIL_LINES).repartition(4)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")
+    try:
+        parts = baskets.purchases_of(lines).select("customer_id", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set(merged, "true")
+    assert len(parts) == 800 and len({r.part for r in parts}) > 1
+    # Only a customer at the border of two parts is in both.
+    assert len(set(parts)) < 40 + len({r.part for r in parts})
+
+
 def test_recommendations_follow_the_taste_of_a_customer(spark, workdir):
     rng = random.Random(1)
     products = {c: [f"{c}{i:02}" for i in range(40)] for c in ("books", "tools", "toys")}
